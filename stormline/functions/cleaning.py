@@ -50,9 +50,10 @@ def normalize_month(c: Column) -> Column:
     stays NULL. No range check.
     """
     text = F.trim(c)
-    number = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-    whole = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).try_cast("bigint")
-    return F.when(whole != -1, whole.cast("string"))
+    # double -> bigint truncates toward zero; the input is referenced twice only,
+    # so the expression stays small wherever the optimizer inlines it.
+    whole = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double")).try_cast("bigint")
+    return F.nullif(whole, F.lit(-1)).cast("string")
 
 
 def month_number(month_text: Column) -> Column:

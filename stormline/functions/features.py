@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormline.functions.cleaning import finite_or_null, month_number
+from stormline.functions.cleaning import finite_or_null
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
@@ -29,15 +29,33 @@ def urban_rural_density_ratio(popden_urban: Column, popden_rural: Column) -> Col
     return safe_ratio(popden_urban, popden_rural)
 
 
+# Season of each normalized month text: calendar quarters, so 0-3 is winter
+# and December is fall.
+SEASON_OF_MONTH = {
+    "0": "winter",
+    "1": "winter",
+    "2": "winter",
+    "3": "winter",
+    "4": "spring",
+    "5": "spring",
+    "6": "spring",
+    "7": "summer",
+    "8": "summer",
+    "9": "summer",
+    "10": "fall",
+    "11": "fall",
+    "12": "fall",
+}
+
+
 def season(month_text: Column) -> Column:
-    """Calendar quarter of a normalized month: [0, 3] winter, (3, 6] spring, (6, 9] summer, (9, 12] fall."""
-    m = month_number(month_text)
-    return (
-        F.when((m >= 0) & (m <= 3), F.lit("winter"))
-        .when((m > 3) & (m <= 6), F.lit("spring"))
-        .when((m > 6) & (m <= 9), F.lit("summer"))
-        .when((m > 9) & (m <= 12), F.lit("fall"))
-    )
+    """Calendar quarter of a normalized month: [0, 3] winter, (3, 6] spring, (6, 9] summer, (9, 12] fall.
+
+    Normalized months are integer text, so a lookup on the text is exact and
+    reads the month once; anything else gives NULL.
+    """
+    lookup = F.create_map(*[F.lit(x) for kv in SEASON_OF_MONTH.items() for x in kv])
+    return F.try_element_at(lookup, month_text)
 
 
 def derived_columns(prefix: str = "") -> dict[str, Column]:

@@ -39,7 +39,7 @@ def running_totals(
         return grouped.drop("_all")
     t = F.asinh(F.col(value).cast("double"))
     bounds = counts.groupBy(*keys).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
-    with_bounds = counts.join(bounds, keys)
+    with_bounds = join_on_keys(counts, bounds, keys)
     scaled = (t - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(n_buckets)
     bucketed = with_bounds.withColumn(
         "_bucket",
@@ -61,7 +61,7 @@ def running_totals(
         F.lead("_bucket_min").over(ordered).alias("_next_bucket_min"),
     )
 
-    joined = bucketed.join(totals, keys + ["_bucket"])
+    joined = join_on_keys(bucketed, totals, keys + ["_bucket"])
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
     in_before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
@@ -73,6 +73,17 @@ def running_totals(
     return out
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group too)."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
     """One row per (keys, non-NULL value) with its row count ``n`` (or summed weight)."""
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)

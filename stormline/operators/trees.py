@@ -127,16 +127,34 @@ def feature_value(name: str) -> Column:
 
 
 def goes_left_sql(node: Node) -> str:
-    value = feature_value_sql(node.feature)
+    """The split decision as compact SQL (small generated code keeps whole trees in one method)."""
+    if "=" in node.feature:
+        column, level = node.feature.split("=", 1)
+        matches = f"({sql_ident(column)} <=> {sql_string(level)})"
+        # The indicator is 1.0 on a match and 0.0 otherwise; it is never NULL.
+        if node.threshold >= 1.0:
+            return "true"
+        if node.threshold < 0.0:
+            return "false"
+        return f"(NOT {matches})"
     missing = "true" if node.missing_left else "false"
-    return f"(CASE WHEN {value} IS NULL THEN {missing} ELSE {value} <= {sql_double(node.threshold)} END)"
+    return f"coalesce({feature_value_sql(node.feature)} <= {sql_double(node.threshold)}, {missing})"
 
 
 def tree_value_sql(nodes: dict[int, Node], node_id: int = 0) -> str:
+    """Nested if() over the splits. A NULL comparison takes the else branch, so
+    the test is written in the direction that sends NULL to the missing side."""
     node = nodes[node_id]
     if node.is_leaf:
         return sql_double(node.leaf_value)
-    return f"(CASE WHEN {goes_left_sql(node)} THEN {tree_value_sql(nodes, node.left)} ELSE {tree_value_sql(nodes, node.right)} END)"
+    left = tree_value_sql(nodes, node.left)
+    right = tree_value_sql(nodes, node.right)
+    if "=" in node.feature:
+        return f"if({goes_left_sql(node)}, {left}, {right})"
+    value = feature_value_sql(node.feature)
+    if node.missing_left:
+        return f"if({value} > {sql_double(node.threshold)}, {right}, {left})"
+    return f"if({value} <= {sql_double(node.threshold)}, {left}, {right})"
 
 
 def margin_sql(model: Ensemble) -> str:
@@ -265,7 +283,7 @@ def tree_attribution_table(nodes: dict[int, Node]) -> tuple[list[int], dict[str,
 
 
 def _pattern_sql(tree_id: int, nodes: dict[int, Node], internal: list[int]) -> str:
-    bits = [f"(CASE WHEN {goes_left_sql(nodes[n])} THEN {1 << k} ELSE 0 END)" for k, n in enumerate(internal)]
+    bits = [f"if({goes_left_sql(nodes[n])}, {1 << k}, 0)" for k, n in enumerate(internal)]
     return "(" + " + ".join(bits) + ")" if bits else "0"
 
 
