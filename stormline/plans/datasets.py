@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stormline.functions.features import derived_columns
 from stormline.operators.curate import latest_versions
 from stormline.operators.labelling import Thresholds, clean_events, impact_thresholds, label_high_impact
-from stormline.sources.tables import read_table
+from stormline.session import shared_table
+from stormline.sources.tables import read_table, table_path
 
 
 def current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,15 +39,26 @@ class Labelled:
 
 
 def labelled(spark: SparkSession, tables_dir: str) -> Labelled:
-    cleaned = cleaned_events(spark, tables_dir)
-    thresholds = impact_thresholds(cleaned)
-    return Labelled(label_high_impact(cleaned, thresholds), thresholds)
+    """Labelled events with derived features, and the thresholds used.
+
+    Written once per session (under the checkpoint folder) while the event
+    table is unchanged, since most jobs start from it.
+    """
+
+    def build():
+        cleaned = cleaned_events(spark, tables_dir)
+        thresholds = impact_thresholds(cleaned)
+        return with_derived_features(label_high_impact(cleaned, thresholds)), thresholds
+
+    events, thresholds = shared_table(spark, "labelled-events", [table_path(tables_dir, "outage_events")], build)
+    return Labelled(events, thresholds)
 
 
 def labelled_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled events: cleaned current events plus ``high_impact`` (derived features included)."""
     return labelled(spark, tables_dir).events
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled events with derived features: the reference side of training and drift."""
-    return with_derived_features(labelled_events(spark, tables_dir))
+    return labelled(spark, tables_dir).events

@@ -32,7 +32,8 @@ def normalize_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled events: cleaned current events plus the high-impact label."""
-    return D.labelled_events(spark, tables_dir)
+    columns = read_table(spark, tables_dir, "outage_events").columns
+    return D.labelled_events(spark, tables_dir).select(*columns, "high_impact")
 
 
 def impact_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from stormline.operators.ordered import exact_percentiles
 from stormline.operators.scoring import score_with
 from stormline.operators.trees import Ensemble, active_version, feature_value, load_ensembles, margin_expr, with_shapley
 from stormline.plans import datasets as D
-from stormline.session import materialize
-from stormline.sources.tables import read_table
+from stormline.session import materialize, shared_table
+from stormline.sources.tables import read_table, table_path
 from stormline.spec import OUTCOMES, PROXY_FEATURES
 
 
@@ -41,9 +41,14 @@ def load_models(spark: SparkSession, tables_dir: str) -> Models:
 
 
 def scored_events(spark: SparkSession, tables_dir: str, models: Models | None = None) -> DataFrame:
-    """Labelled events with derived features, scored by the active version (written once, then reread)."""
-    models = models or load_models(spark, tables_dir)
-    return materialize(score_with(D.labelled_features(spark, tables_dir), models.active_model), "scored-events")
+    """Labelled events with derived features, scored by the active version (written once per session)."""
+
+    def build():
+        m = models or load_models(spark, tables_dir)
+        return score_with(D.labelled_features(spark, tables_dir), m.active_model), None
+
+    inputs = [table_path(tables_dir, t) for t in ("outage_events", "model_registry", "model_nodes")]
+    return shared_table(spark, "scored-events", inputs, build)[0]
 
 
 def score_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def version_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores are stacked for one grouped pass of the metrics.
     """
     models = load_models(spark, tables_dir)
-    events = materialize(D.labelled_features(spark, tables_dir), "labelled-features")
+    events = D.labelled_features(spark, tables_dir)
     parts = [
         events.select("high_impact", F.lit(v).alias("version"), margin_expr(models.ensembles[v]).alias("margin"))
         for v in sorted(models.ensembles)

@@ -75,3 +75,42 @@ def materialize(df, name: str):
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Shared inputs written once per session and input state: (app id, name, input stamp) -> (path, extras).
+_SHARED: dict[tuple, tuple[str, object]] = {}
+
+
+def input_stamp(spark: SparkSession, paths: list[str]) -> tuple:
+    """Size and modification time of each input path (files or folders), via the Hadoop file system."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if not fs.exists(hp):
+            out.append((p, None))
+            continue
+        summary = fs.getContentSummary(hp)
+        status = fs.getFileStatus(hp)
+        out.append((p, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return tuple(out)
+
+
+def shared_table(spark: SparkSession, name: str, inputs: list[str], build):
+    """A table several jobs share, written once per session while its inputs are unchanged.
+
+    ``build`` returns (DataFrame, extras); the frame is written under the
+    checkpoint folder and reread, ``extras`` (small driver-side values such as
+    fitted thresholds) are kept beside it.
+    """
+    key = (spark.sparkContext.applicationId, name, input_stamp(spark, inputs))
+    hit = _SHARED.get(key)
+    if hit is None:
+        df, extras = build()
+        path = work_dir(spark, name)
+        df.write.parquet(path)
+        hit = (path, extras)
+        _SHARED[key] = hit
+    return spark.read.parquet(hit[0]), hit[1]
