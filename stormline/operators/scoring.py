@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormline.functions.scoring import predicted_label, risk_tier, sigmoid
-from stormline.operators.trees import Ensemble, margin_by_version, margin_expr
+from stormline.operators.trees import Ensemble, align_columns, margin_by_version, margin_expr
 
 
 def score_with(df: DataFrame, model: Ensemble) -> DataFrame:
     """Append margin, probability, prediction, risk_tier and model_version under one model."""
-    scored = df.withColumn("margin", margin_expr(model))
+    scored = align_columns(df, model).withColumn("margin", margin_expr(model))
     return add_prediction_columns(scored, F.lit(model.version))
 
 

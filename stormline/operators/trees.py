@@ -162,6 +162,17 @@ def margin_sql(model: Ensemble) -> str:
     return "(" + " + ".join(parts) + ")"
 
 
+def align_columns(df: DataFrame, model: Ensemble) -> DataFrame:
+    """Add every input column the model reads but ``df`` lacks, as NULL (an absent field is missing)."""
+    present = {c.lower() for c in df.columns}
+    missing: dict[str, Column] = {}
+    for feature in model.features():
+        column, _, level = feature.partition("=")
+        if column.lower() not in present and column not in missing:
+            missing[column] = F.lit(None).cast("string" if level else "double")
+    return df.withColumns(missing) if missing else df
+
+
 def margin_expr(model: Ensemble) -> Column:
     """base_margin + sum of the leaf values each tree reaches."""
     return F.expr(margin_sql(model))
@@ -345,9 +356,93 @@ def shapley_plan(model: Ensemble) -> tuple[dict[str, str], dict[str, str]]:
     return patterns, {f: "(" + " + ".join(parts) + ")" if parts else "0.0D" for f, parts in sums.items()}
 
 
-def with_shapley(df: DataFrame, model: Ensemble, name: str = "shap") -> DataFrame:
-    """Append ``name``: array<struct<feature, shap_value>> over the model's split features, sorted by feature."""
+def input_columns(model: Ensemble) -> list[str]:
+    """The table columns the model reads."""
+    return sorted({f.partition("=")[0] for f in model.features()})
+
+
+def _shapley_kernel(model: Ensemble):
+    """Driver-side tables for the batch kernel: per tree, its split nodes and attribution table."""
+    features = model.features()
+    index = {f: i for i, f in enumerate(features)}
+    trees = []
+    for tree_id in sorted(model.trees):
+        nodes = model.trees[tree_id]
+        internal, table = tree_attribution_table(nodes)
+        cols = sorted(table)
+        matrix = [[table[f][p] for f in cols] for p in range(1 << len(internal))]
+        splits = [(index[nodes[n].feature], float(nodes[n].threshold), bool(nodes[n].missing_left)) for n in internal]
+        trees.append((splits, [index[f] for f in cols], matrix))
+    return features, trees
+
+
+def with_shapley(
+    df: DataFrame, model: Ensemble, name: str = "shap", keep: list[str] | None = None, with_values: bool = False
+) -> DataFrame:
+    """Append ``name``: array<struct<feature, shap_value>> over the model's split features, sorted by feature.
+
+    Split-feature values are computed by Spark expressions; the attribution
+    itself runs per Arrow batch in numpy (vectorized over rows): each tree's
+    decision pattern indexes its precomputed attribution table. ``keep`` lists
+    the columns carried to the output (all columns by default);
+    ``with_values`` adds each feature's value as the split reads it.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    big = [t for t in model.trees.values() if len(_internal_ids(t)) > LOOKUP_MAX_INTERNAL]
+    if big:
+        if with_values:
+            raise ValueError("feature values are only attached for tabulated trees")
+        return _with_shapley_sql(df, model, name, keep)
+    features, trees = _shapley_kernel(model)
+    df = align_columns(df, model)
+    keep = list(df.columns) if keep is None else list(keep)
+    value_cols = [f"_fv{i}" for i in range(len(features))]
+    staged = df.select(*keep, *[feature_value(f).alias(c) for f, c in zip(features, value_cols)])
+    out_fields = [staged.schema[c] for c in keep]
+    from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+
+    entry_fields = [StructField("feature", StringType()), StructField("shap_value", DoubleType())]
+    if with_values:
+        entry_fields.append(StructField("value", DoubleType()))
+    shap_type = ArrayType(StructType(entry_fields))
+    out_schema = StructType(out_fields + [StructField(name, shap_type)])
+    tables = [(np.array([s[0] for s in splits], dtype=np.int64), np.array([s[1] for s in splits]), np.array([s[2] for s in splits]), np.array(cols, dtype=np.int64), np.array(matrix, dtype=np.float64)) for splits, cols, matrix in trees]
+    n_features = len(features)
+    names = pa.array(features, type=pa.string())
+
+    def attribute(batches):
+        for batch in batches:
+            n = batch.num_rows
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in value_cols]) if n_features else np.zeros((n, 0))
+            shap = np.zeros((n, n_features))
+            for feat_idx, thr, missing_left, cols, matrix in tables:
+                values = x[:, feat_idx]
+                left = np.where(np.isnan(values), missing_left, values <= thr)
+                pattern = (left.astype(np.int64) << np.arange(len(thr), dtype=np.int64)).sum(axis=1)
+                shap[:, cols] += matrix[pattern]
+            arrays = [names.take(pa.array(np.tile(np.arange(n_features), n))), pa.array(shap.reshape(-1))]
+            field_names = ["feature", "shap_value"]
+            if with_values:
+                flat_x = x.reshape(-1)
+                arrays.append(pa.array(flat_x, mask=np.isnan(flat_x)))
+                field_names.append("value")
+            flat = pa.StructArray.from_arrays(arrays, names=field_names)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * n_features), flat)
+            cols_out = [batch.column(c) for c in keep] + [lists]
+            yield pa.RecordBatch.from_arrays(cols_out, schema=pa.schema([pa.field(c, batch.schema.field(c).type) for c in keep] + [pa.field(name, lists.type)]))
+
+    return staged.mapInArrow(attribute, out_schema)
+
+
+def _with_shapley_sql(df: DataFrame, model: Ensemble, name: str, keep: list[str] | None) -> DataFrame:
+    """Attributions as Spark expressions (used for trees too large to tabulate)."""
     patterns, sums = shapley_plan(model)
+    df = align_columns(df, model)
     staged = df.withColumns({k: F.expr(v) for k, v in patterns.items()}) if patterns else df
     entries = ", ".join(f"named_struct('feature', {sql_string(f)}, 'shap_value', {sums[f]})" for f in sorted(sums))
-    return staged.withColumn(name, F.expr(f"array({entries})")).drop(*patterns)
+    out = staged.withColumn(name, F.expr(f"array({entries})")).drop(*patterns)
+    if keep is not None:
+        out = out.select(*keep, name)
+    return out

@@ -197,7 +197,7 @@ def attributions(spark: SparkSession, tables_dir: str, models: Models | None = N
     models = models or load_models(spark, tables_dir)
     model = models.active_model
     scored = scored_events(spark, tables_dir, models)
-    with_shap = with_shapley(scored, model)
+    with_shap = with_shapley(scored, model, keep=["event_id", "margin"])
     table = with_shap.select(
         "event_id",
         F.inline("shap"),
@@ -259,7 +259,7 @@ def top_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each labelled event's eight strongest factors, ranked inside the row (no shuffle)."""
     models = load_models(spark, tables_dir)
     scored = scored_events(spark, tables_dir, models)
-    with_shap = materialize(with_shapley(scored, models.active_model).select("event_id", "shap"), "event-shap")
+    with_shap = materialize(with_shapley(scored, models.active_model, keep=["event_id"]), "event-shap")
     return with_shap.select("event_id", F.posexplode(top_factors_array("shap", 8)).alias("pos", "f")).select(
         "event_id", (F.col("pos") + 1).cast("int").alias("rank"), "f.feature", "f.shap_value", "f.direction"
     )
@@ -270,13 +270,8 @@ def attribution_summary(spark: SparkSession, tables_dir: str, n_top: int = 15) -
     models = load_models(spark, tables_dir)
     model = models.active_model
     scored = scored_events(spark, tables_dir, models)
-    values = F.map_from_arrays(
-        F.array(*[F.lit(f) for f in model.features()]), F.array(*[feature_value(f) for f in model.features()])
-    )
     attr = materialize(
-        with_shapley(scored.withColumn("_values", values), model)
-        .select("event_id", "_values", F.inline("shap"))
-        .select("event_id", "feature", "shap_value", F.element_at("_values", F.col("feature")).alias("value")),
+        with_shapley(scored, model, keep=["event_id"], with_values=True).select("event_id", F.inline("shap")),
         "attributions-with-values",
     )
     w = Window.partitionBy().orderBy(F.desc("mean_abs_shap"), F.asc("feature"))

@@ -47,3 +47,95 @@ def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine(checked: DataFrame) -> DataFrame:
     """Rejected requests with their violations."""
     return checked.where(~F.col("valid")).select(*REQUEST_KEYS, "violations")
+
+
+def _models(spark: SparkSession, tables_dir: str):
+    from stormline.plans.model_queries import load_models
+
+    return load_models(spark, tables_dir)
+
+
+def _per_version(valid: DataFrame, models, build) -> DataFrame:
+    """Apply ``build(rows, model)`` to each version's rows and stack the results.
+
+    Each branch compiles one model, which keeps generated code small; the
+    input is a written table, so every branch is a filtered column-pruned scan.
+    """
+    resolved = F.coalesce(F.col("model_version"), F.lit(models.active))
+    parts = [build(valid.where(resolved == F.lit(v)), models.ensembles[v]) for v in sorted(models.ensembles)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def scored_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests scored with their named version or the active one (unrounded probability)."""
+    from stormline.operators.scoring import score_with
+
+    def build():
+        models = _models(spark, tables_dir)
+        valid = valid_requests(spark, tables_dir)
+        columns = [*REQUEST_KEYS, "margin", "probability", "prediction", "risk_tier"]
+        return _per_version(valid, models, lambda rows, m: score_with(rows, m).select(*columns)), None
+
+    inputs = [table_path(tables_dir, t) for t in ("risk_requests", "model_registry", "model_nodes")]
+    return shared_table(spark, "scored-requests", inputs, build)[0]
+
+
+def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability (4 decimals), label, tier and version of every valid request."""
+    return scored_requests(spark, tables_dir).select(
+        "request_id", F.round("probability", 4).alias("probability"), "prediction", "risk_tier", "model_version"
+    )
+
+
+def explained_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests with probability, tier, version and their eight strongest attributed factors."""
+    from stormline.operators.scoring import score_with
+    from stormline.operators.trees import with_shapley
+    from stormline.plans.model_queries import top_factors_array
+
+    def build():
+        models = _models(spark, tables_dir)
+        valid = valid_requests(spark, tables_dir)
+
+        def explain(rows: DataFrame, model) -> DataFrame:
+            scored = score_with(rows, model)
+            keep = ["request_id", "probability", "risk_tier", "model_version"]
+            return with_shapley(scored, model, keep=keep).select(
+                "request_id", "probability", "risk_tier", "model_version", top_factors_array("shap", 8).alias("factors")
+            )
+
+        return _per_version(valid, models, explain), None
+
+    inputs = [table_path(tables_dir, t) for t in ("risk_requests", "model_registry", "model_nodes")]
+    return shared_table(spark, "explained-requests", inputs, build)[0]
+
+
+def explain_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = explained_requests(spark, tables_dir)
+    return e.select("request_id", F.round("probability", 4).alias("probability"), "risk_tier", "model_version", "factors")
+
+
+def briefing_text(tier, probability, factors):
+    """Plain-text briefing: tier, percentage to one decimal and one signed line per factor."""
+    lines = F.transform(
+        factors,
+        lambda f: F.concat(
+            F.lit("\n| "), f["feature"], F.lit(" | "), F.format_string("%+.4f", f["shap_value"]), F.lit(" | "), f["direction"], F.lit(" |")
+        ),
+    )
+    return F.concat(
+        F.lit("Risk Tier: "),
+        tier,
+        F.lit("\nProbability of high-impact outage: "),
+        F.format_string("%.1f", probability * 100),
+        F.lit("%"),
+        F.array_join(lines, ""),
+    )
+
+
+def risk_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = explained_requests(spark, tables_dir)
+    return e.select("request_id", briefing_text(F.col("risk_tier"), F.col("probability"), F.col("factors")).alias("briefing"))
