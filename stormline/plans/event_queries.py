@@ -73,3 +73,76 @@ def high_impact_by_region_season(spark: SparkSession, tables_dir: str) -> DataFr
 
 def derive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.labelled_features(spark, tables_dir).select("event_id", *DERIVED_NUMERIC, "season")
+
+
+# --- Preprocessing, weights and splits --------------------------------------
+
+
+def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median of each numeric model feature over the labelled events."""
+    from stormline.operators.preprocess import medians_frame
+
+    return medians_frame(D.labelled_features(spark, tables_dir))
+
+
+def fitted_preprocessor(spark: SparkSession, tables_dir: str):
+    from stormline.operators.preprocess import fit_preprocessor
+
+    return fit_preprocessor(D.labelled_features(spark, tables_dir))
+
+
+def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted scaling of each numeric feature: median, mean and population std after filling."""
+    return fitted_preprocessor(spark, tables_dir).scaling_frame(spark)
+
+
+def one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered model feature names with their source columns."""
+    return fitted_preprocessor(spark, tables_dir).vocabulary_frame(spark)
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input vector of each labelled event."""
+    from stormline.operators.preprocess import transform
+
+    events = D.labelled_features(spark, tables_dir)
+    return transform(events, fitted_preprocessor(spark, tables_dir))
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stormline.operators.preprocess import class_weights as weights
+
+    return weights(D.labelled_events(spark, tables_dir))
+
+
+def stratified_split(spark: SparkSession, tables_dir: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:
+    from stormline.operators.split import stratified_split as split
+
+    events = D.labelled_events(spark, tables_dir).select("event_id", "high_impact")
+    return split(events, seed=seed, test_share=test_share).select("event_id", "high_impact", "split")
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    from stormline.operators.split import stratified_folds as folds
+
+    train = stratified_split(spark, tables_dir, seed).where(F.col("split") == "train").drop("split")
+    return folds(train, seed=seed).select("event_id", "high_impact", "fold")
+
+
+def temporal_split(spark: SparkSession, tables_dir: str, cut_ts: str = "2014-01-01 00:00:00") -> DataFrame:
+    from stormline.operators.split import temporal_split as split
+
+    return split(D.labelled_events(spark, tables_dir), cut_ts).select("event_id", "split")
+
+
+def approx_impact_thresholds(spark: SparkSession, tables_dir: str, accuracy: int = 100_000) -> DataFrame:
+    """Impact thresholds from a mergeable quantile sketch: one pass, rank error at most n / accuracy.
+
+    Each result is a value of its outcome whose rank is within 0.001 * n of
+    the exact position, for any accuracy of at least 1,000.
+    """
+    cleaned = D.cleaned_events(spark, tables_dir)
+    return cleaned.agg(
+        F.percentile_approx("customers_affected", 0.75, accuracy).cast("double").alias("customers_threshold"),
+        F.percentile_approx("outage_duration", 0.75, accuracy).cast("double").alias("duration_threshold"),
+    )
