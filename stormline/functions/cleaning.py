@@ -9,8 +9,6 @@ from stormline.spec import MISSING_TOKENS
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# A number as exports write it: a plain decimal with an optional exponent.
-EXPORT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def null_if_missing_token(c: Column) -> Column:
@@ -40,7 +38,7 @@ def parse_decimal_text(c: Column) -> Column:
 def coerce_number(c: Column) -> Column:
     """Export cell to double: thousands commas removed, then a plain decimal, else NULL."""
     text = F.trim(F.regexp_replace(c, ",", ""))
-    return finite_or_null(F.when(text.rlike(EXPORT_NUMBER), text.try_cast("double")))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
 def normalize_month(c: Column) -> Column:
