@@ -114,3 +114,14 @@ def shared_table(spark: SparkSession, name: str, inputs: list[str], build):
         hit = (path, extras)
         _SHARED[key] = hit
     return spark.read.parquet(hit[0]), hit[1]
+
+
+_MEMO: dict[tuple, object] = {}
+
+
+def memo(spark: SparkSession, name: str, inputs: list[str], build):
+    """A driver-side result (such as a fitted training run) computed once per session and input state."""
+    key = (spark.sparkContext.applicationId, name, input_stamp(spark, inputs))
+    if key not in _MEMO:
+        _MEMO[key] = build()
+    return _MEMO[key]
