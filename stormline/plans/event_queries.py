@@ -146,3 +146,125 @@ def approx_impact_thresholds(spark: SparkSession, tables_dir: str, accuracy: int
         F.percentile_approx("customers_affected", 0.75, accuracy).cast("double").alias("customers_threshold"),
         F.percentile_approx("outage_duration", 0.75, accuracy).cast("double").alias("duration_threshold"),
     )
+
+
+# --- Reference SQL (DuckDB, over the tables as views named like the tables) -----------
+
+# Current events cleaned: latest ingestion per event, NaN as NULL, month
+# normalized, rows missing both outcomes dropped; derived season included.
+CLEANED_EVENTS_SQL = r"""
+cur AS (
+  SELECT * FROM outage_events
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_ts DESC) = 1
+),
+clean AS (
+  SELECT event_id, event_ts, nerc_region,
+    CASE WHEN isnan(customers_affected) THEN NULL ELSE customers_affected END AS customers_affected,
+    CASE WHEN isnan(outage_duration) THEN NULL ELSE outage_duration END AS outage_duration,
+    CASE WHEN isnan(demand_loss_mw) THEN NULL ELSE demand_loss_mw END AS demand_loss_mw,
+    CASE WHEN isnan(total_customers) THEN NULL ELSE total_customers END AS total_customers,
+    CASE WHEN isnan(res_sales) THEN NULL ELSE res_sales END AS res_sales,
+    CASE WHEN isnan(total_sales) THEN NULL ELSE total_sales END AS total_sales,
+    CASE WHEN isnan(res_price) THEN NULL ELSE res_price END AS res_price,
+    CASE WHEN isnan(ind_price) THEN NULL ELSE ind_price END AS ind_price,
+    CASE WHEN isnan(popden_urban) THEN NULL ELSE popden_urban END AS popden_urban,
+    CASE WHEN isnan(popden_rural) THEN NULL ELSE popden_rural END AS popden_rural,
+    CAST(NULLIF(CASE WHEN regexp_full_match(trim(month), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+      THEN CAST(trunc(CAST(trim(month) AS DOUBLE)) AS BIGINT) END, -1) AS VARCHAR) AS month
+  FROM cur
+  WHERE NOT (coalesce(isnan(customers_affected), true) AND coalesce(isnan(outage_duration), true))
+),
+thr AS (
+  SELECT quantile_cont(customers_affected, 0.75) AS ct, quantile_cont(outage_duration, 0.75) AS dt FROM clean
+),
+labelled AS (
+  SELECT clean.*,
+    CASE
+      WHEN customers_affected IS NOT NULL AND outage_duration IS NOT NULL
+        THEN CAST(customers_affected >= ct AND outage_duration >= dt AS INTEGER)
+      WHEN customers_affected IS NOT NULL THEN CAST(customers_affected >= ct AS INTEGER)
+      WHEN outage_duration IS NOT NULL THEN CAST(outage_duration >= dt AS INTEGER)
+      ELSE 0 END AS high_impact,
+    CASE WHEN month IN ('0', '1', '2', '3') THEN 'winter' WHEN month IN ('4', '5', '6') THEN 'spring'
+         WHEN month IN ('7', '8', '9') THEN 'summer' WHEN month IN ('10', '11', '12') THEN 'fall' END AS season
+  FROM clean, thr
+)
+"""
+
+NORMALIZE_MONTH_SQL = r"""
+SELECT month AS raw_month,
+  CAST(NULLIF(CASE WHEN regexp_full_match(trim(month), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+    THEN CAST(trunc(CAST(trim(month) AS DOUBLE)) AS BIGINT) END, -1) AS VARCHAR) AS month,
+  count(*) AS n_rows
+FROM outage_events GROUP BY 1
+"""
+
+IMPACT_THRESHOLDS_SQL = "WITH " + CLEANED_EVENTS_SQL + " SELECT ct AS customers_threshold, dt AS duration_threshold FROM thr"
+
+LABEL_HIGH_IMPACT_SQL = "WITH " + CLEANED_EVENTS_SQL + " SELECT event_id, customers_affected, outage_duration, high_impact FROM labelled"
+
+LABEL_SUMMARY_SQL = (
+    "WITH "
+    + CLEANED_EVENTS_SQL
+    + """ SELECT count(*) AS n_rows, CAST(sum(high_impact) AS BIGINT) AS n_positive,
+    sum(high_impact) / count(*) AS positive_rate, any_value(ct) AS customers_threshold, any_value(dt) AS duration_threshold
+  FROM labelled, thr"""
+)
+
+LABEL_ABSOLUTE_SQL = (
+    "WITH "
+    + CLEANED_EVENTS_SQL
+    + """, absolute AS (
+  SELECT event_id, high_impact,
+    CASE
+      WHEN customers_affected IS NOT NULL AND outage_duration IS NOT NULL
+        THEN CAST(customers_affected > 100000 AND outage_duration > 1440 AS INTEGER)
+      WHEN customers_affected IS NOT NULL THEN CAST(customers_affected > 100000 AS INTEGER)
+      WHEN outage_duration IS NOT NULL THEN CAST(outage_duration > 1440 AS INTEGER)
+      ELSE 0 END AS high_impact_abs
+  FROM labelled)
+SELECT event_id, high_impact_abs, high_impact_abs = high_impact AS agrees FROM absolute"""
+)
+
+HIGH_IMPACT_BY_REGION_SEASON_SQL = (
+    "WITH "
+    + CLEANED_EVENTS_SQL
+    + """ SELECT nerc_region, season, count(*) AS n_events, CAST(sum(high_impact) AS BIGINT) AS n_high_impact,
+    sum(high_impact) / count(*) AS high_impact_share
+  FROM labelled GROUP BY nerc_region, season"""
+)
+
+DERIVE_FEATURES_SQL = (
+    "WITH "
+    + CLEANED_EVENTS_SQL
+    + """ SELECT event_id,
+    CASE WHEN total_customers <> 0 THEN demand_loss_mw / (total_customers / 1000) END AS demand_per_1k_cust,
+    CASE WHEN total_sales <> 0 THEN res_sales / total_sales END AS res_sales_share,
+    res_price - ind_price AS price_spread_res_ind,
+    CASE WHEN popden_rural <> 0 THEN popden_urban / popden_rural END AS urban_rural_density_ratio,
+    season
+  FROM labelled"""
+)
+
+CLASS_WEIGHTS_SQL = (
+    "WITH "
+    + CLEANED_EVENTS_SQL
+    + """, c AS (SELECT high_impact, count(*) AS n_rows FROM labelled GROUP BY high_impact),
+  t AS (SELECT sum(n_rows) AS n, sum(CASE WHEN high_impact = 0 THEN n_rows ELSE 0 END) AS n_neg,
+               sum(CASE WHEN high_impact = 1 THEN n_rows ELSE 0 END) AS n_pos FROM c)
+SELECT high_impact, n_rows, n / (2.0 * n_rows) AS logistic_weight,
+  CASE WHEN high_impact = 1 THEN n_neg / greatest(n_pos, 1) ELSE 1.0 END AS boosted_weight
+FROM c, t"""
+)
+
+TEMPORAL_SPLIT_SQL = (
+    "WITH "
+    + CLEANED_EVENTS_SQL
+    + """ SELECT event_id, CASE WHEN event_ts < TIMESTAMPTZ '2014-01-01 00:00:00+00' THEN 'train' ELSE 'test' END AS split
+  FROM labelled WHERE event_ts IS NOT NULL"""
+)
+
+CURATE_EVENT_STORE_SQL = """
+SELECT * FROM outage_events
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_ts DESC) = 1
+"""

@@ -139,7 +139,7 @@ def model_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = nodes.groupBy("version").agg(
         F.countDistinct("tree_id").alias("n_trees"), F.countDistinct("feature").alias("n_features")
     )
-    return registry.join(sizes, "version", "left").select(
+    return registry.drop("n_trees").join(sizes, "version", "left").select(
         "version",
         "status",
         "trained_ts",
@@ -311,3 +311,38 @@ def proxy_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.sum(F.when(is_proxy, F.col("mean_abs_shap")).otherwise(0.0)) / F.sum("mean_abs_shap")).alias("proxy_share"),
         F.max(F.when(F.col("rank") == 1, is_proxy)).alias("top_is_proxy"),
     ).select("proxy_share", F.lit(n_used).cast("int").alias("n_proxy_used"), "top_is_proxy")
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+MODEL_INFO_SQL = """
+SELECT r.version, r.status, r.trained_ts,
+  coalesce(n.n_trees, 0) AS n_trees, coalesce(n.n_features, 0) AS n_features,
+  r.test_roc_auc, r.test_pr_auc, r.test_brier, r.cv_roc_auc_mean
+FROM model_registry r
+LEFT JOIN (SELECT version, count(DISTINCT tree_id) AS n_trees, count(DISTINCT feature) AS n_features
+           FROM model_nodes GROUP BY version) n USING (version)
+"""
+
+PROMOTION_CHECK_SQL = """
+SELECT version,
+  lag(version) OVER w AS previous_version,
+  test_pr_auc - lag(test_pr_auc) OVER w AS pr_auc_change,
+  test_pr_auc >= lag(test_pr_auc) OVER w AS promote
+FROM model_registry WINDOW w AS (ORDER BY trained_ts, version)
+"""
+
+ACCEPTANCE_GATES_SQL = """
+WITH o AS (
+  SELECT r.version, CAST(coalesce(sum(CASE WHEN n.feature IN ('customers_affected', 'outage_duration') THEN 1 ELSE 0 END), 0) AS DOUBLE) AS n_outcome,
+    any_value(r.max_calibration_gap) AS gap, any_value(r.cv_roc_auc_std) AS cv_std
+  FROM model_registry r LEFT JOIN model_nodes n USING (version) GROUP BY r.version
+), g AS (
+  SELECT version, 'no_outcome_feature' AS gate, n_outcome AS value, n_outcome = 0 AS passed FROM o
+  UNION ALL SELECT version, 'calibration_gap', gap, gap < 0.10 FROM o
+  UNION ALL SELECT version, 'cv_stability', cv_std, cv_std < 0.05 FROM o
+)
+SELECT * FROM g
+UNION ALL
+SELECT version, 'all', CAST(sum(CASE WHEN passed THEN 0 ELSE 1 END) AS DOUBLE), sum(CASE WHEN passed THEN 0 ELSE 1 END) = 0 FROM g GROUP BY version
+"""

@@ -210,3 +210,26 @@ def _with_label(df: DataFrame, side: str) -> DataFrame:
     return df.select(F.col("high_impact").alias("_y"), F.inline(F.array(*entries))).select(
         "feature", "kind", F.lit(side).alias("side"), "num", "level", "_y"
     ).where(F.col("num").isNotNull() | F.col("level").isNotNull())
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+MERGE_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM outage_outcomes),
+n AS (SELECT event_id, count(DISTINCT report_id) AS n_reports FROM d GROUP BY event_id),
+l AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY reported_ts DESC, report_id DESC) = 1)
+SELECT l.event_id, l.report_id, l.reported_ts, l.report_status, l.customers_affected, l.outage_duration, n.n_reports
+FROM l JOIN n USING (event_id)
+"""
+
+VOLUME_ANOMALY_SQL = """
+WITH r AS (SELECT DISTINCT request_id, sent_ts FROM risk_requests),
+c AS (SELECT date_trunc('hour', sent_ts) AS hour_start, count(*) AS n FROM r GROUP BY 1),
+h AS (SELECT unnest(generate_series((SELECT min(hour_start) FROM c), (SELECT max(hour_start) FROM c), INTERVAL 1 HOUR)) AS hour_start),
+f AS (SELECT h.hour_start, coalesce(c.n, 0) AS n_requests FROM h LEFT JOIN c USING (hour_start)),
+b AS (SELECT sum(CASE WHEN hour_start >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND hour_start < TIMESTAMPTZ '2025-02-01 00:00:00+00'
+                      THEN n_requests ELSE 0 END) / 744.0 AS baseline FROM f)
+SELECT hour_start, n_requests, baseline,
+  CASE WHEN n_requests < 0.1 * baseline THEN 'low' WHEN n_requests > 5 * baseline THEN 'high' ELSE 'ok' END AS status
+FROM f, b
+"""
