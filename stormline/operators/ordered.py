@@ -18,6 +18,22 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
 
+# Largest number of distinct values per group that one task may order at once.
+# Groups up to this size take the direct path (one window, or Spark's exact
+# ``percentile``, whose buffer holds one entry per distinct value); a larger
+# group anywhere sends the whole computation down the bucketed path.
+DIRECT_LIMIT = 2_000_000
+
+
+def largest_group(counts: DataFrame, keys: Sequence[str]) -> int:
+    """Distinct values in the largest key group of a (keys, value) count table."""
+    if keys:
+        sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+        row = sizes.agg(F.max("_k")).first()
+    else:
+        row = counts.agg(F.count(F.lit(1))).first()
+    return int(row[0] or 0)
+
 
 def running_totals(
     counts: DataFrame,
@@ -25,6 +41,7 @@ def running_totals(
     value: str,
     measures: Sequence[str],
     n_buckets: int = DEFAULT_BUCKETS,
+    direct_limit: int | None = None,
 ) -> DataFrame:
     """Prefix sums of measures in ascending value order within each key group.
 
@@ -34,9 +51,12 @@ def running_totals(
     (the group's next larger value, NULL for the largest).
     """
     keys = list(keys)
+    direct_limit = DIRECT_LIMIT if direct_limit is None else direct_limit
     if not keys:
-        grouped = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], value, measures, n_buckets)
+        grouped = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], value, measures, n_buckets, direct_limit)
         return grouped.drop("_all")
+    if direct_limit and largest_group(counts, keys) <= direct_limit:
+        return _running_totals_direct(counts, keys, value, measures)
     t = F.asinh(F.col(value).cast("double"))
     bounds = counts.groupBy(*keys).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
     with_bounds = join_on_keys(counts, bounds, keys)
@@ -73,6 +93,19 @@ def running_totals(
     return out
 
 
+def _running_totals_direct(counts: DataFrame, keys: list[str], value: str, measures: Sequence[str]) -> DataFrame:
+    """One window per key group, for groups proven small by ``largest_group``."""
+    by_key = Window.partitionBy(*keys)
+    ordered = by_key.orderBy(value)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(
+        *counts.columns,
+        *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"{m}_below") for m in measures],
+        *[F.sum(m).over(by_key).alias(f"{m}_total") for m in measures],
+        F.lead(value).over(ordered).alias("next_value"),
+    )
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group too)."""
     keys = list(keys)
@@ -96,6 +129,7 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     n_buckets: int = DEFAULT_BUCKETS,
+    direct_limit: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, per key group.
 
@@ -105,8 +139,20 @@ def exact_percentiles(
     ``quantile`` and ``n_values``; groups with no value give no row.
     """
     keys = list(keys)
+    direct_limit = DIRECT_LIMIT if direct_limit is None else direct_limit
     counts = value_counts(df, keys, value)
-    totals = running_totals(counts, keys, value, ["n"], n_buckets)
+    if direct_limit and largest_group(counts, keys) <= direct_limit:
+        # Small groups: Spark's exact percentile (linear interpolation), one pass.
+        exact = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+            F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("_q"),
+            F.count(F.lit(1)).alias("n_values"),
+        )
+        return exact.select(
+            *keys,
+            F.inline(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("_q").alias("quantile"))),
+            "n_values",
+        )
+    totals = running_totals(counts, keys, value, ["n"], n_buckets, 0)
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
 
     def rank_of(p: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormline.functions.features import derived_columns
 from stormline.operators.curate import latest_versions
 from stormline.operators.labelling import Thresholds, clean_events, impact_thresholds, label_high_impact
-from stormline.session import shared_table
+from stormline.session import materialize, shared_table
 from stormline.sources.tables import read_table, table_path
 
 
@@ -46,7 +46,8 @@ def labelled(spark: SparkSession, tables_dir: str) -> Labelled:
     """
 
     def build():
-        cleaned = cleaned_events(spark, tables_dir)
+        # written once: the thresholds and the labels both read it
+        cleaned = materialize(cleaned_events(spark, tables_dir), "cleaned-events")
         thresholds = impact_thresholds(cleaned)
         return with_derived_features(label_high_impact(cleaned, thresholds)), thresholds
 

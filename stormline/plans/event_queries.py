@@ -38,7 +38,8 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impact_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 0.75 quantile of customers affected and of outage duration."""
-    return impact_thresholds_frame(D.cleaned_events(spark, tables_dir))
+    t = D.labelled(spark, tables_dir).thresholds
+    return spark.createDataFrame([(t.customers, t.duration)], "customers_threshold double, duration_threshold double")
 
 
 def label_high_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

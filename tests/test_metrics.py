@@ -43,8 +43,12 @@ def _brute_ap(labels, scores):
     return total
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_grouped_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,direct", [(1, True), (2, False)])
+def test_grouped_matches_brute_force(spark, seed, direct, monkeypatch):
+    from stormline.operators import ordered
+
+    if not direct:
+        monkeypatch.setattr(ordered, "DIRECT_LIMIT", 0)
     import numpy as np
 
     rng = np.random.default_rng(seed)
