@@ -68,13 +68,18 @@ def quality(scored: DataFrame, keys: Sequence[str] = (), score: str = "probabili
     if keys:
         joined = join_on_keys(base, ranks, keys, "left")
     else:
-        joined = _single_row_join(base, ranks)
+        joined = side_by_side(base, ranks)
     return joined
 
 
-def _single_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two one-row aggregates side by side through a constant key."""
-    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
+def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two one-row aggregates side by side (each is a single row, so they are combined on the driver)."""
+    from pyspark.sql.types import StructType
+
+    a, b = left.first(), right.first()
+    schema = StructType(left.schema.fields + right.schema.fields)
+    values = (tuple(a) if a is not None else (None,) * len(left.columns)) + (tuple(b) if b is not None else (None,) * len(right.columns))
+    return left.sparkSession.createDataFrame([values], schema)
 
 
 def calibration_bins(scored: DataFrame, n_bins: int = 8, score: str = "probability", label: str = "high_impact") -> DataFrame:

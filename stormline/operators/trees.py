@@ -11,6 +11,13 @@ Node semantics: an internal node sends a row left when its feature value is
 <= threshold and, for a NULL value, by ``missing_left``. A feature named
 ``col=level`` is an indicator worth 1.0 when ``col`` equals ``level`` exactly
 and 0.0 otherwise (NULL included).
+
+Damaged node tables are read leniently: a split without a feature or
+threshold cannot read the row, so it routes every row the missing way (right
+when ``missing_left`` is NULL) and carries no attribution; a NULL
+``missing_left`` sends missing values right; a leaf without a value adds 0
+(as a SQL sum skips NULL); a missing child is a leaf worth 0 whose cover is
+what its sibling leaves of the parent's; a node reached twice is a leaf worth 0.
 """
 
 from __future__ import annotations
@@ -42,6 +49,51 @@ class Node:
     def is_leaf(self) -> bool:
         return self.left is None or self.right is None
 
+    @property
+    def is_fixed(self) -> bool:
+        """A split that cannot read the row: every row takes the missing side."""
+        return not self.is_leaf and (self.feature is None or self.threshold is None or math.isnan(self.threshold))
+
+    @property
+    def fixed_child(self) -> int:
+        return self.left if self.missing_left else self.right
+
+
+def normalize_tree(raw: dict[int, Node]) -> dict[int, Node]:
+    """A well-formed tree from possibly damaged node rows (see the module notes)."""
+    if 0 not in raw:
+        return {0: Node(0, None, None, None, None, None, 0.0, 1.0)}
+    out: dict[int, Node] = {}
+    next_id = [max(raw) + 1]
+
+    def leaf(node_id: int, value: float | None, cover: float) -> Node:
+        v = 0.0 if value is None or math.isnan(value) else float(value)
+        return Node(node_id, None, None, None, None, None, v, max(float(cover), 0.0))
+
+    def visit(node_id: int, seen: frozenset) -> None:
+        n = raw[node_id]
+        has_left, has_right = n.left is not None and n.left in raw, n.right is not None and n.right in raw
+        if (n.left is None and n.right is None) or (not has_left and not has_right):
+            out[node_id] = leaf(node_id, n.leaf_value, n.cover)
+            return
+        children = []
+        for child, sibling in ((n.left, n.right), (n.right, n.left)):
+            if child is not None and child in raw and child not in seen and child not in out:
+                children.append(child)
+            else:
+                sibling_cover = raw[sibling].cover if sibling is not None and sibling in raw else 0.0
+                synthetic = next_id[0]
+                next_id[0] += 1
+                out[synthetic] = leaf(synthetic, 0.0, n.cover - sibling_cover)
+                children.append(synthetic)
+        out[node_id] = Node(node_id, n.feature, n.threshold, children[0], children[1], bool(n.missing_left), None, n.cover)
+        for child in children:
+            if child in raw and child not in out:
+                visit(child, seen | {node_id})
+
+    visit(0, frozenset())
+    return out
+
 
 @dataclass
 class Ensemble:
@@ -52,17 +104,18 @@ class Ensemble:
     trees: dict[int, dict[int, Node]] = field(default_factory=dict)
 
     def features(self) -> list[str]:
-        """Distinct split features, sorted."""
-        return sorted({n.feature for t in self.trees.values() for n in t.values() if not n.is_leaf})
+        """Distinct features of the splits that read the row, sorted."""
+        return sorted({n.feature for t in self.trees.values() for n in t.values() if not n.is_leaf and not n.is_fixed})
 
     def base_value(self) -> float:
         """Expected margin with no feature known: base margin plus each tree's cover-weighted mean leaf."""
         total = self.base_margin
         for nodes in self.trees.values():
-            root = nodes[0]
-            for n in nodes.values():
-                if n.is_leaf:
-                    total += n.leaf_value * n.cover / root.cover
+            for leaf_value, steps in _leaf_paths(nodes):
+                weight = 1.0
+                for _, _, _, ratio in steps:
+                    weight *= ratio
+                total += leaf_value * weight
         return total
 
 
@@ -77,7 +130,7 @@ def load_ensembles(registry: DataFrame, nodes: DataFrame, versions: list[str] |
         raise ValueError(f"{n_nodes} tree nodes exceed the compiled-model limit of {MAX_MODEL_NODES}")
     out = {r["version"]: Ensemble(r["version"], float(r["base_margin"])) for r in registry.select("version", "base_margin").collect()}
     for r in nodes.collect():
-        leaf = r["leaf_value"] if r["left_id"] is None or r["right_id"] is None else None
+        leaf = r["leaf_value"] if r["left_id"] is None and r["right_id"] is None else None
         node = Node(
             int(r["node_id"]),
             r["feature"],
@@ -85,10 +138,12 @@ def load_ensembles(registry: DataFrame, nodes: DataFrame, versions: list[str] |
             None if r["left_id"] is None else int(r["left_id"]),
             None if r["right_id"] is None else int(r["right_id"]),
             r["missing_left"],
-            None if leaf is None else float(leaf),
+            None if leaf is None or math.isnan(leaf) else float(leaf),
             float(r["cover"]),
         )
         out[r["version"]].trees.setdefault(int(r["tree_id"]), {})[node.node_id] = node
+    for model in out.values():
+        model.trees = {t: normalize_tree(nodes) for t, nodes in model.trees.items()}
     return out
 
 
@@ -147,6 +202,8 @@ def tree_value_sql(nodes: dict[int, Node], node_id: int = 0) -> str:
     node = nodes[node_id]
     if node.is_leaf:
         return sql_double(node.leaf_value)
+    if node.is_fixed:
+        return tree_value_sql(nodes, node.fixed_child)
     left = tree_value_sql(nodes, node.left)
     right = tree_value_sql(nodes, node.right)
     if "=" in node.feature:
@@ -209,7 +266,8 @@ LOOKUP_MAX_INTERNAL = 10
 
 
 def _internal_ids(nodes: dict[int, Node]) -> list[int]:
-    return sorted(n.node_id for n in nodes.values() if not n.is_leaf)
+    """Splits that read the row (fixed routes carry no decision)."""
+    return sorted(n.node_id for n in nodes.values() if not n.is_leaf and not n.is_fixed)
 
 
 def _leaf_paths(nodes: dict[int, Node]) -> list[tuple[float, list[tuple[str, int, bool, float]]]]:
@@ -221,14 +279,21 @@ def _leaf_paths(nodes: dict[int, Node]) -> list[tuple[float, list[tuple[str, int
         if node.is_leaf:
             out.append((node.leaf_value, steps))
             return
+        if node.is_fixed:
+            walk(node.fixed_child, steps)
+            return
         left, right = nodes[node.left], nodes[node.right]
-        walk(node.left, steps + [(node.feature, node.node_id, True, left.cover / node.cover)])
-        walk(node.right, steps + [(node.feature, node.node_id, False, right.cover / node.cover)])
+        walk(node.left, steps + [(node.feature, node.node_id, True, _ratio(left.cover, node.cover))])
+        walk(node.right, steps + [(node.feature, node.node_id, False, _ratio(right.cover, node.cover))])
 
     walk(0, [])
     return out
 
 
+def _ratio(child: float, parent: float) -> float:
+    return child / parent if parent > 0 else 0.0
+
+
 @lru_cache(maxsize=64)
 def _shapley_weight(size: int, u: int) -> float:
     return math.factorial(size) * math.factorial(u - size - 1) / math.factorial(u)
@@ -351,7 +416,7 @@ def shapley_plan(model: Ensemble) -> tuple[dict[str, str], dict[str, str]]:
                     literal = "array(" + ", ".join(sql_double(v) for v in values) + ")"
                     sums[f].append(f"element_at({literal}, {sql_ident(name)} + 1)")
         else:
-            for f in {n.feature for n in nodes.values() if not n.is_leaf}:
+            for f in {n.feature for n in nodes.values() if not n.is_leaf and not n.is_fixed}:
                 sums[f].append(_leaf_sum_sql(nodes, f))
     return patterns, {f: "(" + " + ".join(parts) + ")" if parts else "0.0D" for f, parts in sums.items()}
 

@@ -132,7 +132,7 @@ def outcome_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = M.quality(matched)
     ref = load_models(spark, tables_dir)
     reference_pr = ref.registry.where(F.col("version") == ref.active).select("test_pr_auc").first()[0]
-    return M._single_row_join(q, pending).select(
+    return M.side_by_side(q, pending).select(
         F.col("n_rows").cast("bigint").alias("n_matched"),
         F.col("n_pending").cast("bigint"),
         "roc_auc",
@@ -160,7 +160,7 @@ def target_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.when(F.col("side") == DR.REFERENCE, F.col("level").cast("double"))).alias("reference_rate"),
         F.avg(F.when(F.col("side") == DR.CURRENT, F.col("level").cast("double"))).alias("current_rate"),
     )
-    return M._single_row_join(test, rates)
+    return M.side_by_side(test, rates)
 
 
 def target_association(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def fit_and_evaluate(name: str, data: TrainingData, params: BoostedParams = Boos
     q = M.quality(scores).select("roc_auc", "pr_auc", "brier")
     cv = materialize(cross_validated(name, data, params), f"cv-{name}") if with_cv else None
     if cv is not None:
-        metrics = M._single_row_join(q, cv.select("cv_roc_auc_mean"))
+        metrics = M.side_by_side(q, cv.select("cv_roc_auc_mean"))
     else:
         metrics = q.withColumn("cv_roc_auc_mean", F.lit(None).cast("double"))
     metrics = metrics.select(F.lit(name).alias("model"), "roc_auc", "pr_auc", "brier", F.col("cv_roc_auc_mean").alias("cv_roc_auc"))

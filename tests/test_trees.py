@@ -55,6 +55,8 @@ def _expected(nodes, node_id, row, known):
     n = nodes[node_id]
     if n.is_leaf:
         return n.leaf_value
+    if n.is_fixed:
+        return _expected(nodes, n.fixed_child, row, known)
     if n.feature in known:
         v = _value(row, n.feature)
         left = n.missing_left if v is None else v <= n.threshold
@@ -144,3 +146,30 @@ def test_scoring_matches_tree_walk(spark, small_dir):
                     n = tree[n.left] if (n.missing_left if v is None else v <= n.threshold) else tree[n.right]
                 total += n.leaf_value
             assert got[row["id"]] == pytest.approx(total, abs=1e-9), version
+
+
+def test_damaged_tree_is_read_leniently(spark):
+    from stormline.operators.trees import normalize_tree
+
+    raw = {
+        0: Node(0, "a", 0.0, 1, 2, None, None, 100.0),  # missing_left NULL: missing values go right
+        1: Node(1, None, None, 3, 4, True, None, 60.0),  # no feature: every row goes left (the missing side)
+        2: Node(2, "b", 1.0, 5, None, False, None, 40.0),  # right child missing
+        3: Node(3, None, None, None, None, None, 1.5, 35.0),
+        4: Node(4, None, None, None, None, None, None, 25.0),  # leaf without a value
+        5: Node(5, None, None, None, None, None, -2.0, 30.0),
+    }
+    model = Ensemble("d", 0.5, {0: normalize_tree(raw)})
+    assert model.features() == ["a", "b"]
+    rows = [{"id": 1, "a": -1.0, "b": 0.0}, {"id": 2, "a": None, "b": 3.0}, {"id": 3, "a": 2.0, "b": None}]
+    df = spark.createDataFrame(rows, "id int, a double, b double")
+    scored = {r["id"]: r for r in with_shapley(score_with(df, model), model, keep=["id", "margin"]).collect()}
+    assert scored[1]["margin"] == pytest.approx(2.0)  # left, fixed left, leaf 1.5
+    assert scored[2]["margin"] == pytest.approx(0.5)  # a missing -> right; b > 1 -> synthetic leaf 0
+    assert scored[3]["margin"] == pytest.approx(0.5)  # b missing, missing_left False -> synthetic leaf 0
+    for row in rows:
+        expected = _brute_shapley(model, row)
+        got = _shap_map(scored[row["id"]])
+        for f, v in expected.items():
+            assert got[f] == pytest.approx(v, abs=1e-9)
+        assert model.base_value() + sum(got.values()) == pytest.approx(scored[row["id"]]["margin"], abs=1e-9)
