@@ -170,6 +170,19 @@ clean AS (
     CASE WHEN isnan(ind_price) THEN NULL ELSE ind_price END AS ind_price,
     CASE WHEN isnan(popden_urban) THEN NULL ELSE popden_urban END AS popden_urban,
     CASE WHEN isnan(popden_rural) THEN NULL ELSE popden_rural END AS popden_rural,
+    CASE WHEN isnan(anomaly_level) THEN NULL ELSE anomaly_level END AS anomaly_level,
+    CASE WHEN isnan(com_price) THEN NULL ELSE com_price END AS com_price,
+    CASE WHEN isnan(total_price) THEN NULL ELSE total_price END AS total_price,
+    CASE WHEN isnan(pc_realgsp_state) THEN NULL ELSE pc_realgsp_state END AS pc_realgsp_state,
+    CASE WHEN isnan(pc_realgsp_rel) THEN NULL ELSE pc_realgsp_rel END AS pc_realgsp_rel,
+    CASE WHEN isnan(pc_realgsp_change) THEN NULL ELSE pc_realgsp_change END AS pc_realgsp_change,
+    CASE WHEN isnan(util_realgsp) THEN NULL ELSE util_realgsp END AS util_realgsp,
+    CASE WHEN isnan(util_contri) THEN NULL ELSE util_contri END AS util_contri,
+    CASE WHEN isnan(population) THEN NULL ELSE population END AS population,
+    CASE WHEN isnan(poppct_urban) THEN NULL ELSE poppct_urban END AS poppct_urban,
+    CASE WHEN isnan(areapct_urban) THEN NULL ELSE areapct_urban END AS areapct_urban,
+    CASE WHEN isnan(pct_land) THEN NULL ELSE pct_land END AS pct_land,
+    CASE WHEN isnan(pct_water_tot) THEN NULL ELSE pct_water_tot END AS pct_water_tot,
     CAST(NULLIF(CASE WHEN regexp_full_match(trim(month), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
       THEN CAST(trunc(CAST(trim(month) AS DOUBLE)) AS BIGINT) END, -1) AS VARCHAR) AS month
   FROM cur
@@ -269,3 +282,45 @@ CURATE_EVENT_STORE_SQL = """
 SELECT * FROM outage_events
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_ts DESC) = 1
 """
+
+# Labelled events with the derived numeric features, as one CTE chain.
+FEATURES_SQL = (
+    CLEANED_EVENTS_SQL
+    + """, features AS (
+  SELECT *,
+    CASE WHEN total_customers <> 0 THEN demand_loss_mw / (total_customers / 1000) END AS demand_per_1k_cust,
+    CASE WHEN total_sales <> 0 THEN res_sales / total_sales END AS res_sales_share,
+    res_price - ind_price AS price_spread_res_ind,
+    CASE WHEN popden_rural <> 0 THEN popden_urban / popden_rural END AS urban_rural_density_ratio
+  FROM labelled
+), feature_order(position, feature) AS (VALUES
+  (1, 'anomaly_level'), (2, 'demand_loss_mw'), (3, 'res_price'), (4, 'com_price'), (5, 'ind_price'),
+  (6, 'total_price'), (7, 'total_sales'), (8, 'total_customers'), (9, 'pc_realgsp_state'), (10, 'pc_realgsp_rel'),
+  (11, 'pc_realgsp_change'), (12, 'util_realgsp'), (13, 'util_contri'), (14, 'population'), (15, 'poppct_urban'),
+  (16, 'popden_urban'), (17, 'popden_rural'), (18, 'areapct_urban'), (19, 'pct_land'), (20, 'pct_water_tot'),
+  (21, 'demand_per_1k_cust'), (22, 'res_sales_share'), (23, 'price_spread_res_ind'), (24, 'urban_rural_density_ratio')
+), long AS (
+  UNPIVOT (SELECT event_id, anomaly_level, demand_loss_mw, res_price, com_price, ind_price, total_price, total_sales,
+                  total_customers, pc_realgsp_state, pc_realgsp_rel, pc_realgsp_change, util_realgsp, util_contri,
+                  population, poppct_urban, popden_urban, popden_rural, areapct_urban, pct_land, pct_water_tot,
+                  demand_per_1k_cust, res_sales_share, price_spread_res_ind, urban_rural_density_ratio FROM features)
+  ON COLUMNS(* EXCLUDE (event_id)) INTO NAME feature VALUE value
+)"""
+)
+
+IMPUTE_MEDIAN_SQL = (
+    "WITH "
+    + FEATURES_SQL
+    + """ SELECT o.position, o.feature, m.median, coalesce(m.n_values, 0) AS n_values
+FROM feature_order o LEFT JOIN (
+  SELECT feature, quantile_cont(value, 0.5) AS median, count(value) AS n_values FROM long GROUP BY feature
+) m USING (feature)"""
+)
+
+DRIFT_REFERENCE_SQL = (
+    "WITH "
+    + FEATURES_SQL
+    + """ SELECT feature, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, max(value) AS max,
+  count(value) AS n_values
+FROM long GROUP BY feature"""
+)

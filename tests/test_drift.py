@@ -73,3 +73,35 @@ def test_p_values():
     assert ks_pvalue(0.0, 10) == 1.0
     # both series forms agree where they meet
     assert ks_pvalue(1.17, 1.0) == pytest.approx(0.129390042, abs=1e-8)
+
+
+def _ks_and_w(ref, cur):
+    import numpy as np
+
+    ref, cur = np.sort(ref), np.sort(cur)
+    grid = np.unique(np.concatenate([ref, cur]))
+    fr = np.searchsorted(ref, grid, side="right") / len(ref)
+    fc = np.searchsorted(cur, grid, side="right") / len(cur)
+    d = float(np.max(np.abs(fr - fc)))
+    w = float(np.sum(np.abs(fr - fc)[:-1] * np.diff(grid)))
+    return d, w / max(float(np.std(ref)), 0.001)
+
+
+def test_tables_match_numpy(spark, small_dir):
+    from stormline.plans import drift_queries as DQ
+    from stormline.plans.datasets import labelled_features
+    from stormline.plans.request_queries import valid_requests
+    from stormline.spec import NUMERIC_FEATURES
+
+    ref = labelled_features(spark, small_dir).select(*NUMERIC_FEATURES).toPandas()
+    cur = valid_requests(spark, small_dir).select(*NUMERIC_FEATURES).toPandas()
+    ks = {r["feature"]: r["statistic"] for r in DQ.ks_drift(spark, small_dir).collect()}
+    ws = {r["feature"]: r["normalized"] for r in DQ.wasserstein_drift(spark, small_dir).collect()}
+    for f in NUMERIC_FEATURES:
+        a, b = ref[f].dropna().to_numpy(), cur[f].dropna().to_numpy()
+        if len(a) == 0 or len(b) == 0:
+            assert f not in ks
+            continue
+        d, w = _ks_and_w(a, b)
+        assert ks[f] == pytest.approx(d, abs=1e-12)
+        assert ws[f] == pytest.approx(w, rel=1e-9, abs=1e-12)

@@ -9,6 +9,7 @@ import pytest
 from stormline.plans import event_queries as E
 from stormline.plans import model_queries as Q
 from stormline.plans import monitor_queries as MQ
+from stormline.plans.drift_queries import drift_reference
 
 TABLES = ("outage_events", "risk_requests", "outage_outcomes", "model_registry", "model_nodes")
 
@@ -23,6 +24,8 @@ CASES = [
     (E.derive_features, E.DERIVE_FEATURES_SQL),
     (E.class_weights, E.CLASS_WEIGHTS_SQL),
     (E.temporal_split, E.TEMPORAL_SPLIT_SQL),
+    (E.impute_median, E.IMPUTE_MEDIAN_SQL),
+    (drift_reference, E.DRIFT_REFERENCE_SQL),
     (Q.model_info, Q.MODEL_INFO_SQL),
     (Q.promotion_check, Q.PROMOTION_CHECK_SQL),
     (Q.acceptance_gates, Q.ACCEPTANCE_GATES_SQL),
