@@ -1,8 +1,8 @@
 """Scoring requests: JSON bodies to typed dataset columns, and the request rules.
 
-A body is parsed once into Spark's VARIANT type; each of the 26 known fields
-is looked up by its exact (case-sensitive) name and typed by the JSON type it
-carries. Unknown keys are ignored and a JSON null counts as an absent key.
+A body is parsed once with ``from_json`` into one VARIANT per known field, so
+each of the 26 fields is matched by its exact (case-sensitive) name and typed
+by the JSON type it carries. Unknown keys are ignored and a JSON null counts as an absent key.
 Everything is built-in expressions; no Python runs per row.
 """
 
@@ -23,7 +23,6 @@ from stormline.spec import (
 )
 
 REQUEST_KEYS = ("request_id", "sent_ts", "client_id", "channel", "event_id", "model_version")
-NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -32,10 +31,6 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
-
-
 def typed_requests(requests: DataFrame) -> DataFrame:
     """Request keys, the 26 typed columns and ``body_violations`` (type and range codes, unsorted).
 
@@ -45,39 +40,62 @@ def typed_requests(requests: DataFrame) -> DataFrame:
     not a JSON object gives all fields NULL and the code 'body:malformed'.
     """
     fields = REQUEST_NUMERIC_FIELDS + REQUEST_TEXT_FIELDS + (REQUEST_MONTH_FIELD,)
-    parsed = requests.select(*REQUEST_KEYS, F.expr("try_parse_json(body)").alias("_v"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
+    # Each known field is read as a VARIANT (keeping its JSON type); unknown keys
+    # are skipped by the parser, and an unparseable body lands in _corrupt.
+    schema = ", ".join(f"{f} VARIANT" for f in fields) + ", _corrupt STRING"
+    # Whether the body is a JSON object is decided once per row (the body can be long).
+    opens_object = F.substring(F.ltrim(F.regexp_replace(F.substring("body", 1, 64), r"[\t\r\n]", " ")), 1, 1) == "{"
+    parsed = requests.select(
+        *REQUEST_KEYS,
+        F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("_s"),
+        opens_object.alias("_opens"),
+    )
+    parsed = parsed.select(
+        *REQUEST_KEYS,
+        "_s",
+        F.coalesce(F.col("_opens") & F.col("_s").isNotNull() & F.col("_s._corrupt").isNull(), F.lit(False)).alias("_object"),
+    )
+    is_object = F.col("_object")
+    # The JSON text of each field gives its type by its first character and
+    # its value by a plain cast, which is cheaper than typed variant lookups.
     staged = parsed.select(
         *REQUEST_KEYS,
         is_object.alias("_object"),
-        *[F.when(is_object, F.expr(f"variant_get(_v, '$.{f}', 'variant')")).alias(f"_raw_{f}") for f in fields],
+        *[F.when(is_object, F.col(f"_s.{f}")).alias(f"_raw_{f}") for f in fields],
     ).select(
         *REQUEST_KEYS,
         "_object",
-        *[c for f in fields for c in (F.col(f"_raw_{f}"), F.expr(f"schema_of_variant(_raw_{f})").alias(f"_t_{f}"))],
+        *[c for f in fields for c in (F.col(f"_raw_{f}"), F.expr(f"to_json(_raw_{f})").alias(f"_j_{f}"))],
     )
 
     columns: dict[str, Column] = {}
     violations: list[Column] = [F.when(~F.col("_object"), F.lit("body:malformed"))]
     for f in fields:
-        raw = F.col(f"_raw_{f}")
-        t = F.col(f"_t_{f}")
-        present = raw.isNotNull() & (t != "VOID")
-        text = F.expr(f"try_variant_get(_raw_{f}, '$', 'string')")
+        j = F.col(f"_j_{f}")
+        first = F.substring(j, 1, 1)
+        present = j.isNotNull() & (j != "null")
+        is_string = first == '"'
+        is_number = first.isin("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9")
+        text = F.when(
+            is_string,
+            F.when(j.contains("\\"), F.expr(f"try_variant_get(_raw_{f}, '$', 'string')")).otherwise(F.expr(f"substring(_j_{f}, 2, length(_j_{f}) - 2)")),
+        )
         if f in REQUEST_TEXT_FIELDS:
-            value = F.when(t == "STRING", text)
+            value = text
         elif f == REQUEST_MONTH_FIELD:
-            number = F.expr(f"try_variant_get(_raw_{f}, '$', 'double')")
-            from_number = F.when(_is_number(t) & (number == F.floor(number)), number.try_cast("bigint"))
-            from_text = F.when((t == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+            number = j.try_cast("double")
+            from_number = F.when(is_number & (number == F.floor(number)), number.try_cast("bigint"))
+            from_text = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
             value = F.coalesce(from_number, from_text).cast("string")
         else:
-            number = F.expr(f"try_variant_get(_raw_{f}, '$', 'double')")
-            value = F.when(_is_number(t), number).when((t == "STRING") & text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+            value = F.when(is_number, j.try_cast("double")).when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
         columns[f.lower()] = value
-        violations.append(F.when(present & value.isNull(), F.lit(f"{f}:type")))
+        columns[f"_present_{f}"] = present
+        violations.append(F.when(F.col(f"_present_{f}") & F.col(f.lower()).isNull(), F.lit(f"{f}:type")))
 
-    typed = staged.select(*REQUEST_KEYS, *[v.alias(k) for k, v in columns.items()], F.array(*violations).alias("_v1"))
+    # values first, then the codes that read them (each value is computed once)
+    valued = staged.select(*REQUEST_KEYS, "_object", *[v.alias(k) for k, v in columns.items()])
+    typed = valued.select(*REQUEST_KEYS, *[c.lower() for c in fields], F.array(*violations).alias("_v1"))
 
     range_rules: list[Column] = []
     for f in NON_NEGATIVE_FIELDS:
