@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormline.spec import MISSING_TOKENS
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def null_if_missing_token(c: Column) -> Column:
-    """NULL when the cell text is one of the missing tokens, else the text unchanged."""
-    return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
-
-
 def nan_to_null(c: Column) -> Column:
     """NaN doubles become NULL (Spark orders NaN above every number)."""
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
@@ -26,15 +20,6 @@ def finite_or_null(c: Column) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast("double")).otherwise(c)
 
 
-def parse_decimal_text(c: Column) -> Column:
-    """A double from text holding a plain decimal number, else NULL.
-
-    The pattern guard keeps Spark's lenient parser from accepting forms such as
-    '1d', 'NaN' or 'Infinity'.
-    """
-    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
-
-
 def coerce_number(c: Column) -> Column:
     """Export cell to double: thousands commas removed, then a plain decimal, else NULL."""
     text = F.trim(F.regexp_replace(c, ",", ""))
@@ -53,7 +38,3 @@ def normalize_month(c: Column) -> Column:
     whole = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double")).try_cast("bigint")
     return F.nullif(whole, F.lit(-1)).cast("string")
 
-
-def month_number(month_text: Column) -> Column:
-    """The numeric value of normalized month text."""
-    return month_text.try_cast("double")

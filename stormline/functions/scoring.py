@@ -24,7 +24,3 @@ def risk_tier(probability: Column) -> Column:
         expr = F.when(probability >= lower, F.lit(name)) if expr is None else expr.when(probability >= lower, F.lit(name))
     return expr.otherwise(F.lit(LOW_TIER))
 
-
-def round_half_away(c: Column, digits: int = 4) -> Column:
-    """Round half away from zero, as reports show probabilities and metrics."""
-    return F.round(c, digits)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormline.functions.scoring import predicted_label, risk_tier, sigmoid
-from stormline.operators.trees import Ensemble, align_columns, margin_by_version, margin_expr
+from stormline.operators.trees import Ensemble, align_columns, margin_expr
 
 
 def score_with(df: DataFrame, model: Ensemble) -> DataFrame:
@@ -15,12 +15,6 @@ def score_with(df: DataFrame, model: Ensemble) -> DataFrame:
     return add_prediction_columns(scored, F.lit(model.version))
 
 
-def score_with_versions(df: DataFrame, models: dict[str, Ensemble], version: Column) -> DataFrame:
-    """Append the prediction columns under the version each row names."""
-    scored = df.withColumn("model_version", version).withColumn("margin", margin_by_version(models, F.col("model_version")))
-    return add_prediction_columns(scored, F.col("model_version"))
-
-
 def add_prediction_columns(scored: DataFrame, version: Column) -> DataFrame:
     p = sigmoid(F.col("margin"))
     return scored.withColumns(

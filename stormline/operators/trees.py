@@ -421,11 +421,6 @@ def shapley_plan(model: Ensemble) -> tuple[dict[str, str], dict[str, str]]:
     return patterns, {f: "(" + " + ".join(parts) + ")" if parts else "0.0D" for f, parts in sums.items()}
 
 
-def input_columns(model: Ensemble) -> list[str]:
-    """The table columns the model reads."""
-    return sorted({f.partition("=")[0] for f in model.features()})
-
-
 def _shapley_kernel(model: Ensemble):
     """Driver-side tables for the batch kernel: per tree, its split nodes and attribution table."""
     features = model.features()

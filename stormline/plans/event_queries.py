@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.functions.cleaning import normalize_month as normalize_month_expr
-from stormline.operators.labelling import absolute_label, impact_thresholds_frame, label_summary as summarize
+from stormline.operators.labelling import absolute_label, label_summary as summarize
 from stormline.plans import datasets as D
 from stormline.sources.tables import read_table
 from stormline.spec import DERIVED_NUMERIC

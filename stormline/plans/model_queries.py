@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stormline.operators import metrics as M
 from stormline.operators.ordered import exact_percentiles
 from stormline.operators.scoring import score_with
-from stormline.operators.trees import Ensemble, active_version, feature_value, load_ensembles, margin_expr, with_shapley
+from stormline.operators.trees import Ensemble, active_version, load_ensembles, margin_expr, with_shapley
 from stormline.plans import datasets as D
 from stormline.session import materialize, shared_table
 from stormline.sources.tables import read_table, table_path
@@ -226,19 +226,6 @@ def global_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.where(F.col("rank") <= 10).select(F.col("rank").cast("int"), "feature", "mean_abs_shap")
 
 
-def top_factors_of(attr: DataFrame, key: str, k: int = 8) -> DataFrame:
-    """Each row's k strongest attributions: shap_value to 4 decimals and direction."""
-    w = Window.partitionBy(key).orderBy(F.desc(F.abs("shap_value")), F.asc("feature"))
-    ranked = attr.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(
-        key,
-        F.col("rank").cast("int"),
-        "feature",
-        F.round("shap_value", 4).alias("shap_value"),
-        F.when(F.col("shap_value") > 0, F.lit("risk ↑")).otherwise(F.lit("risk ↓")).alias("direction"),
-    )
-
-
 def top_factors_array(shap: str = "shap", k: int = 8):
     """The k strongest entries of an attribution array, as formatted factor structs, without a shuffle."""
     ordered = F.array_sort(

@@ -127,9 +127,14 @@ def run_training(spark: SparkSession, tables_dir: str, version: str = "candidate
         from stormline.session import work_dir
         from stormline.sources.bundle import Bundle, save_bundle
 
+        from concurrent.futures import ThreadPoolExecutor
+
         labelled = D.labelled_features(spark, tables_dir)
         data = training_data(labelled)
-        fits = {name: fit_and_evaluate(name, data) for name in LEARNERS}
+        # both learners at once: their Spark jobs interleave on the executors
+        with ThreadPoolExecutor(max_workers=len(LEARNERS)) as pool:
+            futures = {name: pool.submit(fit_and_evaluate, name, data) for name in LEARNERS}
+            fits = {name: f.result() for name, f in futures.items()}
         metrics = fits["logistic"].metrics.unionByName(fits["boosted"].metrics)
         metrics = materialize(
             metrics.select("model", *[F.round(c, 4).alias(c) for c in ("roc_auc", "pr_auc", "brier", "cv_roc_auc")]), "training-metrics"
