@@ -8,7 +8,7 @@ by normalized name, never by position, so files may order them differently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormline.functions.cleaning import coerce_number, normalize_month
@@ -159,3 +159,23 @@ def clean_export(cells: DataFrame) -> DataFrame:
     table = table.where(F.col("customers_affected").isNotNull() | F.col("outage_duration").isNotNull())
     order = ["obs", "year", "month", *TEXT_OUTPUT, *[c for c in NUMERIC_OUTPUT if c not in ("customers_affected", "outage_duration", "res_sales")], "customers_affected", "outage_duration", "res_sales"]
     return table.select(*order)
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """Export lines from CSV files on storage: (file_name, line_no, line).
+
+    Each file is read whole (``wholetext``) so its lines keep their exact
+    numbers; export files are small (a few thousand lines), and files are
+    read in parallel across tasks.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"), F.col("value")
+    )
+    lines = files.select("file_name", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias("pos", "line"))
+    # a trailing newline ends the last line; it does not start an empty one
+    last = F.max("pos").over(Window.partitionBy("file_name"))
+    return (
+        lines.withColumn("_last", last)
+        .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
+        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    )
