@@ -198,8 +198,9 @@ def drift_table(long: DataFrame, reference_rows: int, numeric: Sequence[str] = N
     -> ks; at most 2 -> z; else chisquare. Larger reference: numeric with more
     than 5 -> wasserstein (normalized); else jensenshannon.
     """
-    stats = level_statistics(level_counts(long))
-    cdf = cdf_statistics(long)
+    # one row per feature each; cached so every test's branch reads them once
+    stats = level_statistics(level_counts(long)).cache()
+    cdf = cdf_statistics(long).cache()
     ks = ks_table(cdf).select("feature", F.col("p_value").alias("ks_p"))
     ws = wasserstein_table(cdf, reference_spread(long)).select("feature", F.col("normalized").alias("ws"))
     chi = chi_square_table(stats).select("feature", F.col("p_value").alias("chi_p"))
