@@ -43,3 +43,20 @@ def test_outcome_stream_equals_batch(spark, small_dir):
     streamed = OS.outcome_store(spark, root)
     batch = MQ.merge_outcomes(spark, small_dir)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_replayed_batch_lands_once(spark, small_dir):
+    from stormline.plans.model_queries import load_models
+
+    models = load_models(spark, small_dir)
+    versions = sorted(models.ensembles)
+    paths = RS.IntakePaths(tempfile.mkdtemp(prefix="run-"))
+    rows = spark.read.parquet(f"{small_dir}/risk_requests.parquet")
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    RS.process_batch(spark, first, 0, paths, models, versions)
+    RS.process_batch(spark, first, 0, paths, models, versions)  # replay after a failure before commit
+    RS.process_batch(spark, second.unionByName(first.limit(5)), 1, paths, models, versions)  # redelivered copies
+    streamed = RS.predictions(spark, paths.root)
+    batch = RQ.score_requests(spark, small_dir)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
