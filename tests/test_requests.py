@@ -68,6 +68,8 @@ BODIES = [
     "[1, 2, 3]",
     "",
     '{"MONTH": 0, "CUSTOMERS_AFFECTED": 5, "TOTAL_CUSTOMERS": true}',
+    '{"POPULATION": 1e5, "TOTAL_SALES": "1e5", "RES_SALES": -2.5E-3, "COM_PRICE": {"a": 1}, "IND_PRICE": [1]}',
+    '{"NERC_REGION": "R\\"FC", "CLIMATE_CATEGORY": "w\\u00e4rm", "MONTH": "-0"}',
 ]
 
 
