@@ -1,6 +1,6 @@
 """Column roles of the outage event schema and the fixed constants of the jobs.
 
-The lists below are the dataset's contract with the model: which columns are
+The lists below are the dataset's agreement with the model: which columns are
 numeric inputs, which are categorical, which are outcomes, and in what order
 they enter the model matrix.
 """
