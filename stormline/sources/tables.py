@@ -12,5 +12,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of the folder; filters and projections push into the scan."""
+    """One Parquet table of the folder; filters and projections push into the scan.
+
+    Days and hours in every job are UTC, so the session time zone is set to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(tables_dir, name))
