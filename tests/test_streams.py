@@ -60,3 +60,18 @@ def test_replayed_batch_lands_once(spark, small_dir):
     batch = RQ.score_requests(spark, small_dir)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_outcome_store_compaction(spark, small_dir):
+    tables = _tables(spark, small_dir, 3)
+    root = tempfile.mkdtemp(prefix="run-")
+    OS.run_outcome_stream(spark, tables, root)
+    before = OS.outcome_store(spark, root)
+    assert OS.compact_outcome_store(spark, root) is not None
+    after = OS.outcome_store(spark, root)
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    # a batch after the snapshot still merges against the compacted state
+    reports = spark.read.parquet(f"{small_dir}/outage_outcomes.parquet")
+    OS.merge_batch(spark, reports.limit(20), 99, root)
+    replayed = OS.outcome_store(spark, root)
+    assert replayed.exceptAll(MQ.merge_outcomes(spark, small_dir)).count() == 0
