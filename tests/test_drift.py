@@ -105,3 +105,29 @@ def test_tables_match_numpy(spark, small_dir):
         d, w = _ks_and_w(a, b)
         assert ks[f] == pytest.approx(d, abs=1e-12)
         assert ws[f] == pytest.approx(w, rel=1e-9, abs=1e-12)
+
+
+def test_approximate_statistics_within_bounds(spark, small_dir):
+    import numpy as np
+
+    from stormline.plans import drift_queries as DQ
+    from stormline.plans import event_queries as EQ
+    from stormline.plans.datasets import cleaned_events
+
+    exact = {r["feature"]: r["statistic"] for r in DQ.ks_drift(spark, small_dir).collect()}
+    approx = {r["feature"]: r["statistic"] for r in DQ.approx_ks_drift(spark, small_dir).collect()}
+    assert set(exact) == set(approx)
+    for f, d in exact.items():
+        assert abs(approx[f] - d) <= 0.01
+
+    thresholds = EQ.approx_impact_thresholds(spark, small_dir).first()
+    cleaned = cleaned_events(spark, small_dir).select("customers_affected", "outage_duration").toPandas()
+    for col, got in (("customers_affected", thresholds["customers_threshold"]), ("outage_duration", thresholds["duration_threshold"])):
+        values = np.sort(cleaned[col].dropna().to_numpy())
+        n = len(values)
+        target = 0.75 * (n - 1)
+        ranks = np.nonzero(values == got)[0]
+        # A returned value sits at a whole rank; below 1,000 values 0.001 * n is under one rank,
+        # so there the nearest whole rank (at most one step from the position) is the bound.
+        bound = max(0.001 * n, 1.0)
+        assert len(ranks) > 0 and np.min(np.abs(ranks - target)) <= bound
