@@ -55,14 +55,22 @@ def _models(spark: SparkSession, tables_dir: str):
     return load_models(spark, tables_dir)
 
 
+def named_or_active(version: str, active: str):
+    """Rows scored by ``version``: those naming it, and (for the active one) those naming none.
+
+    Written as plain comparisons so the filter reaches the Parquet scan.
+    """
+    named = F.col("model_version") == F.lit(version)
+    return named | F.col("model_version").isNull() if version == active else named
+
+
 def _per_version(valid: DataFrame, models, build) -> DataFrame:
     """Apply ``build(rows, model)`` to each version's rows and stack the results.
 
     Each branch compiles one model, which keeps generated code small; the
     input is a written table, so every branch is a filtered column-pruned scan.
     """
-    resolved = F.coalesce(F.col("model_version"), F.lit(models.active))
-    parts = [build(valid.where(resolved == F.lit(v)), models.ensembles[v]) for v in sorted(models.ensembles)]
+    parts = [build(valid.where(named_or_active(v, models.active)), models.ensembles[v]) for v in sorted(models.ensembles)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

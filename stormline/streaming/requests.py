@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.plans.datasets import with_derived_features
+from stormline.plans.request_queries import named_or_active
 from stormline.sources.requests import REQUEST_KEYS, typed_requests, with_validity
 from stormline.spec import NUMERIC_FEATURES
 from stormline.streaming.common import earlier_batches, stream_source, write_batch
@@ -35,9 +36,11 @@ class IntakePaths:
 def _score(valid: DataFrame, models) -> DataFrame:
     from stormline.operators.scoring import score_with
 
-    resolved = F.coalesce(F.col("model_version"), F.lit(models.active))
     columns = [*REQUEST_KEYS, "day", "probability", "prediction", "risk_tier"]
-    parts = [score_with(valid.where(resolved == F.lit(v)), models.ensembles[v]).select(*columns) for v in sorted(models.ensembles)]
+    parts = [
+        score_with(valid.where(named_or_active(v, models.active)), models.ensembles[v]).select(*columns)
+        for v in sorted(models.ensembles)
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
