@@ -131,3 +131,25 @@ def test_approximate_statistics_within_bounds(spark, small_dir):
         # so there the nearest whole rank (at most one step from the position) is the bound.
         bound = max(0.001 * n, 1.0)
         assert len(ranks) > 0 and np.min(np.abs(ranks - target)) <= bound
+
+
+def test_numeric_histograms_match_pandas(spark, small_dir):
+    import numpy as np
+
+    from stormline.plans import drift_queries as DQ
+    from stormline.plans.datasets import labelled_features
+    from stormline.plans.request_queries import valid_requests
+
+    feature = "res_price"
+    ref = labelled_features(spark, small_dir).select(feature).toPandas()[feature].dropna().to_numpy()
+    cur = valid_requests(spark, small_dir).select(feature).toPandas()[feature].dropna().to_numpy()
+    lo, hi = min(ref.min(), cur.min()), max(ref.max(), cur.max())
+    got = {(r["side"], r["bucket"]): r for r in DQ.drift_histograms(spark, small_dir).where(f"feature = '{feature}'").collect()}
+    for side, values in (("reference", ref), ("current", cur)):
+        idx = np.minimum(np.floor(10 * (values - lo) / (hi - lo)), 9).astype(int)
+        for b in np.unique(idx):
+            row = got[(side, str(b))]
+            assert row["n_values"] == int((idx == b).sum())
+            assert row["share"] == pytest.approx((idx == b).mean(), abs=1e-12)
+            assert row["lower"] == pytest.approx(lo + b * (hi - lo) / 10, abs=1e-9)
+        assert sum(1 for k in got if k[0] == side) == len(np.unique(idx))

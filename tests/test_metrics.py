@@ -80,3 +80,21 @@ def test_threshold_sweep(spark):
     rows = {r["cutoff"]: r for r in threshold_sweep(df, [0.3, 0.5, 0.9]).collect()}
     assert (rows[0.3]["tp"], rows[0.3]["fp"], rows[0.3]["fn"], rows[0.3]["tn"]) == (2, 1, 0, 1)
     assert rows[0.9]["precision"] is None and rows[0.9]["recall"] == 0.0
+
+
+def test_calibration_bins_on_real_scores(spark, small_dir):
+    import numpy as np
+
+    from stormline.plans import model_queries as Q
+
+    scores = Q.score_events(spark, small_dir).select("probability", "high_impact").toPandas()
+    p = scores["probability"].to_numpy()
+    edges = np.quantile(p, [k / 8 for k in range(1, 8)])  # linear interpolation at q * (n - 1)
+    bins = (p[:, None] > edges[None, :]).sum(axis=1)
+    got = {r["bin"]: r for r in Q.calibration_bins(spark, small_dir).collect()}
+    for b in np.unique(bins):
+        sel = bins == b
+        assert got[int(b)]["n_rows"] == int(sel.sum())
+        assert got[int(b)]["mean_score"] == pytest.approx(float(p[sel].mean()), abs=1e-12)
+        assert got[int(b)]["observed_rate"] == pytest.approx(float(scores["high_impact"].to_numpy()[sel].mean()), abs=1e-12)
+    assert set(got) == {int(b) for b in np.unique(bins)}
