@@ -33,3 +33,38 @@ def test_client_usage_totals(spark, small_dir):
     totals = usage.groupBy().sum("n_requests", "n_rejected", "n_scored").first()
     n = spark.read.parquet(f"{small_dir}/risk_requests.parquet").select("request_id").distinct().count()
     assert totals[0] == n and totals[1] + totals[2] == n
+
+
+def test_prediction_drift_and_range_check_match_pandas(spark, small_dir):
+    import numpy as np
+
+    from stormline.plans import drift_queries as DQ
+    from stormline.plans import model_queries as Q
+    from stormline.plans.request_queries import scored_requests, valid_requests
+
+    def summary(p):
+        p = np.asarray(p, dtype=float)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            h = -(np.where(p > 0, p * np.log2(p), 0.0) + np.where(p < 1, (1 - p) * np.log2(1 - p), 0.0))
+        return p.mean(), (p >= 0.5).mean(), h.mean()
+
+    base = summary(Q.score_events(spark, small_dir).toPandas()["probability"])
+    req = scored_requests(spark, small_dir).select("sent_ts", "probability").toPandas()
+    req["day"] = req["sent_ts"].dt.tz_localize(None).dt.date if req["sent_ts"].dt.tz is None else req["sent_ts"].dt.tz_convert("UTC").dt.date
+    got = {r["day"]: r for r in MQ.prediction_drift(spark, small_dir).collect()}
+    for day, g in req.groupby("day"):
+        m, rate, ent = summary(g["probability"])
+        r = got[day]
+        assert r["mean_p"] == pytest.approx(m, abs=1e-12) and r["entropy"] == pytest.approx(ent, abs=1e-12)
+        assert r["mean_shift_alert"] == (abs(m - base[0]) > 0.15)
+        assert r["rate_alert"] == (rate > 2 * base[1] or rate < 0.5 * base[1])
+        assert r["entropy_alert"] == (ent < 0.7 * base[2])
+
+    ref = {r["feature"]: r for r in DQ.drift_reference(spark, small_dir).collect()}
+    values = valid_requests(spark, small_dir).toPandas()
+    for r in MQ.range_check(spark, small_dir).collect():
+        lo_hi = ref[r["feature"]]
+        mid, half = (lo_hi["min"] + lo_hi["max"]) / 2, 1.5 * (lo_hi["max"] - lo_hi["min"])
+        v = values[r["feature"]].dropna()
+        assert r["n_values"] == len(v)
+        assert r["n_out_of_range"] == int(((v < mid - half) | (v > mid + half)).sum())
