@@ -68,3 +68,28 @@ def test_prediction_drift_and_range_check_match_pandas(spark, small_dir):
         v = values[r["feature"]].dropna()
         assert r["n_values"] == len(v)
         assert r["n_out_of_range"] == int(((v < mid - half) | (v > mid + half)).sum())
+
+
+def test_outcome_feedback_matches_pandas(spark, small_dir):
+    from stormline.plans.datasets import labelled
+    from stormline.plans.request_queries import scored_requests
+
+    req = scored_requests(spark, small_dir).select("request_id", "sent_ts", "event_id", "probability").toPandas()
+    req = req[req["event_id"].notna()].sort_values(["event_id", "sent_ts", "request_id"])
+    latest = req.groupby("event_id").tail(1).set_index("event_id")
+    outcomes = MQ.merge_outcomes(spark, small_dir).toPandas().set_index("event_id")
+    t = labelled(spark, small_dir).thresholds
+    n_pending = int((~latest.index.isin(outcomes.index)).sum())
+    matched = latest.join(outcomes, how="inner")
+    matched = matched[matched["customers_affected"].notna() | matched["outage_duration"].notna()]
+
+    def label(r):
+        c, d = r["customers_affected"], r["outage_duration"]
+        if pd.notna(c) and pd.notna(d):
+            return int(c >= t.customers and d >= t.duration)
+        return int(c >= t.customers) if pd.notna(c) else int(d >= t.duration)
+
+    y = matched.apply(label, axis=1)
+    got = MQ.outcome_feedback(spark, small_dir).first()
+    assert got["n_matched"] == len(matched) and got["n_pending"] == n_pending
+    assert got["brier"] == pytest.approx(((matched["probability"] - y) ** 2).mean(), abs=1e-12)
