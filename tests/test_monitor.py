@@ -93,3 +93,33 @@ def test_outcome_feedback_matches_pandas(spark, small_dir):
     got = MQ.outcome_feedback(spark, small_dir).first()
     assert got["n_matched"] == len(matched) and got["n_pending"] == n_pending
     assert got["brier"] == pytest.approx(((matched["probability"] - y) ** 2).mean(), abs=1e-12)
+
+
+def test_daily_monitors_match_pandas(spark, small_dir):
+    from stormline.plans import drift_queries as DQ
+    from stormline.plans.request_queries import valid_requests
+    from stormline.spec import NUMERIC_FEATURES, TRACKED_FEATURES
+
+    v = valid_requests(spark, small_dir).toPandas()
+    v["day"] = v["sent_ts"].dt.tz_convert("UTC").dt.date if v["sent_ts"].dt.tz is not None else v["sent_ts"].dt.date
+    ref = {r["feature"]: r for r in DQ.drift_reference(spark, small_dir).collect()}
+
+    nulls = {(r["day"], r["feature"]): r for r in MQ.null_rate_check(spark, small_dir).collect()}
+    for day, g in v.groupby("day"):
+        for f in TRACKED_FEATURES:
+            r = nulls[(day, f)]
+            assert r["n_rows"] == len(g) and r["null_rate"] == pytest.approx(g[f].isna().mean(), abs=1e-12)
+
+    drift = {(r["day"], r["feature"]): r for r in MQ.windowed_drift(spark, small_dir).collect()}
+    for day, g in v.groupby("day"):
+        for f in NUMERIC_FEATURES:
+            if f not in ref or not ref[f]["std"] or ref[f]["std"] <= 0:
+                continue
+            r = drift[(day, f)]
+            values = g[f].dropna()
+            if len(values) == 0:
+                assert r["z"] is None and r["status"] == "ok"
+                continue
+            z = abs(values.mean() - ref[f]["mean"]) / ref[f]["std"]
+            assert r["z"] == pytest.approx(z, rel=1e-9, abs=1e-12)
+            assert r["status"] == ("alert" if z >= 3.5 else "warn" if z >= 2 else "ok")
