@@ -123,3 +123,24 @@ def test_daily_monitors_match_pandas(spark, small_dir):
             z = abs(values.mean() - ref[f]["mean"]) / ref[f]["std"]
             assert r["z"] == pytest.approx(z, rel=1e-9, abs=1e-12)
             assert r["status"] == ("alert" if z >= 3.5 else "warn" if z >= 2 else "ok")
+
+
+def test_client_usage_matches_pandas(spark, odd_dir):
+    from stormline.plans.request_queries import checked_requests, scored_requests
+
+    checked = checked_requests(spark, odd_dir).select("request_id", "client_id", "sent_ts", "valid").toPandas()
+    scored = scored_requests(spark, odd_dir).select("request_id", "probability", "risk_tier").toPandas()
+    df = checked.merge(scored, on="request_id", how="left")
+    df["day"] = df["sent_ts"].dt.tz_convert("UTC").dt.date if df["sent_ts"].dt.tz is not None else df["sent_ts"].dt.date
+    df["p4"] = df["probability"].round(4)
+    got = {(r["client_id"], r["day"]): r for r in MQ.client_usage(spark, odd_dir).collect()}
+    assert len(got) == df.groupby(["client_id", "day"]).ngroups
+    for (client, day), g in df.groupby(["client_id", "day"]):
+        r = got[(client, day)]
+        assert r["n_requests"] == len(g) and r["n_rejected"] == int((~g["valid"]).sum())
+        assert r["n_scored"] == int(g["probability"].notna().sum())
+        assert r["n_high_or_critical"] == int(g["risk_tier"].isin(["HIGH", "CRITICAL"]).sum())
+        if g["probability"].notna().any():
+            assert r["mean_probability"] == pytest.approx(g["p4"].mean(), abs=1e-9)
+        else:
+            assert r["mean_probability"] is None
