@@ -20,3 +20,22 @@ def test_rankings_match_pandas(spark, small_dir):
             assert r["feature"] == row["feature"]
             assert r["shap_value"] == pytest.approx(round(row["shap_value"], 4), abs=1e-12)
             assert r["direction"] == ("risk ↑" if row["shap_value"] > 0 else "risk ↓")
+
+
+def test_briefing_text_and_request_explanations(spark, small_dir):
+    from stormline.plans import request_queries as R
+
+    scored = {r["request_id"]: r for r in R.scored_requests(spark, small_dir).collect()}
+    explained = {r["request_id"]: r for r in R.explain_requests(spark, small_dir).collect()}
+    briefs = {r["request_id"]: r["briefing"] for r in R.risk_briefing(spark, small_dir).collect()}
+    assert set(explained) == set(scored) == set(briefs)
+    for rid, e in list(explained.items())[:200]:
+        s = scored[rid]
+        assert e["probability"] == round(s["probability"], 4) and e["risk_tier"] == s["risk_tier"]
+        assert 1 <= len(e["factors"]) <= 8
+        lines = briefs[rid].split("\n")
+        assert lines[0] == f"Risk Tier: {s['risk_tier']}"
+        assert lines[1] == f"Probability of high-impact outage: {s['probability'] * 100:.1f}%"
+        for line, f in zip(lines[2:], e["factors"]):
+            assert line == f"| {f['feature']} | {f['shap_value']:+.4f} | {f['direction']} |"
+        assert len(lines) == 2 + len(e["factors"])
