@@ -39,3 +39,15 @@ def test_briefing_text_and_request_explanations(spark, small_dir):
         for line, f in zip(lines[2:], e["factors"]):
             assert line == f"| {f['feature']} | {f['shap_value']:+.4f} | {f['direction']} |"
         assert len(lines) == 2 + len(e["factors"])
+
+
+def test_proxy_audit_matches_pandas(spark, small_dir):
+    from stormline.spec import PROXY_FEATURES
+
+    attr = Q.shapley_attributions(spark, small_dir).toPandas()
+    imp = attr.assign(a=attr["shap_value"].abs()).groupby("feature")["a"].mean()
+    got = Q.proxy_audit(spark, small_dir).first()
+    assert got["proxy_share"] == pytest.approx(imp[imp.index.isin(PROXY_FEATURES)].sum() / imp.sum(), abs=1e-12)
+    assert got["n_proxy_used"] == sum(1 for p in PROXY_FEATURES if p in imp.index)
+    top = imp.reset_index().sort_values(["a", "feature"], ascending=[False, True]).iloc[0]["feature"]
+    assert got["top_is_proxy"] == (top in PROXY_FEATURES)

@@ -144,3 +144,25 @@ def test_client_usage_matches_pandas(spark, odd_dir):
             assert r["mean_probability"] == pytest.approx(g["p4"].mean(), abs=1e-9)
         else:
             assert r["mean_probability"] is None
+
+
+def test_target_drift_matches_pandas(spark, small_dir):
+    import math
+
+    from stormline.plans.datasets import labelled_events
+
+    ref = labelled_events(spark, small_dir).select("high_impact").toPandas()["high_impact"]
+    cur = MQ.live_labels(spark, small_dir).select("high_impact").toPandas()["high_impact"]
+    got = MQ.target_drift(spark, small_dir).first()
+    assert got["n_reference"] == len(ref) and got["n_current"] == len(cur)
+    assert got["reference_rate"] == pytest.approx(ref.mean()) and got["current_rate"] == pytest.approx(cur.mean())
+    if len(ref) > 1000:
+        p = [1 - ref.mean(), ref.mean()]
+        q = [1 - cur.mean(), cur.mean()]
+        m = [(a + b) / 2 for a, b in zip(p, q)]
+        def kl(x):
+            return sum(a * math.log(a / b) for a, b in zip(x, m) if a > 0)
+
+        assert got["test"] == "jensenshannon" and got["score"] == pytest.approx(math.sqrt((kl(p) + kl(q)) / 2), abs=1e-12)
+    else:
+        assert got["test"] == "z"
