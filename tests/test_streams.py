@@ -75,3 +75,12 @@ def test_outcome_store_compaction(spark, small_dir):
     OS.merge_batch(spark, reports.limit(20), 99, root)
     replayed = OS.outcome_store(spark, root)
     assert replayed.exceptAll(MQ.merge_outcomes(spark, small_dir)).count() == 0
+
+
+def test_volume_stream_equals_batch(spark, small_dir):
+    from stormline.plans import stream_queries as SQ
+
+    tables = _tables(spark, small_dir, 3)
+    streamed = SQ.volume_anomaly_stream(spark, tables, tempfile.mkdtemp(prefix="run-"))
+    batch = MQ.volume_anomaly(spark, small_dir)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
