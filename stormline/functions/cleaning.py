@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The same with an optional exponent, as spreadsheets store very small and large numbers.
+STORED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def nan_to_null(c: Column) -> Column:
@@ -21,9 +23,9 @@ def finite_or_null(c: Column) -> Column:
 
 
 def coerce_number(c: Column) -> Column:
-    """Export cell to double: thousands commas removed, then a plain decimal, else NULL."""
+    """Export cell to double: thousands commas removed, then a decimal with or without exponent, else NULL."""
     text = F.trim(F.regexp_replace(c, ",", ""))
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(STORED_DECIMAL), text.try_cast("double"))
 
 
 def normalize_month(c: Column) -> Column:

@@ -82,8 +82,10 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
 
 def chi2_sf(statistic: float, dof: float) -> float:
     """Upper tail of the chi-square distribution."""
-    if statistic is None or dof is None or math.isnan(statistic) or dof <= 0:
+    if statistic is None or dof is None or math.isnan(statistic):
         return float("nan")
+    if dof <= 0:  # a single category leaves nothing to differ in
+        return 1.0 if abs(statistic) < 1e-9 else float("nan")
     return _upper_gamma_regularized(dof / 2.0, statistic / 2.0)
 
 

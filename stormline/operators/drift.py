@@ -124,7 +124,7 @@ def wasserstein_table(cdf: DataFrame, spread: DataFrame) -> DataFrame:
 
 
 def level_statistics(levels: DataFrame) -> DataFrame:
-    """Per feature with values on both sides: chi-square, Jensen-Shannon and proportion-test inputs."""
+    """Per feature: distinct values of both sides together, and the inputs of the chi-square, Jensen-Shannon and proportion tests."""
     tot = levels.groupBy("feature").agg(
         F.sum("n_ref").alias("tot_ref"),
         F.sum("n_cur").alias("tot_cur"),
@@ -132,11 +132,11 @@ def level_statistics(levels: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("n_ref") > 0, 1).otherwise(0)).alias("ref_levels"),
         F.sum(F.when((F.col("n_ref") == 0) & (F.col("n_cur") > 0), 1).otherwise(0)).alias("new_levels"),
     )
-    j = levels.join(tot, "feature")
-    p = F.col("n_ref") / F.col("tot_ref")
-    q = F.col("n_cur") / F.col("tot_cur")
+    j = levels.join(F.broadcast(tot), "feature")  # one row per tracked feature
+    p = F.col("n_ref") / F.nullif(F.col("tot_ref"), F.lit(0))
+    q = F.col("n_cur") / F.nullif(F.col("tot_cur"), F.lit(0))
     m = (p + q) / 2
-    expected = F.col("tot_cur") * p
+    expected = F.nullif(F.col("tot_cur") * p, F.lit(0.0))
 
     def kl_part(x: Column) -> Column:
         return F.when(x > 0, x * F.log(x / m)).otherwise(0.0)
@@ -159,18 +159,23 @@ def level_statistics(levels: DataFrame) -> DataFrame:
         F.sqrt(F.greatest(F.col("_js2") / 2, F.lit(0.0))).alias("js_distance"),
         F.col("_smaller.n_ref").alias("v_ref"),
         F.col("_smaller.n_cur").alias("v_cur"),
-    ).where((F.col("tot_ref") > 0) & (F.col("tot_cur") > 0))
+    )
+
+
+def two_sided(stats: DataFrame) -> DataFrame:
+    """Features with values on both sides, the only ones a test can compare."""
+    return stats.where((F.col("tot_ref") > 0) & (F.col("tot_cur") > 0))
 
 
 def chi_square_table(stats: DataFrame) -> DataFrame:
     p = F.when(F.col("new_levels") > 0, F.lit(0.0)).otherwise(chi2_sf_udf(F.col("chi2"), (F.col("ref_levels") - 1).cast("double")))
-    return stats.select("feature", F.col("chi2").alias("statistic"), p.alias("p_value")).withColumn(
+    return two_sided(stats).select("feature", F.col("chi2").alias("statistic"), p.alias("p_value")).withColumn(
         "drift_detected", F.col("p_value") < P_VALUE_THRESHOLD
     )
 
 
 def jensen_shannon_table(stats: DataFrame) -> DataFrame:
-    return stats.select("feature", F.col("js_distance").alias("distance")).withColumn(
+    return two_sided(stats).select("feature", F.col("js_distance").alias("distance")).withColumn(
         "drift_detected", F.col("distance") >= DISTANCE_THRESHOLD
     )
 
@@ -183,7 +188,7 @@ def proportion_table(stats: DataFrame) -> DataFrame:
     se = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("tot_ref") + F.lit(1.0) / F.col("tot_cur")))
     degenerate = (pooled <= 0) | (pooled >= 1)
     z = F.when(~degenerate, (p1 - p2) / se)
-    small = stats.where(F.col("k") <= 2).select("feature", z.alias("z"), degenerate.alias("_degenerate"))
+    small = two_sided(stats).where(F.col("k") <= 2).select("feature", z.alias("z"), degenerate.alias("_degenerate"))
     return small.select(
         "feature",
         F.abs("z").alias("abs_z"),
@@ -253,9 +258,9 @@ def histograms(long: DataFrame, n_buckets: int = 10) -> DataFrame:
     Categorical: one bucket per level.
     """
     bounds = long.where(F.col("kind") == "num").groupBy("feature").agg(F.min("num").alias("_min"), F.max("num").alias("_max"))
-    j = long.join(bounds, "feature", "left")
+    j = long.join(F.broadcast(bounds), "feature", "left")  # one row per tracked feature
     width = (F.col("_max") - F.col("_min")) / n_buckets
-    idx = F.when(F.col("_max") > F.col("_min"), F.least(F.floor((F.col("num") - F.col("_min")) / (F.col("_max") - F.col("_min")) * n_buckets), F.lit(n_buckets - 1))).otherwise(F.lit(0))
+    idx = F.when(F.col("_max") > F.col("_min"), F.least(F.floor(n_buckets * (F.col("num") - F.col("_min")) / (F.col("_max") - F.col("_min"))), F.lit(n_buckets - 1))).otherwise(F.lit(0))
     bucketed = j.select(
         "feature",
         "side",

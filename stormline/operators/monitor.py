@@ -124,6 +124,6 @@ def late_arrivals(rows: DataFrame, ts: str = "sent_ts", order_cols: Sequence[str
     late = F.col("_gap") > lateness_hours
     return flagged.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(late.cast("int")).cast("bigint").alias("n_late"),
+        F.coalesce(F.sum(late.cast("int")), F.lit(0)).cast("bigint").alias("n_late"),
         F.max(F.when(late, F.col("_gap"))).alias("max_delay_hours"),
     )

@@ -30,8 +30,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Models larger than this are not compiled into expressions.
-MAX_MODEL_NODES = 200_000
+# A version with more nodes than this is not read to the driver.
+MAX_VERSION_NODES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -125,9 +125,9 @@ def load_ensembles(registry: DataFrame, nodes: DataFrame, versions: list[str] |
         registry = registry.where(F.col("version").isin(versions))
         nodes = nodes.where(F.col("version").isin(versions))
     nodes = nodes.join(registry.select("version"), "version", "left_semi").dropDuplicates(["version", "tree_id", "node_id"])
-    n_nodes = nodes.count()
-    if n_nodes > MAX_MODEL_NODES:
-        raise ValueError(f"{n_nodes} tree nodes exceed the compiled-model limit of {MAX_MODEL_NODES}")
+    largest = nodes.groupBy("version").count().orderBy(F.desc("count"), "version").first()
+    if largest and largest["count"] > MAX_VERSION_NODES:
+        raise ValueError(f"version {largest['version']} has {largest['count']} tree nodes; at most {MAX_VERSION_NODES} are read")
     out = {r["version"]: Ensemble(r["version"], float(r["base_margin"])) for r in registry.select("version", "base_margin").collect()}
     for r in nodes.collect():
         leaf = r["leaf_value"] if r["left_id"] is None and r["right_id"] is None else None

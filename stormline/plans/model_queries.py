@@ -34,17 +34,19 @@ class Models:
         return self.ensembles[self.active]
 
 
-def load_models(spark: SparkSession, tables_dir: str) -> Models:
+def load_models(spark: SparkSession, tables_dir: str, only_active: bool = False) -> Models:
+    """The stored versions, or the active one alone where no other is scored with."""
     registry = read_table(spark, tables_dir, "model_registry")
     nodes = read_table(spark, tables_dir, "model_nodes")
-    return Models(registry, nodes, load_ensembles(registry, nodes), active_version(registry))
+    active = active_version(registry)
+    return Models(registry, nodes, load_ensembles(registry, nodes, [active] if only_active else None), active)
 
 
 def scored_events(spark: SparkSession, tables_dir: str, models: Models | None = None) -> DataFrame:
     """Labelled events with derived features, scored by the active version (written once per session)."""
 
     def build():
-        m = models or load_models(spark, tables_dir)
+        m = models or load_models(spark, tables_dir, only_active=True)
         return score_with(D.labelled_features(spark, tables_dir), m.active_model), None
 
     inputs = [table_path(tables_dir, t) for t in ("outage_events", "model_registry", "model_nodes")]
@@ -87,7 +89,9 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subgroup_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = M.quality(_scores(spark, tables_dir), ["nerc_region"])
-    return q.select("nerc_region", "n_rows", F.coalesce("n_positive", F.lit(0)).cast("bigint").alias("n_positive"), "roc_auc", "pr_auc", "brier")
+    n_positive = F.coalesce("n_positive", F.lit(0)).cast("bigint")
+    pr_auc = F.when((n_positive > 0) & (n_positive < F.col("n_rows")), F.col("pr_auc"))  # needs both classes
+    return q.select("nerc_region", "n_rows", n_positive.alias("n_positive"), "roc_auc", pr_auc.alias("pr_auc"), "brier")
 
 
 def version_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

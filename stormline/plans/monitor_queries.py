@@ -176,8 +176,8 @@ def target_association(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur_long = _with_label(current, DR.CURRENT)
     values = ref_long.unionByName(cur_long)
     bounds = values.where(F.col("kind") == "num").groupBy("feature").agg(F.min("num").alias("_min"), F.max("num").alias("_max"))
-    j = values.join(bounds, "feature", "left")
-    idx = F.when(F.col("_max") > F.col("_min"), F.least(F.floor((F.col("num") - F.col("_min")) / (F.col("_max") - F.col("_min")) * 10), F.lit(9))).otherwise(F.lit(0))
+    j = values.join(F.broadcast(bounds), "feature", "left")  # one row per tracked feature
+    idx = F.when(F.col("_max") > F.col("_min"), F.least(F.floor(10 * (F.col("num") - F.col("_min")) / (F.col("_max") - F.col("_min"))), F.lit(9))).otherwise(F.lit(0))
     bucket = F.when(F.col("kind") == "num", idx.cast("string")).otherwise(F.col("level"))
     cells = j.groupBy("feature", "kind", "side", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("_y").alias("n_positive")

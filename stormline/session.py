@@ -46,12 +46,14 @@ def local_session(app_name: str = "stormline", cores: int | str = "*", shuffle_p
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    A cluster names it in ``spark.checkpoint.dir``; it is only invented here
-    (under the system temp folder) when the session leaves it unset, as in
-    local development.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave
+    it unset and gets a temporary folder: on a cluster each executor would write
+    to its own disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="stormline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
@@ -82,7 +84,7 @@ _SHARED: dict[tuple, tuple[str, object]] = {}
 
 
 def input_stamp(spark: SparkSession, paths: list[str]) -> tuple:
-    """Size and modification time of each input path (files or folders), via the Hadoop file system."""
+    """Path, size and modification time of every file under each input path, via the Hadoop file system."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     out = []
@@ -92,9 +94,11 @@ def input_stamp(spark: SparkSession, paths: list[str]) -> tuple:
         if not fs.exists(hp):
             out.append((p, None))
             continue
-        summary = fs.getContentSummary(hp)
-        status = fs.getFileStatus(hp)
-        out.append((p, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+        files, found = fs.listFiles(hp, True), []
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        out.append((p, *sorted(found)))
     return tuple(out)
 
 

@@ -44,7 +44,9 @@ def typed_requests(requests: DataFrame) -> DataFrame:
     # are skipped by the parser, and an unparseable body lands in _corrupt.
     schema = ", ".join(f"{f} VARIANT" for f in fields) + ", _corrupt STRING"
     # Whether the body is a JSON object is decided once per row (the body can be long).
-    opens_object = F.substring(F.ltrim(F.regexp_replace(F.substring("body", 1, 64), r"[\t\r\n]", " ")), 1, 1) == "{"
+    # As the only element of an array it has to end where the text ends.
+    elements = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<_none:string>>")
+    opens_object = F.col("body").rlike(r"^[ \t\r\n]*\{") & (F.size(elements) == 1)
     parsed = requests.select(
         *REQUEST_KEYS,
         F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("_s"),

@@ -71,13 +71,15 @@ def workbook_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
     data = sheet.find(f"{MAIN}sheetData")
     if data is None:
         return out
+    number = 0
     for row in data.findall(f"{MAIN}row"):
+        number = int(row.get("r") or number + 1)  # the attribute is optional: rows then count on
         cells: dict[int, str | None] = {}
         for k, cell in enumerate(row.findall(f"{MAIN}c")):
             ref = cell.get("r")
             cells[_column_index(ref) if ref else k] = _cell_text(cell, shared)
         width = max(cells) + 1 if cells else 0
-        out.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
+        out.append((number, [cells.get(i) for i in range(width)]))
     return out
 
 

@@ -6,15 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: New files a micro-batch takes in at most.
+FILES_PER_BATCH = 200
 
-def stream_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over table ``name`` of a folder; a single-file table is matched by a glob."""
     path = os.path.join(tables_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     source = path if fs.getFileStatus(jvm_path).isDirectory() else os.path.join(tables_dir, f"{name}*.parquet")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -59,7 +59,8 @@ def _store_rows(spark: SparkSession, root: str, before_batch: int | None = None)
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     log_root, store_root = os.path.join(root, "reports"), os.path.join(root, "store")
-    new = batch.dropDuplicates(["report_id"]).persist()
+    held = batch.dropDuplicates(["report_id"]).persist()
+    new = held
     try:
         events = new.select("event_id").distinct()
         log = earlier_batches(spark, log_root, batch_id)
@@ -80,7 +81,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
             ).select("event_id", *[F.col(f"_r.{c}").alias(c) for c in OUTCOME_COLUMNS], "n_reports")
         write_batch(fresh, store_root, batch_id)
     finally:
-        new.unpersist()
+        held.unpersist()
 
 
 def run_outcome_stream(spark: SparkSession, tables_dir: str, root: str) -> None:
