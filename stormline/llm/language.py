@@ -108,7 +108,7 @@ def subword_shares(sample: DataFrame) -> DataFrame:
             columns = [part.column("lang"), pa.array(rows, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "rows", "shares"])
 
-    return sample.mapInArrow(run, "lang string, rows array<int>, shares array<float>")
+    return sample.mapInArrow(run, "lang string, rows array<int>, shares array<float>").where("size(rows) > 0")
 
 
 def train(rows: list[np.ndarray], shares: list[np.ndarray], langs: list[str], seed: int = 0) -> Model:
