@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -200,6 +201,41 @@ def test_similar_lines_stay_once(spark):
     assert found == {1: (0, rows[0][1]), 2: (1, "intro"), 3: (0, "intro"), 4: (0, line[:60])}
 
 
+def test_line_groups_equal_those_of_all_pairs(spark):
+    rng = random.Random(12)
+    rows = []
+    for family in range(6):
+        words = prose(rng, 50).split()
+        for k in range(40):  # variants of one line, each with up to three other words
+            changed = list(words)
+            for at in rng.sample(range(50), k % 4):
+                changed[at] = prose(rng, 1).strip(".")
+            rows.append((family * 100 + k, " ".join(changed)))
+    lines = {k: line_dedup.normalise(text) for k, text in rows}
+    prints = {k: line_dedup.word_simhash(line.split(" ")) & (1 << 64) - 1 for k, line in lines.items()}
+
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    root = {k: k for k in lines}
+
+    def find(k: int) -> int:
+        return k if root[k] == k else find(root[k])
+
+    for a, b in combinations(sorted(lines), 2):
+        apart = prints[a] ^ prints[b]
+        shared = sum(apart >> low & (1 << width) - 1 == 0 for low, width in line_dedup.BLOCKS)
+        if find(a) != find(b) and shared >= 2 and apart.bit_count() <= line_dedup.MAX_BITS and edits(lines[a], lines[b]) <= int(max(len(lines[a]), len(lines[b])) * 0.1):
+            root[max(find(a), find(b))] = min(find(a), find(b))
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found if r["n_removed"] == 0} == {k for k in lines if find(k) == k}
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"k" * 32
     assert sorted(pseudonyms.permute(v, 97, key, "t") for v in range(97)) == list(range(97))
