@@ -12,8 +12,9 @@ Only equal strings need to meet, so the corpus is dealt into groups first:
    sorted in two stages (``suffix_order``). A suffix that shares 200 bytes with
    its neighbour, or whose piece has copies, starts a repeated string.
 4. Names with very many distinct pieces (a passage with other text around it in
-   every document) are not gathered in one task. Their windows are compared one by
-   one, through hashes counted before the shuffle.
+   every document) are not gathered in one task. Longer names cut them into short
+   parts, most of which lie within the passage and are equal. The windows of the
+   other parts are compared one by one, through hashes counted before the shuffle.
 
 Strings are judged on the input, overlaps count, and no string crosses documents.
 """
@@ -35,6 +36,8 @@ from stormline.llm.suffix_order import adjacent_prefixes, suffix_array
 
 LENGTH = 200
 NAME_BYTES = 40
+#: Length of the names that cut crowded pieces: parts have at most 13 neighbouring windows around a border.
+FINE_NAME_BYTES = 188
 #: Distinct pieces of one name that are sorted together; beyond, windows are compared by hash.
 SORTED_PIECES = 2000
 #: Bytes of pieces sorted as one text.
@@ -71,13 +74,13 @@ def slide(values: np.ndarray, span: int, choose: np.ufunc) -> np.ndarray:
     return choose(values[:n], values[span - size : span - size + n])
 
 
-def pieces(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def pieces(raw: np.ndarray, name_bytes: int = NAME_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Name, first window and last window of each piece of a text, and whether it may repeat within itself."""
     found = []
-    n_windows, span = len(raw) - LENGTH + 1, LENGTH - NAME_BYTES + 1
+    n_windows, span = len(raw) - LENGTH + 1, LENGTH - name_bytes + 1
     for start in range(0, max(0, n_windows), BLOCK):
         until = min(start + BLOCK, n_windows)
-        hashes = rolling_hash(raw[start : until + LENGTH - 1], NAME_BYTES)
+        hashes = rolling_hash(raw[start : until + LENGTH - 1], name_bytes)
         least = slide(hashes, span, np.minimum)
         cuts = np.union1d(np.flatnonzero(least[1:] != least[:-1]) + 1, np.arange(0, until - start, PIECE_WINDOWS))
         # a window that starts twice in a piece has its name there twice, so look for names that recur at once
@@ -174,11 +177,35 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(owner, pa.int32())), *arrays], ["key", "name", "first", "piece", "copied", "crowded"])
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short parts of crowded pieces, each with a hash of its text and of every window."""
     for part in slices(batches, 256):
-        texts = part.column("piece").to_pylist()
-        hashes = [np.frombuffer(b"".join([xxhash.xxh3_64_digest(t[k : k + LENGTH]) for k in range(len(t) - LENGTH + 1)]), "<i8") for t in texts]
-        yield pa.RecordBatch.from_arrays([part.column("key"), part.column("first"), part.column("copied"), pa.array(hashes, pa.list_(pa.int64()))], ["key", "first", "copied", "windows"])
+        owner, firsts, prints, windows = [], [], [], []
+        for row, (start, text) in enumerate(zip(part.column("first").to_pylist(), part.column("piece").to_pylist())):
+            hashes = np.frombuffer(b"".join([xxhash.xxh3_64_digest(text[k : k + LENGTH]) for k in range(len(text) - LENGTH + 1)]), "<i8")
+            _, first, last, _ = pieces(np.frombuffer(text, np.uint8), FINE_NAME_BYTES)
+            for a, b in zip(first.tolist(), last.tolist()):
+                owner.append(row)
+                firsts.append(start + a)
+                prints.append(xxhash.xxh3_64_intdigest(text[a : b + LENGTH]) - (1 << 63))
+                windows.append(hashes[a : b + 1])
+        own = part.select(["key", "copied"]).take(pa.array(owner, pa.int32()))
+        lists = [pa.array(firsts, pa.int64()), pa.array(prints, pa.int64()), pa.array(windows, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([*own.columns, *lists], ["key", "copied", "first", "print", "windows"])
+
+
+def _crowded_runs(parts: DataFrame) -> DataFrame:
+    """(key, runs) of the repeated windows among parts of crowded pieces."""
+    place = F.struct("key", "first")
+    counts = parts.groupBy("print").agg((F.count("*") > 1).alias("again"), F.max("copied").alias("any_copied"), F.min(place).alias("sample"))
+    met = parts.join(counts, "print").withColumn("sure", F.col("again") | F.col("any_copied"))
+    whole = met.where("sure").select("key", "first", (F.col("first") + F.size("windows") - 1).alias("last"))
+    # of equal parts one is enough to compare the others with
+    single = met.where(~F.col("sure") | (place == F.col("sample"))).select("key", "first", "sure", F.posexplode("windows").alias("at", "window"))
+    repeated = single.groupBy("window").agg(F.count("*").alias("n"), F.max("sure").alias("known")).where("n > 1 OR known").select("window")
+    at = F.col("first") + F.col("at")
+    compared = single.where("NOT sure").join(repeated, "window").select("key", at.alias("first"), at.alias("last"))
+    return whole.union(compared).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,12 +252,9 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     runs = "runs array<struct<first:bigint,last:bigint>>"
     dealt = texts.where("NOT crowded").repartition("name").sortWithinPartitions("name")
     ordered = dealt.select("key", "name", "first", "piece", "copied").mapInArrow(_sort_pieces, f"key {key_type}, {runs}")
-    windows = texts.where("crowded").mapInArrow(_hash_windows, f"key {key_type}, first bigint, copied boolean, windows array<bigint>")
-    single = windows.select("key", "first", "copied", F.posexplode("windows").alias("at", "window"))
-    repeated = single.groupBy("window").agg(F.count("*").alias("n"), F.max("copied").alias("copied")).where("n > 1 OR copied").select("window")
-    at = F.col("first") + F.col("at")
-    compared = single.join(repeated, "window").groupBy("key").agg(F.collect_list(F.struct(at.alias("first"), at.alias("last"))).alias("runs"))
-    found = ordered.union(compared).union(marks.select("key", "runs")).where(F.size("runs") > 0)
+    fine = f"key {key_type}, copied boolean, first bigint, print bigint, windows array<bigint>"
+    parts = stored(texts.where("crowded").select("key", "copied", "first", "piece").mapInArrow(_cut_crowded, fine), "suffix-parts")
+    found = ordered.union(_crowded_runs(parts)).union(marks.select("key", "runs")).where(F.size("runs") > 0)
     removed = found.groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     result = f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     return plain.join(removed, "key", "left").select("doc_id", "text", "runs").mapInPandas(_remove, result)
