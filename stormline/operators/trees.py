@@ -260,7 +260,7 @@ def margin_by_version(models: dict[str, Ensemble], version: Column) -> Column:
 # attribution to a feature depends only on the vector of its internal nodes'
 # decisions. For trees of up to LOOKUP_MAX_INTERNAL internal nodes the
 # attributions of all decision patterns are tabulated on the driver and a row
-# looks its pattern up; larger trees fall back to the per-leaf sum itself.
+# looks its pattern up; larger trees are summed leaf by leaf in the batch kernel.
 
 LOOKUP_MAX_INTERNAL = 10
 
@@ -358,81 +358,61 @@ def tree_attribution_table(nodes: dict[int, Node]) -> tuple[list[int], dict[str,
     return internal, table
 
 
-def _pattern_sql(tree_id: int, nodes: dict[int, Node], internal: list[int]) -> str:
-    bits = [f"if({goes_left_sql(nodes[n])}, {1 << k}, 0)" for k, n in enumerate(internal)]
-    return "(" + " + ".join(bits) + ")" if bits else "0"
+def leaf_games(nodes: dict[int, Node], index: dict[str, int]) -> tuple[list[int], list[tuple[float, list[tuple[int, float, list[tuple[int, bool]]]]]]]:
+    """The split nodes of a tree, and per leaf its value and path: (feature index, cover share, [(split, went left), ...]) per feature."""
+    internal = _internal_ids(nodes)
+    position = {node_id: k for k, node_id in enumerate(internal)}
+    games = []
+    for leaf_value, steps in _leaf_paths(nodes):
+        path: dict[str, tuple[float, list[tuple[int, bool]]]] = {}
+        for feature, node_id, went_left, ratio in steps:
+            share, turns = path.get(feature, (1.0, []))
+            path[feature] = (share * ratio, [*turns, (position[node_id], went_left)])
+        if path and leaf_value != 0.0:
+            games.append((leaf_value, [(index[f], share, turns) for f, (share, turns) in path.items()]))
+    return internal, games
 
 
-def _leaf_sum_sql(nodes: dict[int, Node], feature: str) -> str:
-    """Per-leaf closed form for one feature of a large tree (no tabulation)."""
-    terms = []
-    for leaf_value, steps in _leaf_paths(nodes):
-        if feature not in {f for f, *_ in steps} or leaf_value == 0.0:
-            continue
-        order: list[str] = []
-        conds: dict[str, list[str]] = {}
-        z: dict[str, float] = {}
-        for f, node_id, went_left, ratio in steps:
-            if f not in conds:
-                order.append(f)
-                conds[f] = []
-                z[f] = 1.0
-            cond = goes_left_sql(nodes[node_id])
-            conds[f].append(cond if went_left else f"NOT {cond}")
-            z[f] *= ratio
-        o = {f: "(" + " AND ".join(c) + ")" for f, c in conds.items()}
-        u = len(order)
-        others = [j for j in order if j != feature]
-        subset_terms = []
-        for size in range(len(others) + 1):
-            for subset in combinations(others, size):
-                coeff = _shapley_weight(size, u)
-                for j in others:
-                    if j not in subset:
-                        coeff *= z[j]
-                if subset:
-                    cond = " AND ".join(o[j] for j in subset)
-                    subset_terms.append(f"(CASE WHEN {cond} THEN {sql_double(coeff)} ELSE 0.0D END)")
-                else:
-                    subset_terms.append(sql_double(coeff))
-        gain = f"(CASE WHEN {o[feature]} THEN {sql_double(leaf_value * (1.0 - z[feature]))} ELSE {sql_double(-leaf_value * z[feature])} END)"
-        terms.append(f"{gain} * ({' + '.join(subset_terms)})")
-    return "(" + " + ".join(terms) + ")" if terms else "0.0D"
-
-
-def shapley_plan(model: Ensemble) -> tuple[dict[str, str], dict[str, str]]:
-    """SQL text of (pattern columns, per-feature attribution sums) for ``model``."""
-    patterns: dict[str, str] = {}
-    sums: dict[str, list[str]] = {f: [] for f in model.features()}
-    for tree_id in sorted(model.trees):
-        nodes = model.trees[tree_id]
-        internal = _internal_ids(nodes)
-        if len(internal) <= LOOKUP_MAX_INTERNAL:
-            name = f"_pattern_{tree_id}"
-            patterns[name] = _pattern_sql(tree_id, nodes, internal)
-            _, table = tree_attribution_table(nodes)
-            for f, values in table.items():
-                if any(v != 0.0 for v in values):
-                    literal = "array(" + ", ".join(sql_double(v) for v in values) + ")"
-                    sums[f].append(f"element_at({literal}, {sql_ident(name)} + 1)")
-        else:
-            for f in {n.feature for n in nodes.values() if not n.is_leaf and not n.is_fixed}:
-                sums[f].append(_leaf_sum_sql(nodes, f))
-    return patterns, {f: "(" + " + ".join(parts) + ")" if parts else "0.0D" for f, parts in sums.items()}
+def add_leaf_attributions(shap, left, games) -> None:
+    """Add a tree's attributions to ``shap`` (rows x features), given each row's split decisions.
+
+    The weighted sum over feature subsets equals the integral over t in [0, 1] of
+    the product of t * o_j + (1 - t) * z_j over the path's other features. That is a
+    polynomial in t, so a few Gauss-Legendre points give it exactly at any depth.
+    """
+    import numpy as np
+
+    for leaf_value, path in games:
+        points, weights = np.polynomial.legendre.leggauss((len(path) + 1) // 2)
+        t = (points + 1) / 2
+        follows = [np.logical_and.reduce([left[:, k] == went for k, went in turns]).astype(np.float64) for _, _, turns in path]
+        factors = [np.outer(o, t) + (1 - t) * share for o, (_, share, _) in zip(follows, path)]
+        after = [np.ones_like(factors[0])]
+        for factor in reversed(factors[1:]):
+            after.append(after[-1] * factor)
+        before = np.ones_like(factors[0])
+        for o, factor, (feature, share, _) in zip(follows, factors, path):
+            shap[:, feature] += leaf_value * (o - share) * ((before * after.pop()) @ (weights / 2))
+            before = before * factor
 
 
 def _shapley_kernel(model: Ensemble):
-    """Driver-side tables for the batch kernel: per tree, its split nodes and attribution table."""
+    """Driver-side inputs of the batch kernel: per tree its split nodes and attribution table, or its leaves if the table would be large."""
     features = model.features()
     index = {f: i for i, f in enumerate(features)}
     trees = []
     for tree_id in sorted(model.trees):
         nodes = model.trees[tree_id]
-        internal, table = tree_attribution_table(nodes)
+        games = None
+        if len(_internal_ids(nodes)) <= LOOKUP_MAX_INTERNAL:
+            internal, table = tree_attribution_table(nodes)
+        else:
+            internal, games = leaf_games(nodes, index)
+            table = {}
         cols = sorted(table)
-        matrix = [[table[f][p] for f in cols] for p in range(1 << len(internal))]
+        matrix = [[table[f][p] for f in cols] for p in range(1 << len(internal))] if games is None else []
         splits = [(index[nodes[n].feature], float(nodes[n].threshold), bool(nodes[n].missing_left)) for n in internal]
-        trees.append((splits, [index[f] for f in cols], matrix))
+        trees.append((splits, [index[f] for f in cols], matrix, games))
     return features, trees
 
 
@@ -450,11 +430,6 @@ def with_shapley(
     import numpy as np
     import pyarrow as pa
 
-    big = [t for t in model.trees.values() if len(_internal_ids(t)) > LOOKUP_MAX_INTERNAL]
-    if big:
-        if with_values:
-            raise ValueError("feature values are only attached for tabulated trees")
-        return _with_shapley_sql(df, model, name, keep)
     features, trees = _shapley_kernel(model)
     df = align_columns(df, model)
     keep = list(df.columns) if keep is None else list(keep)
@@ -468,7 +443,7 @@ def with_shapley(
         entry_fields.append(StructField("value", DoubleType()))
     shap_type = ArrayType(StructType(entry_fields))
     out_schema = StructType(out_fields + [StructField(name, shap_type)])
-    tables = [(np.array([s[0] for s in splits], dtype=np.int64), np.array([s[1] for s in splits]), np.array([s[2] for s in splits]), np.array(cols, dtype=np.int64), np.array(matrix, dtype=np.float64)) for splits, cols, matrix in trees]
+    tables = [(np.array([s[0] for s in splits], dtype=np.int64), np.array([s[1] for s in splits]), np.array([s[2] for s in splits]), np.array(cols, dtype=np.int64), np.array(matrix, dtype=np.float64), games) for splits, cols, matrix, games in trees]
     n_features = len(features)
     names = pa.array(features, type=pa.string())
 
@@ -477,9 +452,12 @@ def with_shapley(
             n = batch.num_rows
             x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in value_cols]) if n_features else np.zeros((n, 0))
             shap = np.zeros((n, n_features))
-            for feat_idx, thr, missing_left, cols, matrix in tables:
+            for feat_idx, thr, missing_left, cols, matrix, games in tables:
                 values = x[:, feat_idx]
                 left = np.where(np.isnan(values), missing_left, values <= thr)
+                if games is not None:
+                    add_leaf_attributions(shap, left, games)
+                    continue
                 pattern = (left.astype(np.int64) << np.arange(len(thr), dtype=np.int64)).sum(axis=1)
                 shap[:, cols] += matrix[pattern]
             arrays = [names.take(pa.array(np.tile(np.arange(n_features), n))), pa.array(shap.reshape(-1))]
@@ -494,15 +472,3 @@ def with_shapley(
             yield pa.RecordBatch.from_arrays(cols_out, schema=pa.schema([pa.field(c, batch.schema.field(c).type) for c in keep] + [pa.field(name, lists.type)]))
 
     return staged.mapInArrow(attribute, out_schema)
-
-
-def _with_shapley_sql(df: DataFrame, model: Ensemble, name: str, keep: list[str] | None) -> DataFrame:
-    """Attributions as Spark expressions (used for trees too large to tabulate)."""
-    patterns, sums = shapley_plan(model)
-    df = align_columns(df, model)
-    staged = df.withColumns({k: F.expr(v) for k, v in patterns.items()}) if patterns else df
-    entries = ", ".join(f"named_struct('feature', {sql_string(f)}, 'shap_value', {sums[f]})" for f in sorted(sums))
-    out = staged.withColumn(name, F.expr(f"array({entries})")).drop(*patterns)
-    if keep is not None:
-        out = out.select(*keep, name)
-    return out

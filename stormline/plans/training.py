@@ -7,17 +7,23 @@ training side only and fitted once before cross-validation.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormline.functions.scoring import predicted_label, risk_tier
 from stormline.operators import metrics as M
 from stormline.operators.preprocess import Preprocessor, fit_preprocessor, transform, weight_column
 from stormline.operators.split import stratified_folds, stratified_split
 from stormline.operators.train import BoostedParams, fit_boosted, fit_logistic, fit_per_fold, predict
+from stormline.operators.trees import with_shapley
 from stormline.plans import datasets as D
+from stormline.plans.request_queries import valid_requests
 from stormline.session import materialize
+from stormline.sources.bundle import Bundle, bundle_path, load_boosted_trees, load_bundle, save_bundle
 
 LEARNERS = ("logistic", "boosted")
 WEIGHT_COLUMN = {"logistic": "w_logistic", "boosted": "w_boosted"}
@@ -116,24 +122,31 @@ class TrainingRun:
     bundle_root: str
 
 
-def run_training(spark: SparkSession, tables_dir: str, version: str = "candidate", bundle_root: str | None = None) -> TrainingRun:
-    """Label, split, fit preprocessing, train and evaluate both learners, check calibration,
-    store the drift reference and save the bundle. Computed once per session and input state."""
+def new_version() -> str:
+    """A version name no earlier run has: the UTC time of training."""
+    return datetime.now(timezone.utc).strftime("%Y.%m%d.%H%M%S%f")
+
+
+def run_training(
+    spark: SparkSession, tables_dir: str, bundle_root: str | None = None, params: BoostedParams = BoostedParams(), with_cv: bool = True
+) -> TrainingRun:
+    """Label, split, fit preprocessing, train and evaluate both learners, check calibration, store the
+    drift reference and save the bundle under a new version. Computed once per session, settings and input state."""
     from stormline.session import memo
     from stormline.sources.tables import table_path
 
     def build() -> TrainingRun:
         from stormline.operators.drift import drift_reference
         from stormline.session import work_dir
-        from stormline.sources.bundle import Bundle, save_bundle
 
         from concurrent.futures import ThreadPoolExecutor
 
+        version = new_version()
         labelled = D.labelled_features(spark, tables_dir)
         data = training_data(labelled)
         # both learners at once: their Spark jobs interleave on the executors
         with ThreadPoolExecutor(max_workers=len(LEARNERS)) as pool:
-            futures = {name: pool.submit(fit_and_evaluate, name, data) for name in LEARNERS}
+            futures = {name: pool.submit(fit_and_evaluate, name, data, params, with_cv) for name in LEARNERS}
             fits = {name: f.result() for name, f in futures.items()}
         metrics = fits["logistic"].metrics.unionByName(fits["boosted"].metrics)
         metrics = materialize(
@@ -154,7 +167,7 @@ def run_training(spark: SparkSession, tables_dir: str, version: str = "candidate
         save_bundle(spark, root, bundle, calibration)
         return TrainingRun(version, data, fits, metrics, calibration, reference, root)
 
-    return memo(spark, f"training-run-{version}", [table_path(tables_dir, "outage_events")], build)
+    return memo(spark, f"training-run-{bundle_root}-{params}-{with_cv}", [table_path(tables_dir, "outage_events")], build)
 
 
 def train_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,8 +177,6 @@ def train_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_bundle_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the saved bundle, rescore the test rows and compare with the stored test metrics."""
-    from stormline.sources.bundle import load_bundle
-
     run = run_training(spark, tables_dir)
     bundle = load_bundle(spark, run.bundle_root, run.version)
     test = run.data.rows.where(F.col("split") == "test")
@@ -192,43 +203,60 @@ def save_bundle_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def next_version(existing: list[str], base: str) -> str:
-    """The next unused minor version after ``base`` (e.g. 1.2.0 -> 1.3.0, skipping names in use)."""
-    core = base.split("-")[0].split(".")
-    major, minor = int(core[0]), int(core[1]) if len(core) > 1 else 0
-    taken = set(existing)
-    while True:
-        minor += 1
-        name = f"{major}.{minor}.0"
-        if name not in taken:
-            return name
+def score_with_bundle(requests: DataFrame, bundle: Bundle) -> DataFrame:
+    """``request_id`` with probability, prediction, tier and version under the bundle's boosted model."""
+    p = F.col("probability")
+    scored = predict(bundle.boosted, transform(requests, bundle.preprocessor, keep=("request_id",)), ["request_id"])
+    return scored.select("request_id", p, predicted_label(p).alias("prediction"), risk_tier(p).alias("risk_tier"), F.lit(bundle.version).alias("model_version"))
+
+
+def serve_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request scored by the newly trained model, as loaded from its bundle."""
+    run = run_training(spark, tables_dir)
+    return score_with_bundle(valid_requests(spark, tables_dir), load_bundle(spark, run.bundle_root, run.version))
+
+
+def explain_rows(run: TrainingRun) -> DataFrame:
+    """One row per test event and model feature: the exact attribution of the stored boosted model's log-odds."""
+    rows = run.data.rows.where(F.col("split") == "test")
+    model = load_boosted_trees(rows.sparkSession, run.bundle_root, run.version)
+    inputs = rows.select("event_id", *[F.get("features", F.lit(int(f[1:]))).alias(f) for f in model.features()])
+    shap = with_shapley(inputs, model, keep=["event_id"])
+    base = F.lit(model.base_value())
+    margin = base + F.aggregate("shap", F.lit(0.0), lambda total, x: total + x["shap_value"])
+    by_feature = F.map_from_entries(F.transform("shap", lambda x: F.struct(x["feature"], x["shap_value"])))
+    names = F.array(*[F.lit(name) for name in run.data.preprocessor.feature_names()])
+    return (
+        shap.select("event_id", by_feature.alias("values"), margin.alias("margin"), F.posexplode(names).alias("at", "feature"))
+        .select("event_id", "feature", F.coalesce(F.try_element_at("values", F.concat(F.lit("f"), "at")), F.lit(0.0)).alias("shap_value"), base.alias("base_value"), "margin")
+    )
+
+
+def explain_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attribution table of the newly trained model's test rows, written beside its bundle."""
+    run = run_training(spark, tables_dir)
+    path = os.path.join(bundle_path(run.bundle_root, run.version), "attributions")
+    explain_rows(run).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def retrain_and_promote(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Retrain on the current events; promote the new version only if its boosted test PR-AUC holds or beats the active one's."""
-    import os
-
     from stormline.session import work_dir
     from stormline.sources.tables import read_table
 
     registry = read_table(spark, tables_dir, "model_registry")
-    rows = registry.select("version", "status", "test_pr_auc").collect()
-    active = [r for r in rows if r["status"] == "active"][0]
-    versions = [r["version"] for r in rows]
-    new_version = next_version(versions, max(versions, key=lambda v: [int(x) if x.isdigit() else 0 for x in v.split("-")[0].split(".")]))
+    active = registry.where("status = 'active'").select("version", "test_pr_auc").first()
     run = run_training(spark, tables_dir)
     new_pr = run.metrics.where(F.col("model") == "boosted").select("pr_auc").first()[0]
     promoted = new_pr >= active["test_pr_auc"]
     # register the new version: a new registry snapshot, switching the active version only when promoted
-    new_status = "active" if promoted else "candidate"
-    snapshot = registry.select(
-        "version",
-        F.when(F.lit(promoted) & (F.col("status") == "active"), F.lit("retired")).otherwise(F.col("status")).alias("status"),
-        "test_pr_auc",
-    ).unionByName(spark.createDataFrame([(new_version, new_status, float(new_pr))], "version string, status string, test_pr_auc double"))
+    status = F.when(F.lit(promoted) & (F.col("status") == "active"), F.lit("retired")).otherwise(F.col("status"))
+    row = spark.createDataFrame([(run.version, "active" if promoted else "candidate", float(new_pr))], "version string, status string, test_pr_auc double")
+    snapshot = registry.withColumn("status", status).unionByName(row, allowMissingColumns=True)
     root = registry_root or work_dir(spark, "registry")
     snapshot.write.mode("overwrite").parquet(os.path.join(root, "registry"))
     return spark.createDataFrame(
-        [(new_version, float(new_pr), active["version"], float(active["test_pr_auc"]), bool(promoted))],
+        [(run.version, float(new_pr), active["version"], float(active["test_pr_auc"]), bool(promoted))],
         "new_version string, new_pr_auc double, active_version string, active_pr_auc double, promoted boolean",
     )

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stormline.operators import trees
 from stormline.operators.scoring import score_with
-from stormline.operators.trees import Ensemble, Node, _with_shapley_sql, load_ensembles, with_shapley
+from stormline.operators.trees import Ensemble, Node, load_ensembles, with_shapley
 
 
 def _example_model():
@@ -86,16 +87,19 @@ def _shap_map(df_row):
     return {e["feature"]: e["shap_value"] for e in df_row["shap"]}
 
 
-def test_example_tree(spark):
+@pytest.mark.parametrize("tabulated", [10, 0])  # 0: every tree is summed leaf by leaf
+def test_example_tree(spark, monkeypatch, tabulated):
+    monkeypatch.setattr(trees, "LOOKUP_MAX_INTERNAL", tabulated)
     model = _example_model()
     df = spark.createDataFrame([(1.0, 1.0)], "x0 double, x1 double")
     assert model.base_value() == pytest.approx(-0.25)
-    for out in (with_shapley(df, model), _with_shapley_sql(df, model, "shap", None)):
-        got = _shap_map(out.first())
-        assert got["x0"] == pytest.approx(1.4625) and got["x1"] == pytest.approx(0.7875)
+    got = _shap_map(with_shapley(df, model).first())
+    assert got["x0"] == pytest.approx(1.4625) and got["x1"] == pytest.approx(0.7875)
 
 
-def test_random_trees_match_brute_force(spark):
+@pytest.mark.parametrize("tabulated", [10, 0])
+def test_random_trees_match_brute_force(spark, monkeypatch, tabulated):
+    monkeypatch.setattr(trees, "LOOKUP_MAX_INTERNAL", tabulated)
     rng = np.random.default_rng(11)
     model = _random_model(rng)
     rows = []
@@ -112,13 +116,11 @@ def test_random_trees_match_brute_force(spark):
     df = spark.createDataFrame(rows, "id int, a double, b double, c double, k string")
     scored = score_with(df, model)
     kernel = {r["id"]: r for r in with_shapley(scored, model, keep=["id", "margin"]).collect()}
-    sql = {r["id"]: _shap_map(r) for r in _with_shapley_sql(scored, model, "shap", ["id"]).collect()}
     for row in rows:
         expected = _brute_shapley(model, row)
         got = _shap_map(kernel[row["id"]])
         for f, v in expected.items():
             assert got[f] == pytest.approx(v, abs=1e-9)
-            assert sql[row["id"]][f] == pytest.approx(v, abs=1e-9)
         assert model.base_value() + sum(got.values()) == pytest.approx(kernel[row["id"]]["margin"], abs=1e-9)
 
 
