@@ -94,6 +94,28 @@ def absolute_label(customers: Column, duration: Column) -> Column:
     )
 
 
+def threshold_review(labelled: DataFrame) -> DataFrame:
+    """Per year: its own thresholds, and the high-impact events under the overall, its own and the fixed limits."""
+    outcomes = F.array(*[F.struct(F.lit(name).alias("outcome"), F.col(name).cast("double").alias("value")) for name in OUTCOMES])
+    quantiles = exact_percentiles(labelled.select("year", F.inline(outcomes)), ["year", "outcome"], "value", [IMPACT_QUANTILE])
+    limits = quantiles.groupBy("year").agg(
+        *[F.max(F.when(F.col("outcome") == name, F.col("quantile"))).alias(limit) for name, limit in zip(OUTCOMES, ("customers_threshold", "duration_threshold"))]
+    )
+    customers, duration = map(F.col, OUTCOMES)
+    own = F.coalesce(outcome_label(customers, duration, F.col("customers_threshold"), F.col("duration_threshold")), F.lit(0))
+    fixed = F.coalesce(absolute_label(customers, duration), F.lit(0))
+    judged = labelled.select("year", "high_impact", *OUTCOMES).join(limits, "year").withColumns({"own": own, "fixed": fixed})
+    return judged.groupBy("year").agg(
+        F.count("*").alias("n_events"),
+        F.max("customers_threshold").alias("customers_threshold"),
+        F.max("duration_threshold").alias("duration_threshold"),
+        F.sum("high_impact").alias("n_high_impact"),
+        F.sum("own").alias("n_high_impact_own"),
+        F.count_if(F.col("own") != F.col("high_impact")).alias("n_changed"),
+        F.sum("fixed").alias("n_high_impact_abs"),
+    )
+
+
 def label_summary(labelled: DataFrame, thresholds: Thresholds, label: str = "high_impact") -> DataFrame:
     """Rows, positives, positive rate and both thresholds in one row."""
     return labelled.agg(

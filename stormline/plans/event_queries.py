@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.functions.cleaning import normalize_month as normalize_month_expr
-from stormline.operators.labelling import absolute_label, label_summary as summarize
+from stormline.operators.labelling import absolute_label, label_summary as summarize, threshold_review as review_thresholds
 from stormline.plans import datasets as D
 from stormline.sources.tables import read_table
 from stormline.spec import DERIVED_NUMERIC
@@ -62,6 +62,11 @@ def label_absolute(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def threshold_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's own impact thresholds, and how labels would change under them or under fixed limits."""
+    return review_thresholds(D.labelled_events(spark, tables_dir))
+
+
 def high_impact_by_region_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of high-impact outages by reliability region and season."""
     events = D.labelled_features(spark, tables_dir)

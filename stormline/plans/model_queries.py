@@ -256,6 +256,21 @@ def top_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def explain_events_topk(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """The k strongest factors of the active model over the events of each region and season, NULL being a group too."""
+    models = load_models(spark, tables_dir, only_active=True)
+    group = ["nerc_region", "season"]
+    shap = with_shapley(scored_events(spark, tables_dir, models), models.active_model, keep=group).select(*group, F.inline("shap"))
+    means = shap.groupBy(*group, "feature").agg(
+        F.avg(F.abs("shap_value")).alias("mean_abs_shap"), F.avg("shap_value").alias("mean_shap"), F.count("*").alias("n_events")
+    )
+    w = Window.partitionBy(*group).orderBy(F.desc("mean_abs_shap"), F.asc("feature"))  # one row per feature of the model
+    direction = F.when(F.col("mean_shap") > 0, F.lit("risk ↑")).otherwise(F.lit("risk ↓"))
+    return means.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        *group, "rank", "feature", "mean_abs_shap", "mean_shap", direction.alias("direction"), "n_events"
+    )
+
+
 def attribution_summary(spark: SparkSession, tables_dir: str, n_top: int = 15) -> DataFrame:
     """Per top feature: mean |attribution|, its 5/50/95% quantiles and correlation with the feature value."""
     models = load_models(spark, tables_dir)
