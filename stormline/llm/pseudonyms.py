@@ -1,7 +1,7 @@
 """Personal values replaced by pseudonyms of the same format.
 
-Card numbers, phone numbers, IP addresses, dates, mail addresses and access keys
-are found by pattern and validated (check digit, real calendar day, octets).
+Card, phone and social security numbers, IP addresses, dates, mail addresses and
+access keys are found by pattern and validated (check digit, real calendar day, octets).
 Each is numbered within its format and moved by a keyed permutation of that
 format, a Feistel network: a card becomes another valid card, a date another
 date. Under one key equal values get equal pseudonyms in every document, so
@@ -69,14 +69,45 @@ def _refill(shape: str, digits: str) -> str:
     return "".join(next(fresh) if c.isdigit() else c for c in shape)
 
 
-def card(found: re.Match[str], key: bytes) -> str | None:
-    digits = re.sub(r"\D", "", found[0])
-    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
-        return None
-    moved = permute_text(digits[:-1], key, "card")
+def card(found: re.Match[str], key: bytes) -> str:
+    moved = permute_text(re.sub(r"\D", "", found[0])[:-1], key, "card")
     return _refill(found[0], moved + luhn_digit(moved))
 
 
+def cards(pattern: re.Pattern[str], text: str, taken: list[tuple[int, int]]) -> Iterator[re.Match[str]]:
+    """Valid cards among the digit groups of each run, which may hold other numbers next to them.
+
+    Of parts that overlap, one with an issuer's number and length goes first, then the longest.
+    """
+    for run in pattern.finditer(text):
+        groups = [g.span() for g in _GROUP.finditer(text, *run.span())]
+        valid = []
+        for k, (first, _) in enumerate(groups):
+            digits = ""
+            for start, until in groups[k : k + 19]:
+                digits += text[start:until]
+                if len(digits) > 19:
+                    break
+                if len(digits) >= 13 and luhn_digit(digits[:-1]) == digits[-1] and not _meets(taken, first, until):
+                    valid.append((not _ISSUED.fullmatch(digits), -len(digits), first, until))
+        chosen: list[tuple[int, int]] = []
+        for _, _, first, until in sorted(valid):
+            if all(until <= a or b <= first for a, b in chosen):
+                chosen.append((first, until))
+                yield pattern.fullmatch(text, first, until)
+
+
+def social_security(found: re.Match[str], key: bytes) -> str | None:
+    """Numbers that can be issued: no part is all zeros, and none begins with 666."""
+    area, group, serial = map(int, found[0].split("-"))
+    if not (area and group and serial) or area == 666:
+        return None
+    place = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    place, serial = divmod(permute(place, 998 * 99 * 9999, key, "social security"), 9999)
+    area, group = divmod(place, 99)
+    return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
+
+
 def number(found: re.Match[str], key: bytes) -> str:
     """Long digit runs that are no valid card, such as account numbers."""
     return permute_text(found[0], key, "number")
@@ -126,6 +157,12 @@ def access_key(found: re.Match[str], key: bytes) -> str:
     return found["name"] + permute_text(found["secret"], key, "key")
 
 
+#: Country codes of one and two digits; all others have three.
+_COUNTRY = r"(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_GROUP = re.compile(r"\d+")
+#: First digits and lengths of the large card issuers.
+_ISSUED = re.compile(r"4\d{15}|5[1-5]\d{14}|2[2-7]\d{14}|3[47]\d{13}|3[068]\d{12}|35\d{14}|6\d{15}")
+
 #: Kind, pattern and replacement; of patterns that match at one place, the first decides.
 KINDS: list[tuple[str, str, Callable[[re.Match[str], bytes], str | None]]] = [
     ("mail", r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", mail),
@@ -134,8 +171,11 @@ KINDS: list[tuple[str, str, Callable[[re.Match[str], bytes], str | None]]] = [
     ("secret", r"(?<![0-9A-Za-z])(?P<name>)(?P<secret>(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{32,64})(?![0-9A-Za-z])", access_key),
     ("date", r"(?<![\d.])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d])", date),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", address),
+    ("social security", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security),
+    ("phone", r"(?<![\w+])(?P<country>\+1)(?P<local>(?:[ .()-]{0,2}\d){10})(?!\d)", phone),
+    ("phone", rf"(?<![\w+])(?P<country>\+{_COUNTRY})(?P<local>(?:[ .()/-]{{0,2}}\d){{6,12}})(?!\d)", phone),
     ("phone", r"(?P<country>(?:\+?1[ .-]?)?)(?<!\d)(?P<local>\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\d)", phone),
-    ("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", card),
+    ("card", r"(?<!\d)\d(?:[ -]?\d){12,}(?!\d)", card),
     ("number", r"(?<![\w.])\d{9,24}(?![\w])", number),
 ]
 _PATTERNS = [(kind, re.compile(pattern), replace) for kind, pattern, replace in KINDS]
@@ -152,10 +192,14 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, str]]]:
     for kind, pattern, replace in _PATTERNS:
         if kind == "mail" and "@" not in text:
             continue
-        for match in pattern.finditer(text):
+        for match in cards(pattern, text, taken) if kind == "card" else pattern.finditer(text):
             first, until = match.span()
-            if any(first < b and a < until for a, b in _near(taken, first, until)):
-                continue
+            if met := _meets(taken, first, until):
+                # a value behind this one may have been taken for its end
+                match = pattern.match(text, first, met[0][0]) if first < met[0][0] else None
+                if not match:
+                    continue
+                until = match.end()
             fresh = replace(match, key)
             if fresh is not None:
                 found.append((first, until, kind, fresh))
@@ -167,10 +211,10 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, str]]]:
     return "".join(pieces) + text[at:], [(kind, fresh) for _, _, kind, fresh in sorted(found)]
 
 
-def _near(taken: list[tuple[int, int]], first: int, until: int) -> list[tuple[int, int]]:
-    """The spans of a sorted list without overlaps that can meet first .. until."""
+def _meets(taken: list[tuple[int, int]], first: int, until: int) -> list[tuple[int, int]]:
+    """The spans of a sorted list without overlaps that share a place with first .. until."""
     start = max(0, bisect_left(taken, (first, first)) - 1)
-    return taken[start : bisect_left(taken, (until, until))]
+    return [(a, b) for a, b in taken[start : bisect_left(taken, (until, until))] if first < b and a < until]
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
