@@ -11,13 +11,14 @@ occurrence, so it only separates runs in the index, and runs shorter than the
 shortest window are left out. Documents never move between tasks.
 
 The benchmark is the stated query set. It is sent to the tasks in blocks of
-bounded size; each block takes one pass, and the spans are merged per document.
+bounded size; each block takes one pass, and the spans are merged per row.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.llm.fm_index import FMIndex
-from stormline.llm.frames import corpus_table, id_and_text, keep_rows, slices
+from stormline.llm.frames import corpus_table, id_and_text, keep_rows, slices, with_row_key
 
 WINDOW_WORDS = 13
 #: A document is contaminated when hit words are at least one in so many.
@@ -48,15 +49,15 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Windows:
-    """Distinct windows of a block of items, as word ids."""
+    """Distinct windows of a block of items, as word ids. Items without an id have windows that nobody owns."""
 
-    def __init__(self, items: list[tuple[str, str | None]], size: int) -> None:
+    def __init__(self, items: list[tuple[str | None, str | None]], size: int) -> None:
         self.ids: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
         for item, text in items:
             ids = [self.ids.setdefault(w, len(self.ids) + 1) for w in words(text)]
             for start in range(max(1, len(ids) - size + 1) if ids else 0):
-                owners[tuple(ids[start : start + size])].add(item)
+                owners[tuple(ids[start : start + size])].update(() if item is None else (item,))
         self.owners = [sorted(o) for o in owners.values()]
         self.lengths = np.array([len(w) for w in owners], np.int64)
         self.phrases = np.zeros((len(owners), size), np.int64)
@@ -111,7 +112,7 @@ def search_shard(texts: list[list[int]], windows: Windows) -> list[tuple[list[tu
     return [(merge_spans(s), sorted(i)) for s, i in zip(spans, items)]
 
 
-def _search_block(docs: DataFrame, items: list[tuple[str, str | None]], size: int) -> DataFrame:
+def _search_block(docs: DataFrame, items: list[tuple[str | None, str | None]], size: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -152,28 +153,28 @@ def _merge_all(spans: pd.Series) -> pd.Series:
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per document: doc_id, n_words, spans (merged word spans to remove) and items (ids of the items found in it).
+    """Per row: doc_id, n_words, spans (merged word spans to remove) and items (ids of the items found in it).
 
     NULL or empty texts have no words and no spans, and an empty benchmark hits
-    nothing. With more than one block, rows that repeat a doc_id are merged into one.
+    nothing. Items without an id are searched too, but have no place in ``items``.
     """
     plain = id_and_text(docs, id_col, text_col)
-    asked = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item IS NOT NULL")
+    asked = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     total = asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-total // block_bytes) or 1
-    blocks = [asked.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == k) for k in range(n_blocks)]
-    found = [_search_block(plain, [tuple(r) for r in block.collect()], size) for block in blocks]
-    if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
+    if n_blocks == 1:
+        return _search_block(plain, [tuple(r) for r in asked.collect()], size)
+    keyed = with_row_key(plain)
+    rows = keyed.select(F.col("_row_key").alias("doc_id"), "text")
+    blocks = [asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == k) for k in range(n_blocks)]
+    every = reduce(DataFrame.union, [_search_block(rows, [tuple(r) for r in block.collect()], size) for block in blocks])
     merged = F.pandas_udf(_merge_all, "array<struct<first:int,until:int>>")
-    return every.groupBy("doc_id").agg(
+    found = every.groupBy(F.col("doc_id").alias("_row_key")).agg(
         F.max("n_words").alias("n_words"),
         merged(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
+    return keyed.select("_row_key", "doc_id").join(found, "_row_key").drop("_row_key")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
