@@ -1,11 +1,16 @@
 """Passages that repeat across documents, found as runs of consecutive sentences.
 
-A text is cut into sentences, at closing marks and line ends; a very long
-sentence is cut every few words. A span starts at each sentence and takes in the
-next ones until it has three sentences and enough words to be telling. Spans are
-hashed over lower-cased words, and the hashes of the whole corpus meet in one
-aggregation. The first place of a span, by doc_id and position, stays. Sentences
-covered by a span anywhere else are removed.
+A text is cut into sentences at closing marks and line ends, and within them before
+every word whose hash is the smallest among its neighbours. Such a cut depends on
+the words around it alone, so a passage is cut alike wherever it stands, also in
+the middle of a line. Where no hash stands out for long, a cut follows every few
+words. In scripts without blanks every character is a word of half the weight.
+
+A span starts at each sentence and takes in the next ones until it has three
+sentences and enough words to be telling. Spans are hashed over lower-cased words,
+and the hashes of the whole corpus meet in one aggregation. The first place of a
+span, by doc_id and position, stays. Sentences covered by a span anywhere else are
+removed.
 
 Only hashes and places are shuffled, and a span that occurs in a third of all
 documents is counted before the shuffle, so it burdens no task.
@@ -29,27 +34,44 @@ SPAN_SENTENCES = 3
 SPAN_WORDS = 20
 #: Longer sentences are cut, so that a passage of few long sentences has spans as well.
 SENTENCE_WORDS = 12
-
-_WORD = re.compile(r"\S+")
-_CLOSING = (".", "!", "?", "…", "。")
-
-
-def cut_sentences(text: str) -> list[list[str]]:
-    """Words of each sentence, lower-cased."""
-    sentences: list[list[str]] = []
-    for line in text.lower().split("\n"):
-        own: list[str] = []
-        for word in line.split():
-            own.append(word)
-            if len(own) == SENTENCE_WORDS or word.endswith(_CLOSING):
-                sentences.append(own)
-                own = []
-        if own:
-            sentences.append(own)
-    return sentences
-
-
-def span_ends(sizes: list[int]) -> list[int]:
+#: Words on either side that a word's hash must undercut to start a sentence.
+NEIGHBOURS = 3
+
+#: Thai to Burmese, Khmer, Chinese and Japanese with their punctuation: written without blanks.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uff65\U00020000-\U0003ffff"
+_WORD = re.compile(rf"\n|[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+_ALONE = re.compile(f"[{_UNSPACED}]")
+_CLOSING = (".", "!", "?", "…", "。", "！", "？")
+
+
+def cut_sentences(text: str) -> tuple[list[str], np.ndarray]:
+    """Words of a text, lower-cased, and the number of the first word of each sentence."""
+    words: list[str] = []
+    closed: list[bool] = []
+    for word in _WORD.findall(text.lower()):
+        if word != "\n":
+            words.append(word)
+            closed.append(word.endswith(_CLOSING))
+        elif closed:
+            closed[-1] = True
+    n = len(words)
+    if not n:
+        return words, np.zeros(0, np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
+    starts = np.array([True, *closed[:-1]])
+    sentence = np.cumsum(starts)
+    lowest = np.zeros(n, bool)
+    lowest[NEIGHBOURS : n - NEIGHBOURS] = True
+    for k in range(1, NEIGHBOURS + 1):
+        together = sentence[k:] == sentence[:-k]
+        lowest[k:] &= together & (hashes[k:] < hashes[:-k])
+        lowest[:-k] &= together & (hashes[:-k] <= hashes[k:])
+    starts |= lowest
+    since = np.arange(n) - np.flatnonzero(starts)[np.cumsum(starts) - 1]
+    return words, np.flatnonzero(since % SENTENCE_WORDS == 0)
+
+
+def span_ends(sizes: np.ndarray) -> list[int]:
     """For each sentence the end of the span that starts there, or 0 where too little text follows."""
     total = np.concatenate(([0], np.cumsum(sizes)))
     enough = np.searchsorted(total, total[:-1] + SPAN_WORDS)
@@ -59,32 +81,33 @@ def span_ends(sizes: list[int]) -> list[int]:
 
 def hash_spans(text: str) -> tuple[np.ndarray, np.ndarray, int]:
     """Hash and length in sentences of each span (length 0: no span starts there), and the number of sentences."""
-    sentences = cut_sentences(text)
-    if not sentences:
+    words, starts = cut_sentences(text)
+    if not words:
         return np.zeros(0, np.int64), np.zeros(0, np.int32), 0
-    ends = span_ends([len(s) for s in sentences])
-    digests = [xxhash.xxh3_64_digest(" ".join(s)) for s in sentences]
+    weights = np.ones(len(words))
+    if not text.isascii():
+        weights[[k for k, word in enumerate(words) if _ALONE.match(word)]] = 0.5
+    ends = span_ends(np.add.reduceat(weights, starts))
+    edges = [*starts.tolist(), len(words)]
+    digests = [xxhash.xxh3_64_digest(" ".join(words[a:b])) for a, b in zip(edges, edges[1:])]
     hashes = b"".join([xxhash.xxh3_64_digest(b"".join(digests[k:end])) for k, end in enumerate(ends)])
     lengths = np.array([end - k if end else 0 for k, end in enumerate(ends)], np.int32)
-    return np.frombuffer(hashes, ">i8").astype(np.int64), lengths, len(sentences)
-
-
-def drop_sentences(text: str, removed: list[bool]) -> str:
-    """The text without the marked sentences (as ``cut_sentences`` numbers them) and the blanks behind them."""
-    kept, at = [], 0
-    sentence = words = 0
-    start = 0
-    for line in re.finditer(r"[^\n]*\n?", text):
-        spots = list(_WORD.finditer(text, line.start(), line.end()))
-        for k, spot in enumerate(spots):
-            words += 1
-            if words == SENTENCE_WORDS or spot[0].lower().endswith(_CLOSING) or k == len(spots) - 1:
-                until = spots[k + 1].start() if k + 1 < len(spots) else line.end()
-                if removed[sentence]:
-                    kept.append(text[at:start])
-                    at = until
-                start, words, sentence = until, 0, sentence + 1
-    return "".join(kept) + text[at:]
+    return np.frombuffer(hashes, ">i8").astype(np.int64), lengths, len(starts)
+
+
+def drop_sentences(text: str, starts: np.ndarray, removed: np.ndarray) -> str:
+    """The text without the marked sentences (``starts`` as from ``cut_sentences``) and the blanks behind them, up to the line's end."""
+    untils: list[int] = []  # where the next word of the line or the next line begins, for each word
+    open_ = False
+    for spot in _WORD.finditer(text):
+        line_end = spot[0] == "\n"
+        if open_:
+            untils.append(spot.end() if line_end else spot.start())
+        open_ = not line_end
+    if open_:
+        untils.append(len(text))
+    edges = [0, *(untils[k - 1] for k in starts[1:].tolist()), untils[-1]]
+    return "".join(text[a:b] for a, b, gone in zip(edges, edges[1:], removed.tolist()) if not gone) + text[edges[-1] :]
 
 
 def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,10 +139,11 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["spans"]):
-                marks = np.zeros(len(cut_sentences(text)), bool)
+                _, starts = cut_sentences(text)
+                marks = np.zeros(len(starts), bool)
                 for span in found if found is not None else ():
                     marks[span["at"] : span["at"] + span["length"]] = True
-                rows.append((doc_id, len(marks), int(marks.sum()), drop_sentences(text, marks.tolist()) if marks.any() else text))
+                rows.append((doc_id, len(marks), int(marks.sum()), drop_sentences(text, starts, marks) if marks.any() else text))
             yield pd.DataFrame(rows, columns=["doc_id", "n_sentences", "n_removed", "text"])
 
     id_type = plain.schema["doc_id"].dataType.simpleString()
