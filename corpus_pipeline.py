@@ -34,7 +34,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the digest of the text decoded from them."""
-    return byte_bpe.token_digests(docs)
+    return byte_bpe.encoded_texts(docs)
 
 
 STAGES = [

@@ -193,14 +193,19 @@ def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame
     return encoded.select("doc_id", "ids").mapInArrow(run, schema)
 
 
+def encoded_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Per row: doc_id, ids (as ``encode_documents`` returns them) and the digest of the text decoded from them."""
+    decoded = decode_tokens(encode_documents(docs, rank_file), rank_file)
+    return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def token_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Per row: doc_id, n_tokens, and digests of the ids and of the text decoded from them."""
-    decoded = decode_tokens(encode_documents(docs, rank_file), rank_file)
-    return decoded.select(
+    return encoded_texts(docs, rank_file).select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 

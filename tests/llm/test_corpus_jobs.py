@@ -273,4 +273,6 @@ def test_stages_keep_columns(spark, docs, benchmark, labels, tmp_path):
         kept = stage(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == docs.count()
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
+    ids = {(r["doc_id"], bytes(r["ids"])) for r in byte_bpe.encode_documents(docs).collect()}
+    assert len(encoded) == docs.count() and {(r["doc_id"], bytes(r["ids"])) for r in encoded} == ids
