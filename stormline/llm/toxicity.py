@@ -6,9 +6,10 @@ Here a disguised word is a noisy copy of a plain one:
 1. Letter statistics (how often a letter follows two others) are counted over
    every document.
 2. A disguised token is a lattice. Each symbol stands for the letters it can
-   imitate, a repeated one for one or two of them, and letters spaced out one by
-   one are read as a single word. Viterbi decoding picks the reading that is
-   likeliest under the letter statistics. A plain word has one path: itself.
+   imitate, a repeated one for one or two of them. Signs behind a word may also be
+   punctuation, signs before it are read both ways, and between letters spaced out
+   one by one a word may end. Viterbi decoding picks the reading that is likeliest
+   under the letter statistics. A plain word has one path: itself.
 3. The restored words are scored by a sum of weights, one for each learned word
    or word beginning that the document contains, and a logistic function.
 
@@ -75,8 +76,12 @@ _CLASS[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 _CLASS[128:] = 27
 
 _EDGES = ".,;:?\"'()[]{}<>|!*-_/\\"
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*]{1,2}[^\W_]){2,}(?!\w)")
-_DISGUISED = re.compile(r"[0-9@$!|+(*].*[a-z]|[a-z].*[0-9@$!|+(*]|(.)\1\1", re.S)
+#: Those of them that imitate no letter.
+_SILENT = "".join(c for c in _EDGES if c not in IMITATED)
+_SYMBOL = r"(?:[^\W_]|[@$!|+(])"
+_SPACED = re.compile(rf"(?<![^\s\"'(\[]){_SYMBOL}(?:[ .\-_*]{{1,3}}{_SYMBOL}){{2,}}(?!\w)")
+#: Letters with digits or signs, signs of two kinds, or a repeated symbol.
+_DISGUISED = re.compile(r"[0-9@$!|+(*].*[a-z]|[a-z].*[0-9@$!|+(*]|([@$!|+(*])\1*[@$!|+(*]*(?!\1)[@$!|+(*]|([a-z])\2|(.)\3\3", re.S)
 #: Distinct tokens a worker remembers before it starts afresh.
 MEMORY = 500_000
 
@@ -123,48 +128,74 @@ class Restorer:
                 runs.append((letters, len(match[0])))
         return runs
 
-    def restore(self, token: str) -> str:
-        """The likeliest plain word behind a lower-case token."""
-        best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        for letters, length in self.lattice(token):
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, word) in best.items():
+    def restore(self, token: str, spaced: bool = False) -> str:
+        """The likeliest plain word behind a lower-case token, or the likeliest words behind ``spaced`` letters."""
+        model, runs = self.model, self.lattice(token)
+        closing = len(self.lattice(token.rstrip(_EDGES))) if token[-1:] in _EDGES else len(runs)  # signs from here on may be punctuation
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+        for k, (letters, length) in enumerate(runs):
+            after = dict(best) if k >= closing else {}
+            begun = [(a, b, score, path) for (a, b), (score, path) in best.items()]
+            if spaced and k:
+                begun += [(b, 0, score + model[a][b][0], (path, " ")) for a, b, score, path in begun if b]
+            for a, b, score, path in begun:
                 for letter in letters:
                     kind = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                    once = score + self.model[a][b][kind]
-                    twice = once + self.model[b][kind][kind]
+                    once = score + model[a][b][kind]
                     # a run of one is one letter; of a longer run, all but the letters read are noise
-                    options = [((b, kind), once - NOISE_COST * (1 + (length == 2)) * (length > 1), word + letter)]
+                    options = [((b, kind), once - NOISE_COST * (1 + (length == 2)) * (length > 1), letter)]
                     if length > 1:
-                        options.append(((kind, kind), twice - NOISE_COST * (length > 2), word + letter * 2))
+                        noise = NOISE_COST * (length > 2)
+                        options.append(((kind, kind), once + model[b][kind][kind] - noise, letter * 2))
+                        if spaced:
+                            options.append(((0, kind), once + model[b][kind][0] + model[kind][0][kind] - noise, f"{letter} {letter}"))
                     for state, total, text in options:
                         if state not in after or total > after[state][0]:
-                            after[state] = (total, text)
-            best = after or best
-        return max((score + self.model[a][b][0], word) for (a, b), (score, word) in best.items())[1]
+                            after[state] = (total, (path, text))
+            best = after
+        path = max(((score + model[a][b][0], path) for (a, b), (score, path) in best.items()), key=lambda x: x[0])[1]
+        pieces = []
+        while path:
+            path, text = path
+            pieces.append(text)
+        return "".join(reversed(pieces))
 
 
 class _Plain(dict):
-    """The plain word behind each token, decoded at first use."""
+    """The plain words that each token can stand for, decoded at first use."""
 
     def __init__(self, model: np.ndarray) -> None:
         self.restorer = Restorer(model)
 
-    def __missing__(self, token: str) -> str:
+    def __missing__(self, token: str) -> tuple[str, ...]:
         if len(self) >= MEMORY:
             self.clear()
         bare = token.strip(_EDGES)
-        plain = self.restorer.restore(bare) if len(bare) <= 64 and _DISGUISED.search(bare) and not bare.isdecimal() else bare
-        self[token] = plain
+        signed = token.strip(_SILENT)
+        behind = signed.lstrip(_EDGES)  # without signs before the word
+        if bare.isdecimal() or not _DISGUISED.search(signed):
+            plain = (bare,)
+        elif signed != token:
+            plain = self[signed]
+        else:
+            plain = tuple(self.restorer.restore(t) for t in {behind, signed if behind else ""})
+        if len(token) <= 64:
+            self[token] = plain
         return plain
 
+    def spaced(self, letters: str) -> list[str]:
+        """The words behind letters that were spaced out one by one."""
+        parts = letters.split()
+        joined = "".join(parts) if all(len(p) == 1 for p in parts) else re.sub(r"[ .\-_*]", "", letters)
+        return [] if joined.isdecimal() else self.restorer.restore(joined, spaced=True).split()
+
 
 def restored_words(text: str, plain: _Plain) -> set[str]:
     """Distinct words of a text, lower-cased, with disguises undone."""
     text = text.lower()
-    words = set(map(plain.__getitem__, set(text.split())))
+    words = set(chain.from_iterable(map(plain.__getitem__, set(text.split()))))
     for match in _SPACED.finditer(text):
-        words.add(plain[re.sub(r"[ .\-_*]", "", match[0])])
+        words.update(plain.spaced(match[0]))
     words.discard("")
     return words
 
