@@ -27,11 +27,12 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A version with more nodes than this is not read to the driver.
 MAX_VERSION_NODES = 1_000_000
+EXPRESSION_NODES = 1_000
 
 
 @dataclass(frozen=True)
@@ -147,6 +148,21 @@ def load_ensembles(registry: DataFrame, nodes: DataFrame, versions: list[str] |
     return out
 
 
+NODE_SCHEMA = (
+    "version string, tree_id int, node_id int, feature string, threshold double, left_id int, right_id int, missing_left boolean, leaf_value double, cover double"
+)
+
+
+def node_table(spark: SparkSession, model: Ensemble) -> DataFrame:
+    """The trees as rows of ``model_nodes``."""
+    rows = [
+        (model.version, t, n.node_id, n.feature, n.threshold, n.left, n.right, n.missing_left, n.leaf_value, n.cover)
+        for t, nodes in model.trees.items()
+        for n in nodes.values()
+    ]
+    return spark.createDataFrame(rows, NODE_SCHEMA)
+
+
 def active_version(registry: DataFrame) -> str:
     rows = registry.where(F.col("status") == "active").select("version").collect()
     if len(rows) != 1:
@@ -231,17 +247,16 @@ def align_columns(df: DataFrame, model: Ensemble) -> DataFrame:
 
 
 def margin_expr(model: Ensemble) -> Column:
-    """base_margin + sum of the leaf values each tree reaches."""
-    return F.expr(margin_sql(model))
+    """base_margin + sum of the leaf values each tree reaches.
 
+    Up to ``EXPRESSION_NODES`` nodes the trees become one Spark expression. More would
+    exceed the size of a generated method, so they are walked per Arrow batch.
+    """
+    if sum(map(len, model.trees.values())) <= EXPRESSION_NODES:
+        return F.expr(margin_sql(model))
+    from stormline.operators.forest import batch_margin
 
-def margin_by_version(models: dict[str, Ensemble], version: Column) -> Column:
-    """Margin under the version named per row; NULL for an unknown version."""
-    expr = None
-    for name in sorted(models):
-        branch = margin_expr(models[name])
-        expr = F.when(version == F.lit(name), branch) if expr is None else expr.when(version == F.lit(name), branch)
-    return expr if expr is not None else F.lit(None).cast("double")
+    return batch_margin([model])
 
 
 # --- Exact Shapley attributions (path-dependent expectations) ---------------

@@ -129,3 +129,8 @@ def memo(spark: SparkSession, name: str, inputs: list[str], build):
     if key not in _MEMO:
         _MEMO[key] = build()
     return _MEMO[key]
+
+
+def remembered(spark: SparkSession, name: str, inputs: list[str]):
+    """The result that ``memo`` keeps under this name and input state, or None."""
+    return _MEMO.get((spark.sparkContext.applicationId, name, input_stamp(spark, inputs)))
