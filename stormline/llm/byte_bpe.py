@@ -29,7 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormline.llm.frames import corpus_table, id_and_text, slices, tokenizer_dir
+from stormline.llm.frames import Memory, corpus_table, id_and_text, slices, tokenizer_dir
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank file.
@@ -38,8 +38,8 @@ CHUNK_CHARS = 40_000
 OVERLAP_CHARS = 400
 #: Characters at a chunk's end that the pattern may still need to see ('ll is the longest look ahead).
 MARGIN = 3
-#: Distinct pre-tokens a worker remembers before it starts afresh.
-MEMORY = 400_000
+#: Bytes that a task may use to remember pre-tokens.
+MEMORY_BYTES = 32 << 20
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
@@ -83,18 +83,17 @@ class Codec:
         return b"".join(map(self.table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-class _Pieces(dict):
+class _Pieces(Memory):
     """Ids of each pre-token, computed at first use."""
 
     def __init__(self, encoding: tiktoken.Encoding) -> None:
+        super().__init__(MEMORY_BYTES)
         self.encoding = encoding
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
         ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
         if len(piece) <= 64:
-            self[piece] = ids
+            self.keep(piece, ids, len(ids))
         return ids
 
 
@@ -102,11 +101,12 @@ _CODEC: dict[int, Codec] = {}
 
 
 def codec(rank_file: bytes) -> Codec:
-    """One codec per worker and rank file."""
+    """One codec per worker and rank file, without what earlier tasks remembered."""
     key = hash(rank_file)
     if key not in _CODEC:
         _CODEC.clear()
         _CODEC[key] = Codec(rank_file)
+    _CODEC[key].pieces.clear()
     return _CODEC[key]
 
 
@@ -153,6 +153,7 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, id_col: str
         for part in slices(batches):
             ids = [own.encode(own.split(t)) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        own.pieces.clear()  # the worker may idle for long
 
     def split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks.value)

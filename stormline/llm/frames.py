@@ -59,6 +59,23 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+class Memory(dict):
+    """Results by text that a task has computed before. They are forgotten when they take more than ``limit`` bytes."""
+
+    def __init__(self, limit: int) -> None:
+        self.limit, self.held = limit, 0
+
+    def keep(self, text: str, result, result_bytes: int) -> None:
+        self.held += 200 + len(text) + result_bytes  # with what the entry and both objects take besides
+        if self.held > self.limit:
+            self.clear()
+        self[text] = result
+
+    def clear(self) -> None:
+        super().clear()
+        self.held = 0
+
+
 def tokenizer_dir() -> str:
     """Folder of the public vocabulary files, as the environment names it."""
     return os.environ["TOKENIZER_DIR"]

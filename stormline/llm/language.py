@@ -14,12 +14,12 @@ reaches the level from which nearly all of them were.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ ACCEPTED_PRECISION = 0.99
 FOLDS, HELD_OUT_FOLD = 4, 2
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _CLEAN = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower()], np.uint32)
 #: Bytes hashed at a time, so that a long text needs no more memory.
 BLOCK = 1 << 18

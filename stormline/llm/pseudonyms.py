@@ -1,6 +1,6 @@
 """Personal values replaced by pseudonyms of the same format.
 
-Card, phone and social security numbers, IP addresses, dates, mail addresses and
+Card, account, phone and social security numbers, IP addresses, dates, mail addresses and
 access keys are found by pattern and validated (check digit, real calendar day, octets).
 Each is numbered within its format and moved by a keyed permutation of that
 format, a Feistel network: a card becomes another valid card, a date another
@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import math
 import re
 import secrets
 import string
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -126,25 +129,69 @@ def address(found: re.Match[str], key: bytes) -> str | None:
     return ".".join(map(str, moved.to_bytes(4, "big")))
 
 
+@lru_cache(maxsize=1)
+def days_by_width() -> dict[tuple[int, int], list[int]]:
+    """All days from 1900 to 2099, grouped so that those of a group are written alike in every notation.
+
+    Months and days keep their number of digits, and days beyond 12 stay there, since they tell day and month apart.
+    """
+    groups: dict[tuple[int, int], list[int]] = defaultdict(list)
+    for number in range(FIRST_DAY, LAST_DAY + 1):
+        day = datetime.date.fromordinal(number)
+        groups[_width(day)].append(number)
+    return groups
+
+
+def _width(day: datetime.date) -> tuple[int, int]:
+    return day.month >= 10, (day.day >= 10) + (day.day > 12)
+
+
 def date(found: re.Match[str], key: bytes) -> str | None:
-    """Days from 1900 to 2099, in the order and with the signs in which they were written."""
+    """Days from 1900 to 2099, in the order and with the signs in which they were written.
+
+    With slashes the month comes first, unless only the other order gives a day. The
+    same day gets the same pseudonym in every notation.
+    """
     parts = re.split(r"([-./])", found[0])
-    if len(parts[0]) == 4:
-        order = (0, 2, 4)
-    elif parts[1] == "/":
-        order = (4, 0, 2)
-    else:
-        order = (4, 2, 0)
+    orders = [(0, 2, 4)] if len(parts[0]) == 4 else [(4, 0, 2), (4, 2, 0)] if parts[1] == "/" else [(4, 2, 0)]
+    for order in orders:
+        try:
+            day = datetime.date(*(int(parts[k]) for k in order))
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
+            return None
+        alike = days_by_width()[_width(day)]
+        moved = datetime.date.fromordinal(alike[permute(bisect_left(alike, day.toordinal()), len(alike), key, f"date {_width(day)}")])
+        for k, value in zip(order, (moved.year, moved.month, moved.day)):
+            parts[k] = str(value).zfill(len(parts[k]))
+        return "".join(parts)
+    return None
+
+
+def account(found: re.Match[str], key: bytes) -> str | None:
+    """International bank account numbers with valid check digits; the country stays."""
+    plain = found[0].replace(" ", "")
+
+    def remainder(checked: str) -> int:
+        return int("".join(str(int(c, 36)) for c in checked[4:] + checked[:4])) % 97
+
+    if remainder(plain) != 1:
+        return None
+    moved = permute_text(plain[4:], key, "account " + plain[:2])
+    fresh = iter(f"{plain[:2]}{98 - remainder(plain[:2] + '00' + moved):02d}{moved}")
+    return "".join(c if c == " " else next(fresh) for c in found[0])
+
+
+def long_address(found: re.Match[str], key: bytes) -> str | None:
+    """Version 6 addresses, written in their short form, so that all notations of one stay linked."""
     try:
-        day = datetime.date(*(int(parts[k]) for k in order)).toordinal()
+        value = ipaddress.IPv6Address(found[0])
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if value.is_loopback or value.is_unspecified:
         return None
-    moved = datetime.date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-    for k, value in zip(order, (f"{moved.year:04d}", f"{moved.month:02d}", f"{moved.day:02d}")):
-        parts[k] = value
-    return "".join(parts)
+    return str(ipaddress.IPv6Address(permute(int(value), 1 << 128, key, "address")))
 
 
 def mail(found: re.Match[str], key: bytes) -> str:
@@ -169,7 +216,9 @@ KINDS: list[tuple[str, str, Callable[[re.Match[str], bytes], str | None]]] = [
     ("key", r"(?P<name>AKIA)(?P<secret>[0-9A-Z]{16})\b", access_key),
     ("secret", r"(?P<name>(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?)(?P<secret>[^\s\"']{4,128})", access_key),
     ("secret", r"(?<![0-9A-Za-z])(?P<name>)(?P<secret>(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{32,64})(?![0-9A-Za-z])", access_key),
-    ("date", r"(?<![\d.])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d])", date),
+    ("date", r"(?<![\d.])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d])", date),
+    ("account", r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])", account),
+    ("address", r"(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,7}(?::?[0-9A-Fa-f]{1,4}){0,7}:{0,2}(?![\w:])", long_address),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", address),
     ("social security", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security),
     ("phone", r"(?<![\w+])(?P<country>\+1)(?P<local>(?:[ .()-]{0,2}\d){10})(?!\d)", phone),

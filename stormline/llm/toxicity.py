@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormline.llm.frames import corpus_table, id_and_text, keep_rows, slices, stored
+from stormline.llm.frames import Memory, corpus_table, id_and_text, keep_rows, slices, stored
 
 #: Letters that a digit or sign can imitate.
 IMITATED = {
@@ -82,8 +82,8 @@ _SYMBOL = r"(?:[^\W_]|[@$!|+(])"
 _SPACED = re.compile(rf"(?<![^\s\"'(\[]){_SYMBOL}(?:[ .\-_*]{{1,3}}{_SYMBOL}){{2,}}(?!\w)")
 #: Letters with digits or signs, signs of two kinds, or a repeated symbol.
 _DISGUISED = re.compile(r"[0-9@$!|+(*].*[a-z]|[a-z].*[0-9@$!|+(*]|([@$!|+(*])\1*[@$!|+(*]*(?!\1)[@$!|+(*]|([a-z])\2|(.)\3\3", re.S)
-#: Distinct tokens a worker remembers before it starts afresh.
-MEMORY = 500_000
+#: Bytes that a task may use to remember tokens and words.
+MEMORY_BYTES = 64 << 20
 
 
 def letter_statistics(docs: DataFrame) -> DataFrame:
@@ -161,15 +161,14 @@ class Restorer:
         return "".join(reversed(pieces))
 
 
-class _Plain(dict):
+class _Plain(Memory):
     """The plain words that each token can stand for, decoded at first use."""
 
     def __init__(self, model: np.ndarray) -> None:
+        super().__init__(MEMORY_BYTES)
         self.restorer = Restorer(model)
 
     def __missing__(self, token: str) -> tuple[str, ...]:
-        if len(self) >= MEMORY:
-            self.clear()
         bare = token.strip(_EDGES)
         signed = token.strip(_SILENT)
         behind = signed.lstrip(_EDGES)  # without signs before the word
@@ -180,7 +179,7 @@ class _Plain(dict):
         else:
             plain = tuple(self.restorer.restore(t) for t in {behind, signed if behind else ""})
         if len(token) <= 64:
-            self[token] = plain
+            self.keep(token, plain, 60 + len(token))
         return plain
 
     def spaced(self, letters: str) -> list[str]:
@@ -210,23 +209,26 @@ def _features(counts: Counter[str]) -> list[str]:
     return [f"{name}\t{level}" for name, n in counts.items() for level in LEVELS if n >= level]
 
 
-class _Learned(dict):
+class _Learned(Memory):
     """The beginnings of each word that carry a weight, looked up at first use."""
 
     def __init__(self, weights: dict[str, float]) -> None:
+        super().__init__(MEMORY_BYTES)
         self.names = {feature.split("\t")[0] for feature in weights}
 
     def __missing__(self, word: str) -> tuple[str, ...]:
-        if len(self) >= MEMORY:
-            self.clear()
-        self[word] = found = tuple(b for b in _beginnings(word) if b in self.names)
+        found = tuple(b for b in _beginnings(word) if b in self.names)
+        self.keep(word, found, 0)
         return found
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
-    """(text, label) of about ``per_class`` labelled documents of each class, drawn by a hash of doc_id."""
+    """(text, label) of about ``per_class`` labelled documents of each class, drawn by a hash of doc_id.
+
+    A document with both labels counts as toxic.
+    """
     known = labels.select("doc_id", F.col("toxic").alias("label")).where("label IS NOT NULL AND doc_id IS NOT NULL")
-    known = known.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) != HELD_OUT_FOLD).dropDuplicates(["doc_id"])
+    known = known.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) != HELD_OUT_FOLD).groupBy("doc_id").agg(F.max("label").alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.coalesce(*[F.when(F.col("label") == label, F.lit(min(1.0, per_class / n))) for label, n in sizes.items()], F.lit(0.0))
