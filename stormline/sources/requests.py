@@ -23,6 +23,8 @@ from stormline.spec import (
 )
 
 REQUEST_KEYS = ("request_id", "sent_ts", "client_id", "channel", "event_id", "model_version")
+# The parser's extensions that standard JSON doesn't have.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -44,12 +46,14 @@ def typed_requests(requests: DataFrame) -> DataFrame:
     # are skipped by the parser, and an unparseable body lands in _corrupt.
     schema = ", ".join(f"{f} VARIANT" for f in fields) + ", _corrupt STRING"
     # Whether the body is a JSON object is decided once per row (the body can be long).
-    # As the only element of an array it has to end where the text ends.
-    elements = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<_none:string>>")
-    opens_object = F.col("body").rlike(r"^[ \t\r\n]*\{") & (F.size(elements) == 1)
+    # Read as an array together with a mark that no body can foresee, it has to be
+    # one element that ends where the text ends.
+    mark = F.sha2(F.col("body"), 256)
+    elements = F.from_json(F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    opens_object = F.col("body").rlike(r"^[ \t\r\n]*\{") & (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == mark)
     parsed = requests.select(
         *REQUEST_KEYS,
-        F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("_s"),
+        F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **STRICT_JSON}).alias("_s"),
         opens_object.alias("_opens"),
     )
     parsed = parsed.select(

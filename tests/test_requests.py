@@ -4,6 +4,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stormline.sources.requests import distinct_requests, typed_requests, with_validity
 from stormline.spec import NON_NEGATIVE_FIELDS, PERCENT_FIELDS, REQUEST_NUMERIC_FIELDS, REQUEST_TEXT_FIELDS
@@ -92,6 +93,26 @@ def test_made_up_bodies(spark):
     _check(spark, df, ["1.0.0"])
 
 
+# Made up: what a lenient parser would let pass, and one valid body that ends like them.
+@pytest.mark.parametrize(
+    "body, valid",
+    [
+        ("{'RES_PRICE': 5}", False),
+        ('{"RES_PRICE": 5}] junk', False),
+        ('{"RES_PRICE": 5}, junk', False),
+        ('{"RES_PRICE": NaN}', False),
+        ('{"A":1},{"B":2}', False),
+        ("[1]", False),
+        ('{"RES_PRICE": 5, "NOTES": "]}"}', True),
+        (' {"RES_PRICE": 5} ', True),
+    ],
+)
+def test_only_json_objects_are_read(spark, body, valid):
+    df = spark.createDataFrame([(1, "c", "api", None, None, body)], "request_id bigint, client_id string, channel string, event_id bigint, model_version string, body string")
+    row = typed_requests(df.withColumn("sent_ts", F.current_timestamp())).first()
+    assert list(row["body_violations"]) == ([] if valid else ["body:malformed"]) and row["res_price"] == (5.0 if valid else None)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_tables_match_brute_force(spark, folder, request):
     d = request.getfixturevalue(folder)
