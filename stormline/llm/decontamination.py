@@ -16,7 +16,6 @@ bounded size; each block takes one pass, and the spans are merged per row.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.llm.fm_index import FMIndex
-from stormline.llm.frames import corpus_table, id_and_text, keep_rows, slices, with_row_key
+from stormline.llm.frames import corpus_table, id_and_text, keep_rows, slices, stored, with_row_key
 
 WINDOW_WORDS = 13
 #: A document is contaminated when hit words are at least one in so many.
 HIT_SHARE = 20
 #: Bytes of benchmark text sent to the tasks at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Words after which a task closes a shard (a document is never cut).
 SHARD_WORDS = 1 << 20
 
@@ -49,21 +48,29 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Windows:
-    """Distinct windows of a block of items, as word ids. Items without an id have windows that nobody owns."""
+    """Distinct windows of a block of items, as rows of word ids (0 behind the end of a short one), and the items that own them."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int) -> None:
         self.ids: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        self.names = sorted({item for item, _ in items if item is not None})
+        number = {name: k for k, name in enumerate(self.names)}
+        found, owners = [np.zeros((0, size), np.int32)], [np.zeros(0, np.int32)]
         for item, text in items:
-            ids = [self.ids.setdefault(w, len(self.ids) + 1) for w in words(text)]
-            for start in range(max(1, len(ids) - size + 1) if ids else 0):
-                owners[tuple(ids[start : start + size])].update(() if item is None else (item,))
-        self.owners = [sorted(o) for o in owners.values()]
-        self.lengths = np.array([len(w) for w in owners], np.int64)
-        self.phrases = np.zeros((len(owners), size), np.int64)
-        for row, window in enumerate(owners):
-            self.phrases[row, : len(window)] = window
-        self.shortest = int(self.lengths.min()) if len(owners) else 0
+            ids = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words(text)], np.int32)
+            if len(ids):
+                padded = np.concatenate((ids, np.zeros(max(0, size - len(ids)), np.int32)))
+                found.append(np.lib.stride_tricks.sliding_window_view(padded, size))
+                owners.append(np.full(len(found[-1]), number.get(item, -1), np.int32))
+        self.phrases, place = np.unique(np.concatenate(found), axis=0, return_inverse=True)
+        self.lengths = (self.phrases != 0).sum(axis=1)
+        self.shortest = int(self.lengths.min()) if len(self.lengths) else 0
+        owner = np.concatenate(owners)
+        owned = np.unique(np.stack((place.ravel()[owner >= 0], owner[owner >= 0]), axis=1), axis=0)
+        self.owners, self.starts = owned[:, 1], np.searchsorted(owned[:, 0], np.arange(len(self.lengths) + 1))
+
+    def items_of(self, window: int) -> list[str]:
+        """Ids of the items that have a window. Items without an id own nothing."""
+        return [self.names[k] for k in self.owners[self.starts[window] : self.starts[window + 1]]]
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -108,16 +115,16 @@ def search_shard(texts: list[list[int]], windows: Windows) -> list[tuple[list[tu
         doc = np.searchsorted(starts, at, side="right") - 1
         for d, first, w in zip(doc.tolist(), (at - starts[doc]).tolist(), window.tolist()):
             spans[d].append((first, first + int(windows.lengths[w])))
-            items[d].update(windows.owners[w])
+            items[d].update(windows.items_of(w))
     return [(merge_spans(s), sorted(i)) for s, i in zip(spans, items)]
 
 
 def _search_block(docs: DataFrame, items: list[tuple[str | None, str | None]], size: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast(Windows(items, size))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(shared.value, size)
+        windows = shared.value
         known = windows.ids.get
         keys: list = []
         texts: list[list[int]] = []
@@ -166,8 +173,11 @@ def find_passages(
         return _search_block(plain, [tuple(r) for r in asked.collect()], size)
     keyed = with_row_key(plain)
     rows = keyed.select(F.col("_row_key").alias("doc_id"), "text")
-    blocks = [asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == k) for k in range(n_blocks)]
-    every = reduce(DataFrame.union, [_search_block(rows, [tuple(r) for r in block.collect()], size) for block in blocks])
+    parts = []
+    for k in range(n_blocks):  # written one by one, so that only one block is in memory
+        block = asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == k)
+        parts.append(stored(_search_block(rows, [tuple(r) for r in block.collect()], size), "benchmark-spans"))
+    every = reduce(DataFrame.union, parts)
     merged = F.pandas_udf(_merge_all, "array<struct<first:int,until:int>>")
     found = every.groupBy(F.col("doc_id").alias("_row_key")).agg(
         F.max("n_words").alias("n_words"),

@@ -3,16 +3,16 @@
 Texts are equal when identical after lower-casing A-Z only (NULL counts as
 empty). Of equal texts the row with the largest doc_id stays.
 
-1. Every text is hashed to 64 bits. Grouping by hash *and* text compares the
-   bytes, so texts that merely share a hash become separate entries. The
-   grouping combines copies before the shuffle, so a text that makes up a third
-   of the corpus costs no task more than the others.
+1. Every text is hashed to 64 bits, and the distinct hashes are counted.
 2. The directory has one slot per hash prefix. It doubles (one more bit of
    prefix) until no bucket is overfull; slots whose buckets are small enough to
    stay together share one, as in any extendible hash table.
-3. Entries move to the task that owns their bucket, which chains the entries
-   that share a hash and writes the bucket's files to the shared folder.
-4. Each document looks its entry up by hash and digest.
+3. Each text goes to the bucket that the directory names. There texts are compared
+   byte by byte: those that merely share a hash become separate entries of one
+   chain. Copies are combined before the shuffle, so a text that makes up a third
+   of the corpus costs no task more than the others.
+4. The task that owns a bucket chains its entries and writes its files to the
+   shared folder. Each document looks itself up in its bucket's chain.
 
 Everything is DataFrame expressions. Rows that repeat a doc_id are answered
 one by one, and an empty table gives an empty result.
@@ -21,6 +21,7 @@ one by one, and an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +35,7 @@ BUCKET_CAPACITY = 200_000
 MAX_DEPTH = 62
 
 
-def entries(docs: DataFrame) -> DataFrame:
-    """One row per distinct text: hash, digest, n_bytes, keep_id (largest doc_id) and group_size."""
-    content = lower_ascii(F.col("text"))
-    keyed = docs.select("doc_id", content.alias("content")).withColumn("hash", F.xxhash64("content"))
-    groups = keyed.groupBy("hash", "content").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return groups.select(
-        "hash", F.sha2(F.col("content"), 256).alias("digest"), F.octet_length("content").alias("n_bytes"), "keep_id", "group_size"
-    )
+Hash = Callable[[Column], Column]
 
 
 def slot(hash_col: str, depth: int) -> Column:
@@ -49,15 +43,15 @@ def slot(hash_col: str, depth: int) -> Column:
     return F.shiftrightunsigned(F.col(hash_col), 64 - depth) if depth else F.lit(0).cast("bigint")
 
 
-def directory(index_entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, int]:
-    """(slot, bucket) rows and the global depth: the shortest prefixes whose buckets hold at most ``capacity``.
+def directory(hashes: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, int]:
+    """(slot, bucket) rows for the distinct ``hashes`` and the global depth: the shortest prefixes whose buckets hold at most ``capacity``.
 
     A bucket is named by its own prefix with a leading 1 bit, so names of different lengths never meet.
     """
-    total = index_entries.count()
-    depth = max(0, math.ceil(math.log2(max(total, 1) / capacity)))
+    total = hashes.count()
+    depth = max(1, math.ceil(math.log2(max(total, 1) / capacity)))
     while True:
-        sizes = index_entries.groupBy(slot("hash", depth).alias("slot")).agg(F.count("*").alias("n"))
+        sizes = hashes.groupBy(slot("hash", depth).alias("slot")).agg(F.count("*").alias("n"))
         if depth >= MAX_DEPTH or sizes.where(F.col("n") > capacity).isEmpty():
             break
         depth += 1
@@ -68,23 +62,26 @@ def directory(index_entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> tupl
     return slots, depth
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """The index on shared files: bucket, hash, chain (place among entries of one hash), digest, keep_id, group_size."""
-    found = stored(entries(docs), "dedup-entries")
-    slots, depth = directory(found, capacity)
-    placed = found.withColumn("slot", slot("hash", depth)).join(slots, "slot").drop("slot")
-    owned = placed.repartition("bucket")
-    chain = F.row_number().over(Window.partitionBy("bucket", "hash").orderBy("digest", "keep_id"))
-    return stored(owned.withColumn("chain", chain), "dedup-index", ["bucket"])
+def build_index(docs: DataFrame, capacity: int = BUCKET_CAPACITY, hash_of: Hash = F.xxhash64) -> DataFrame:
+    """The index on shared files: bucket, hash, chain (place among the texts of one hash), digest, keep_id, group_size."""
+    content = lower_ascii(F.col("text"))
+    keyed = docs.select("doc_id", content.alias("content")).withColumn("hash", hash_of(F.col("content")))
+    slots, depth = directory(stored(keyed.select("hash").distinct(), "dedup-hashes"), capacity)
+    # the directory has at most a few rows per full bucket
+    placed = keyed.withColumn("slot", slot("hash", depth)).join(F.broadcast(stored(slots, "dedup-directory")), "slot")
+    groups = placed.groupBy("bucket", "hash", "content").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    entries = groups.select("bucket", "hash", F.sha2(F.col("content"), 256).alias("digest"), "keep_id", "group_size")
+    chain = F.row_number().over(Window.partitionBy("bucket", "hash").orderBy("digest"))
+    return stored(entries.repartition("bucket").withColumn("chain", chain), "dedup-index", ["bucket"])
 
 
-def assign_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_CAPACITY) -> DataFrame:
+def assign_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_CAPACITY, hash_of: Hash = F.xxhash64) -> DataFrame:
     """Per row: doc_id, keep_id, group_size, kept and text_sha256 (of the lower-cased text)."""
     plain = id_and_text(docs, id_col, text_col)
-    index = build_index(plain, capacity).select("hash", "digest", "keep_id", "group_size")
+    index = build_index(plain, capacity, hash_of).select("hash", "digest", "keep_id", "group_size")
     content = lower_ascii(F.col("text"))
     asked = plain.select("doc_id", content.alias("content")).select(
-        "doc_id", F.xxhash64("content").alias("hash"), F.sha2(F.col("content"), 256).alias("digest")
+        "doc_id", hash_of(F.col("content")).alias("hash"), F.sha2(F.col("content"), 256).alias("digest")
     )
     return asked.join(index, ["hash", "digest"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")

@@ -87,7 +87,7 @@ class FMIndex:
             live = np.flatnonzero((step < lengths) & (low < high))
             if not len(live):
                 break
-            word = phrases[live, lengths[live] - 1 - step]
+            word = phrases[live, lengths[live] - 1 - step].astype(np.int64)
             low[live] = self.first[word] + self.ranks.rank(word, low[live])
             high[live] = self.first[word] + self.ranks.rank(word, high[live])
         return low, np.maximum(low, high)

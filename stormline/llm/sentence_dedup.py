@@ -12,8 +12,9 @@ and the hashes of the whole corpus meet in one aggregation. The first place of a
 span, by doc_id and position, stays. Sentences covered by a span anywhere else are
 removed.
 
-Only hashes and places are shuffled, and a span that occurs in a third of all
-documents is counted before the shuffle, so it burdens no task.
+Most spans occur once. So hashes are counted alone first, and only places of
+repeated spans go on. The few most frequent spans never meet in one task: their
+first places are found by partial aggregation and sent to all tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormline.llm.frames import corpus_table, id_and_text, slices, stored
@@ -37,6 +38,9 @@ SENTENCE_WORDS = 12
 #: Words on either side that a word's hash must undercut to start a sentence.
 NEIGHBOURS = 3
 
+#: A span with more than one in so many of all repeated places is handled in every task.
+MOST_FREQUENT = 5_000
+
 #: Thai to Burmese, Khmer, Chinese and Japanese with their punctuation: written without blanks.
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uff65\U00020000-\U0003ffff"
 _WORD = re.compile(rf"\n|[{_UNSPACED}]|[^\s{_UNSPACED}]+")
@@ -110,6 +114,23 @@ def drop_sentences(text: str, starts: np.ndarray, removed: np.ndarray) -> str:
     return "".join(text[a:b] for a, b, gone in zip(edges, edges[1:], removed.tolist()) if not gone) + text[edges[-1] :]
 
 
+def repeated_places(spans: DataFrame) -> DataFrame:
+    """key, at and length of every place of a repeated span but its first."""
+    places = spans.select("key", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("at", "found")).where("found.lengths > 0")
+    places = places.select(F.col("found.hashes").alias("span"), "key", "at", F.col("found.lengths").alias("length"))
+    counts = stored(places.groupBy("span").count().where("count > 1"), "repeated-spans")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = counts.where(F.col("count") * MOST_FREQUENT > total).select("span")  # fewer than MOST_FREQUENT rows
+
+    place = F.struct("key", "at")
+    common = places.join(F.broadcast(frequent), "span")
+    firsts = stored(common.groupBy("span").agg(F.min(place).alias("first")), "frequent-spans")
+    again = places.join(F.broadcast(firsts), "span")
+    others = places.join(counts.where(F.col("count") * MOST_FREQUENT <= total).select("span"), "span")
+    others = others.withColumn("first", F.min(place).over(Window.partitionBy("span")))
+    return again.unionByName(others).where(place != F.col("first")).select("key", "at", "length")
+
+
 def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id, n_sentences, n_removed, and text without the sentences of repeated spans.
 
@@ -128,11 +149,7 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     hashed = plain.select("key", "text").mapInArrow(run, f"key {key_type}, hashes array<bigint>, lengths array<int>")
     spans = stored(hashed, "sentence-spans")
-    places = spans.select("key", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("at", "span")).where("span.lengths > 0")
-    places = places.select(F.col("span.hashes").alias("span"), "key", "at", F.col("span.lengths").alias("length"))
-    first = places.groupBy("span").agg(F.min(F.struct("key", "at")).alias("first"), F.max(F.struct("key", "at")).alias("last"))
-    again = places.join(first.where("first != last"), "span").where(F.struct("key", "at") != F.col("first"))
-    removed = again.groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
+    removed = repeated_places(spans).groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
     joined = plain.join(removed, "key", "left")
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

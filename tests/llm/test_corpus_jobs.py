@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stormline.llm import byte_bpe, decontamination, exact_dedup, language, line_dedup, pseudonyms, sentence_dedup, simhash, suffix_dedup, toxicity
@@ -78,8 +79,10 @@ def test_exact_copies(docs, spark):
     groups = defaultdict(list)
     for r in docs.collect():
         groups[lower[r["doc_id"]]].append(r["doc_id"])
-    for capacity in (exact_dedup.BUCKET_CAPACITY, 2):  # the second makes the directory double
-        for r in exact_dedup.assign_copies(docs, capacity=capacity).collect():
+    colliding = lambda text: F.xxhash64(F.char_length(text) % 3)
+    # the second makes the directory double, the third makes chains of different texts
+    for capacity, hash_of in ((exact_dedup.BUCKET_CAPACITY, F.xxhash64), (2, F.xxhash64), (2, colliding)):
+        for r in exact_dedup.assign_copies(docs, capacity=capacity, hash_of=hash_of).collect():
             group = groups[lower[r["doc_id"]]]
             keep = max((i for i in group if i is not None), default=None)
             assert (r["keep_id"], r["group_size"], r["kept"]) == (keep, len(group), r["doc_id"] == keep)
@@ -184,6 +187,21 @@ def test_repeated_strings(docs, monkeypatch, together):
     assert Counter((bytes(r["kept"]), r["n_bytes"], r["n_removed"]) for r in suffix_dedup.drop_repeated_bytes(docs).collect()) == want
 
 
+@pytest.mark.parametrize("most_frequent", [sentence_dedup.MOST_FREQUENT, 4])
+def test_removed_places_equal_a_plain_search(docs, monkeypatch, most_frequent):
+    """Every span hashed and compared in one loop, over all rows at once."""
+    monkeypatch.setattr(sentence_dedup, "MOST_FREQUENT", most_frequent)
+    rows = sorted({(r["doc_id"] is not None, r["doc_id"] or 0, r["text"] or "") for r in docs.collect()})
+    first, gone = {}, defaultdict(set)
+    for row in rows:
+        hashes, lengths, _ = sentence_dedup.hash_spans(row[2])
+        for at, (span, length) in enumerate(zip(hashes.tolist(), lengths.tolist())):
+            if length and first.setdefault(span, (row, at)) != (row, at):
+                gone[row].update(range(at, at + length))
+    found = {((r["doc_id"] is not None), r["doc_id"] or 0, r["n_removed"]) for r in sentence_dedup.drop_repeated_spans(docs).collect()}
+    assert found == {(*row[:2], len(gone[row])) for row in rows} and any(gone.values())
+
+
 def test_repeated_sentences_stay_once(spark):
     rng = random.Random(9)
     passage = prose(rng, 60)
