@@ -13,8 +13,8 @@ span, by doc_id and position, stays. Sentences covered by a span anywhere else a
 removed.
 
 Most spans occur once. So hashes are counted alone first, and only places of
-repeated spans go on. The few most frequent spans never meet in one task: their
-first places are found by partial aggregation and sent to all tasks.
+repeated spans go on. Places of the few most frequent spans are never shuffled:
+each task finds the first ones that it holds, and gets the first ones of all.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stormline.llm.frames import corpus_table, id_and_text, slices, stored
 
@@ -115,20 +117,63 @@ def drop_sentences(text: str, starts: np.ndarray, removed: np.ndarray) -> str:
 
 
 def repeated_places(spans: DataFrame) -> DataFrame:
-    """key, at and length of every place of a repeated span but its first."""
+    """key and (at, length) of every place of a repeated span but its first; a document can have two rows."""
     places = spans.select("key", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("at", "found")).where("found.lengths > 0")
     places = places.select(F.col("found.hashes").alias("span"), "key", "at", F.col("found.lengths").alias("length"))
     counts = stored(places.groupBy("span").count().where("count > 1"), "repeated-spans")
     total = counts.agg(F.sum("count")).first()[0] or 0
     frequent = counts.where(F.col("count") * MOST_FREQUENT > total).select("span")  # fewer than MOST_FREQUENT rows
 
+    others = places.join(F.broadcast(frequent), "span", "left_anti").join(counts, "span")
     place = F.struct("key", "at")
-    common = places.join(F.broadcast(frequent), "span")
-    firsts = stored(common.groupBy("span").agg(F.min(place).alias("first")), "frequent-spans")
-    again = places.join(F.broadcast(firsts), "span")
-    others = places.join(counts.where(F.col("count") * MOST_FREQUENT <= total).select("span"), "span")
-    others = others.withColumn("first", F.min(place).over(Window.partitionBy("span")))
-    return again.unionByName(others).where(place != F.col("first")).select("key", "at", "length")
+    others = others.withColumn("first", F.min(place).over(Window.partitionBy("span"))).where(place != F.col("first"))
+    others = others.groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
+    return others.unionByName(frequent_places(spans, np.sort([r["span"] for r in frequent.collect()])))
+
+
+def frequent_places(spans: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """key and (at, length) of every place but the first of the given spans, a row per document that has some."""
+    key_type = spans.schema["key"].dataType.simpleString()
+
+    def hits(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple, list[tuple[int, int, int]]]]:
+        """Row, comparable key, and (span, at, length) of each frequent span in it."""
+        hashes, lengths = batch.column("hashes"), batch.column("lengths").flatten().to_numpy()
+        values, starts = hashes.flatten().to_numpy(), np.cumsum(np.concatenate(([0], pa.compute.list_value_length(hashes).to_numpy())))
+        found = np.flatnonzero(np.isin(values, frequent) & (lengths > 0))
+        rows = np.searchsorted(starts, found, side="right") - 1
+        for row in np.unique(rows).tolist():
+            own = found[np.searchsorted(rows, row) : np.searchsorted(rows, row, side="right")]
+            key = batch.column("key")[row].as_py()
+            places = zip(values[own].tolist(), (own - starts[row]).tolist(), lengths[own].tolist())
+            yield row, (key["doc_id"] is not None, key["doc_id"], key["hash"]), list(places)
+
+    def find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: dict[int, tuple] = {}
+        for batch in batches:
+            for _, key, places in hits(batch):
+                for span, at, _ in places:
+                    if span not in first or (key, at) < first[span]:
+                        first[span] = (key, at)
+        keys = [{"doc_id": key[1], "hash": key[2]} for key, _ in first.values()]
+        kind = pa.struct([("doc_id", arrow_type), ("hash", pa.int64())])
+        yield pa.RecordBatch.from_arrays([pa.array(list(first), pa.int64()), pa.array(keys, kind), pa.array([at for _, at in first.values()], pa.int32())], ["span", "key", "at"])
+
+    arrow_type = to_arrow_type(spans.schema["key"].dataType["doc_id"].dataType)
+    found = spans.mapInArrow(find_first, f"span bigint, key {key_type}, at int")
+    firsts = found.groupBy("span").agg(F.min(F.struct("key", "at")).alias("first")).collect()  # fewer than MOST_FREQUENT rows
+    first = {r["span"]: ((r["first"]["key"]["doc_id"] is not None, r["first"]["key"]["doc_id"], r["first"]["key"]["hash"]), r["first"]["at"]) for r in firsts}
+
+    def all_but_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, lists = [], []
+            for row, key, places in hits(batch):
+                if kept := [{"at": at, "length": length} for span, at, length in places if first[span] != (key, at)]:
+                    rows.append(row)
+                    lists.append(kept)
+            kind = pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows, pa.int32())), pa.array(lists, kind)], ["key", "spans"])
+
+    return spans.mapInArrow(all_but_first, f"key {key_type}, spans array<struct<at:int,length:int>>")
 
 
 def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,7 +194,7 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     hashed = plain.select("key", "text").mapInArrow(run, f"key {key_type}, hashes array<bigint>, lengths array<int>")
     spans = stored(hashed, "sentence-spans")
-    removed = repeated_places(spans).groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
+    removed = repeated_places(spans).groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     joined = plain.join(removed, "key", "left")
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
