@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.operators import drift as DR
+from stormline.operators.split import temporal_split
 from stormline.plans import datasets as D
 from stormline.plans.request_queries import valid_requests
-from stormline.session import materialize, shared_table, work_dir
+from stormline.plans.training import new_version
+from stormline.session import ensure_checkpoint_dir, materialize, shared_table, work_dir
+from stormline.sources.bundle import Bundle, load_bundle, save_bundle
 from stormline.sources.tables import table_path
 from stormline.spec import NUMERIC_FEATURES
 
@@ -51,6 +54,22 @@ def mean_shift_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DR.mean_shift(stats, valid_requests(spark, tables_dir))
 
 
+def stored_reference_drift(spark: SparkSession, tables_dir: str, cut_ts: str = "2014-01-01 00:00:00") -> DataFrame:
+    """Mean-shift drift of later events and of requests, per year, against statistics stored with a model bundle.
+
+    The statistics cover the events before ``cut_ts`` and are read back from the
+    bundle, so data that arrives later never changes them.
+    """
+    split = temporal_split(D.labelled_features(spark, tables_dir), cut_ts)
+    root, version = work_dir(spark, "bundles"), new_version()
+    save_bundle(spark, root, Bundle(version, drift_reference=DR.drift_reference(split.where("split = 'train'"))))
+    reference = load_bundle(spark, root, version).drift_reference
+    events = split.where("split = 'test'").withColumn("year", F.year("event_ts"))
+    requests = valid_requests(spark, tables_dir).withColumn("year", F.year("sent_ts"))
+    found = [DR.mean_shift(reference, rows, keys=["year"]).select(F.lit(source).alias("source"), "*") for source, rows in (("events", events), ("requests", requests))]
+    return found[0].unionByName(found[1])
+
+
 def ks_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DR.ks_table(DR.cdf_statistics(sides(spark, tables_dir).long))
 
@@ -124,9 +143,12 @@ def archive_drift_table(table: DataFrame, root: str, now: datetime | None = None
 
 
 def drift_retrain_check(spark: SparkSession, tables_dir: str, report_root: str | None = None) -> DataFrame:
-    """The monitoring job: drift table archived under a run stamp, then the retrain decision."""
+    """The monitoring job: drift table archived under a run stamp, then the retrain decision.
+
+    All runs append to one archive, by default a folder below the shared checkpoint folder.
+    """
     table = materialize(drift_table(spark, tables_dir), "drift-table")
-    archive_drift_table(table, report_root or os.path.join(work_dir(spark, "drift-reports"), "reports"))
+    archive_drift_table(table, report_root or os.path.join(ensure_checkpoint_dir(spark), "drift-reports"))
     return retrain_decision(table)
 
 

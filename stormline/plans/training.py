@@ -248,7 +248,7 @@ def stored_boosted_model(spark: SparkSession, tables_dir: str, params: BoostedPa
         version, root = new_version(), work_dir(spark, "bundles")
         model = Ensemble(version, fitted.model.base_margin, fitted.model.trees)
         pre = shared_training_data(spark, tables_dir).preprocessor
-        save_bundle(spark, root, Bundle(version, pre, None, model, pre.vocabulary_frame(spark), None, None))
+        save_bundle(spark, root, Bundle(version, pre, boosted=model, feature_names=pre.vocabulary_frame(spark)))
         return root, version
 
     return load_bundle(spark, *memo(spark, f"stored-boosted-{params}", [table_path(tables_dir, "outage_events")], build))

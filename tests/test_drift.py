@@ -153,3 +153,40 @@ def test_numeric_histograms_match_pandas(spark, small_dir):
             assert row["share"] == pytest.approx((idx == b).mean(), abs=1e-12)
             assert row["lower"] == pytest.approx(lo + b * (hi - lo) / 10, abs=1e-9)
         assert sum(1 for k in got if k[0] == side) == len(np.unique(idx))
+
+
+def test_later_data_is_compared_with_the_stored_statistics(spark, small_dir, tmp_path):
+    """Against pandas; then all later events and the requests change, and the reference must not."""
+    import pandas as pd
+
+    from stormline.plans import datasets, drift_queries
+    from stormline.sources.tables import read_table, table_path
+
+    got = {(r["source"], r["year"], r["feature"]): r for r in drift_queries.stored_reference_drift(spark, small_dir).collect()}
+    events = datasets.labelled_features(spark, small_dir).where("event_ts is not null").select("event_ts", "res_price", "demand_per_1k_cust").toPandas()
+    old = events[events["event_ts"] < pd.Timestamp("2014-01-01")]
+    for feature in ("res_price", "demand_per_1k_cust"):
+        for year, rows in events[events["event_ts"] >= pd.Timestamp("2014-01-01")].groupby(events["event_ts"].dt.year):
+            r = got["events", year, feature]
+            z = abs(rows[feature].mean() - old[feature].mean()) / old[feature].std()
+            assert r["z"] == pytest.approx(z, rel=1e-9) and r["status"] == ("alert" if z >= 3.5 else "warn" if z >= 2 else "ok")
+    assert {s for s, _, _ in got} == {"events", "requests"}
+
+    moved = read_table(spark, small_dir, "outage_events").withColumn("res_price", F.expr("if(event_ts >= '2014-01-01', res_price + 1000, res_price)"))
+    moved.write.parquet(table_path(str(tmp_path), "outage_events"))
+    for name in ("risk_requests", "model_registry"):
+        read_table(spark, small_dir, name).write.parquet(table_path(str(tmp_path), name))
+    after = {(r["source"], r["year"], r["feature"]): r for r in drift_queries.stored_reference_drift(spark, str(tmp_path)).collect()}
+    assert all(after[k]["z"] == pytest.approx(r["z"], rel=1e-9) for k, r in got.items() if k[0] == "requests" and r["z"] is not None)
+    assert all(after[k]["status"] == "alert" for k in got if k[0] == "events" and k[2] == "res_price")
+
+
+def test_drift_reports_pile_up(spark, tmp_path):
+    from datetime import datetime
+
+    from stormline.plans.drift_queries import archive_drift_table
+
+    table = spark.createDataFrame([("res_price", True)], "feature string, drift_detected boolean")
+    for hour in (1, 2):
+        archive_drift_table(table, str(tmp_path / "reports"), datetime(2025, 1, 1, hour))
+    assert spark.read.json(str(tmp_path / "reports")).select("run_ts").distinct().count() == 2
