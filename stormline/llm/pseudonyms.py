@@ -218,7 +218,7 @@ KINDS: list[tuple[str, str, Callable[[re.Match[str], bytes], str | None]]] = [
     ("secret", r"(?<![0-9A-Za-z])(?P<name>)(?P<secret>(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{32,64})(?![0-9A-Za-z])", access_key),
     ("date", r"(?<![\d.])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d])", date),
     ("account", r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])", account),
-    ("address", r"(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,7}(?::?[0-9A-Fa-f]{1,4}){0,7}:{0,2}(?![\w:])", long_address),
+    ("address", r"(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])", long_address),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", address),
     ("social security", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security),
     ("phone", r"(?<![\w+])(?P<country>\+1)(?P<local>(?:[ .()-]{0,2}\d){10})(?!\d)", phone),
