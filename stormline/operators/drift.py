@@ -1,11 +1,12 @@
 """Distribution drift between a reference table and a current table.
 
-Both sides are unpivoted into one long table of (feature, side, value) and
-every statistic comes from grouped counts of that table in a few passes: the
-per-value counts feed KS and Wasserstein through ``running_totals``, the
-per-level counts feed chi-square, Jensen-Shannon and the proportion test.
-Only per-feature summary rows (one per feature) reach the p-value helpers.
-NULL (and NaN) values are ignored by every test.
+Both sides are counted once into one small table: a row per feature and
+distinct value, with its count on either side. Every statistic reads those
+counts. KS and Wasserstein go through ``running_totals``; chi-square,
+Jensen-Shannon and the proportion test compare the counts level by level.
+``keys`` name further columns of the counts (such as the day of the current
+side); every statistic is then computed per key. NULL and NaN values are
+ignored by every test.
 """
 
 from __future__ import annotations
@@ -26,65 +27,60 @@ DISTANCE_THRESHOLD = 0.1
 SMALL_REFERENCE_ROWS = 1000
 
 
-def long_values(
-    reference: DataFrame,
-    current: DataFrame,
-    numeric: Sequence[str] = NUMERIC_FEATURES,
-    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+def side_values(
+    df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """(feature, kind, side, num, level) for every non-NULL value of both sides.
-
-    ``level`` is the text of the value (for numeric features the double's
-    text), so every feature can also be treated as categorical.
-    """
-
-    def side_long(df: DataFrame, side: str) -> DataFrame:
-        entries = [
-            F.struct(F.lit(f).alias("feature"), F.lit("num").alias("kind"), F.col(f).cast("double").alias("num"), F.lit(None).cast("string").alias("str"))
-            for f in numeric
-        ] + [
-            F.struct(F.lit(f).alias("feature"), F.lit("cat").alias("kind"), F.lit(None).cast("double").alias("num"), F.col(f).cast("string").alias("str"))
-            for f in categorical
-        ]
-        return df.select(F.inline(F.array(*entries))).select(
-            "feature",
-            "kind",
-            F.lit(side).alias("side"),
-            F.when(~F.isnan("num"), F.col("num")).alias("num"),
-            "str",
-        )
+    """(*keys, feature, kind, num, text) for every non-NULL value."""
+    entries = [
+        F.struct(F.lit(f).alias("feature"), F.lit("num").alias("kind"), F.col(f).cast("double").alias("num"), F.lit(None).cast("string").alias("text"))
+        for f in numeric
+    ] + [
+        F.struct(F.lit(f).alias("feature"), F.lit("cat").alias("kind"), F.lit(None).cast("double").alias("num"), F.col(f).cast("string").alias("text"))
+        for f in categorical
+    ]
+    return df.select(*keys, F.inline(F.array(*entries))).where((F.col("num").isNotNull() & ~F.isnan("num")) | F.col("text").isNotNull())
 
-    both = side_long(reference, REFERENCE).unionByName(side_long(current, CURRENT))
-    return both.select(
-        "feature", "kind", "side", "num", F.coalesce(F.col("str"), F.col("num").cast("string")).alias("level")
-    ).where(F.col("level").isNotNull())
 
+def side_counts(
+    df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES, keys: Sequence[str] = ()
+) -> DataFrame:
+    """(*keys, feature, kind, num, level, n): how often each non-NULL value occurs.
 
-def _side_counts(side: Column) -> list[Column]:
-    return [
-        F.sum(F.when(side == REFERENCE, 1).otherwise(0)).cast("bigint").alias("n_ref"),
-        F.sum(F.when(side == CURRENT, 1).otherwise(0)).cast("bigint").alias("n_cur"),
-    ]
+    ``level`` is the text of the value (for numeric features the double's
+    text), so every feature can also be treated as categorical. Values are
+    counted before the shuffle, so a common one costs a row per task.
+    """
+    counts = side_values(df, numeric, categorical, keys).groupBy(*keys, "feature", "kind", "num", "text").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(*keys, "feature", "kind", "num", F.coalesce("text", F.col("num").cast("string")).alias("level"), "n")
 
 
-def level_counts(long: DataFrame) -> DataFrame:
-    """(feature, kind, level, num, n_ref, n_cur) per distinct value."""
-    return long.groupBy("feature", "kind", "level").agg(F.min("num").alias("num"), *_side_counts(F.col("side")))
+def pair_counts(reference: DataFrame, current: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(*keys, feature, kind, num, level, n_ref, n_cur) from the ``side_counts`` of both sides."""
+    none = F.lit(0).cast("bigint")
+    both = reference.withColumns({"n_ref": F.col("n"), "n_cur": none}).drop("n").unionByName(
+        current.withColumns({"n_ref": none, "n_cur": F.col("n")}).drop("n")
+    )
+    return both.groupBy(*keys, "feature", "kind", "num", "level").agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
 
 
-def numeric_counts(long: DataFrame) -> DataFrame:
-    return long.where(F.col("kind") == "num").groupBy("feature", "num").agg(*_side_counts(F.col("side")))
+def value_counts(
+    reference: DataFrame, current: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES
+) -> DataFrame:
+    """The counts of two tables, as every statistic here reads them."""
+    return pair_counts(side_counts(reference, numeric, categorical), side_counts(current, numeric, categorical))
 
 
-def cdf_statistics(long: DataFrame) -> DataFrame:
+def cdf_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per numeric feature with values on both sides: KS statistic and Wasserstein distance."""
-    totals = running_totals(numeric_counts(long), ["feature"], "num", ["n_ref", "n_cur"])
+    group = [*keys, "feature"]
+    numeric = counts.where(F.col("kind") == "num").select(*group, "num", "n_ref", "n_cur")
+    totals = running_totals(numeric, group, "num", ["n_ref", "n_cur"])
     f_ref = (F.col("n_ref_below") + F.col("n_ref")) / F.col("n_ref_total")
     f_cur = (F.col("n_cur_below") + F.col("n_cur")) / F.col("n_cur_total")
     gap = F.abs(f_ref - f_cur)
     return (
         totals.where((F.col("n_ref_total") > 0) & (F.col("n_cur_total") > 0))
-        .groupBy("feature")
+        .groupBy(*group)
         .agg(
             F.max(gap).alias("ks_statistic"),
             F.sum(F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("num"))).otherwise(0.0)).alias("distance"),
@@ -94,27 +90,27 @@ def cdf_statistics(long: DataFrame) -> DataFrame:
     )
 
 
-def reference_spread(long: DataFrame) -> DataFrame:
+def reference_spread(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Population standard deviation of each numeric feature's reference values."""
-    return (
-        long.where((F.col("kind") == "num") & (F.col("side") == REFERENCE))
-        .groupBy("feature")
-        .agg(F.stddev_pop("num").alias("ref_std"))
-    )
+    group, n, x = [*keys, "feature"], F.col("n_ref"), F.col("num")
+    seen = counts.where((F.col("kind") == "num") & (n > 0))
+    means = seen.groupBy(*group).agg((F.sum(n * x) / F.sum(n)).alias("_mean"))
+    return seen.join(means, group).groupBy(*group).agg(F.sqrt(F.sum(n * F.pow(x - F.col("_mean"), 2)) / F.sum(n)).alias("ref_std"))
 
 
-def ks_table(cdf: DataFrame) -> DataFrame:
+def ks_table(cdf: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     en = F.col("n1") * F.col("n2") / (F.col("n1") + F.col("n2"))
     p = ks_pvalue_udf(F.col("ks_statistic"), en.cast("double"))
-    return cdf.select("feature", F.col("ks_statistic").alias("statistic"), p.alias("p_value")).withColumn(
+    return cdf.select(*keys, "feature", F.col("ks_statistic").alias("statistic"), p.alias("p_value")).withColumn(
         "drift_detected", F.col("p_value") <= P_VALUE_THRESHOLD
     )
 
 
-def wasserstein_table(cdf: DataFrame, spread: DataFrame) -> DataFrame:
+def wasserstein_table(cdf: DataFrame, spread: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return (
-        cdf.join(spread, "feature", "left")
+        cdf.join(spread, [*keys, "feature"], "left")
         .select(
+            *keys,
             "feature",
             "distance",
             (F.col("distance") / F.greatest(F.coalesce(F.col("ref_std"), F.lit(0.0)), F.lit(0.001))).alias("normalized"),
@@ -123,16 +119,17 @@ def wasserstein_table(cdf: DataFrame, spread: DataFrame) -> DataFrame:
     )
 
 
-def level_statistics(levels: DataFrame) -> DataFrame:
+def level_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per feature: distinct values of both sides together, and the inputs of the chi-square, Jensen-Shannon and proportion tests."""
-    tot = levels.groupBy("feature").agg(
+    group = [*keys, "feature"]
+    tot = counts.groupBy(*group).agg(
         F.sum("n_ref").alias("tot_ref"),
         F.sum("n_cur").alias("tot_cur"),
         F.count(F.lit(1)).alias("k"),
         F.sum(F.when(F.col("n_ref") > 0, 1).otherwise(0)).alias("ref_levels"),
         F.sum(F.when((F.col("n_ref") == 0) & (F.col("n_cur") > 0), 1).otherwise(0)).alias("new_levels"),
     )
-    j = levels.join(F.broadcast(tot), "feature")  # one row per tracked feature
+    j = counts.join(tot, group)
     p = F.col("n_ref") / F.nullif(F.col("tot_ref"), F.lit(0))
     q = F.col("n_cur") / F.nullif(F.col("tot_cur"), F.lit(0))
     m = (p + q) / 2
@@ -143,13 +140,13 @@ def level_statistics(levels: DataFrame) -> DataFrame:
 
     # the smaller of at most two values: numeric order for numbers, text order otherwise
     order_key = F.struct(F.col("num"), F.col("level"))
-    stats = j.groupBy("feature", "tot_ref", "tot_cur", "k", "ref_levels", "new_levels").agg(
+    stats = j.groupBy(*group, "tot_ref", "tot_cur", "k", "ref_levels", "new_levels").agg(
         F.sum(F.when(F.col("n_ref") > 0, F.pow(F.col("n_cur") - expected, 2) / expected).otherwise(0.0)).alias("chi2"),
         F.sum(kl_part(p) + kl_part(q)).alias("_js2"),
         F.min_by(F.struct("n_ref", "n_cur"), order_key).alias("_smaller"),
     )
     return stats.select(
-        "feature",
+        *group,
         "tot_ref",
         "tot_cur",
         "k",
@@ -167,20 +164,20 @@ def two_sided(stats: DataFrame) -> DataFrame:
     return stats.where((F.col("tot_ref") > 0) & (F.col("tot_cur") > 0))
 
 
-def chi_square_table(stats: DataFrame) -> DataFrame:
+def chi_square_table(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     p = F.when(F.col("new_levels") > 0, F.lit(0.0)).otherwise(chi2_sf_udf(F.col("chi2"), (F.col("ref_levels") - 1).cast("double")))
-    return two_sided(stats).select("feature", F.col("chi2").alias("statistic"), p.alias("p_value")).withColumn(
+    return two_sided(stats).select(*keys, "feature", F.col("chi2").alias("statistic"), p.alias("p_value")).withColumn(
         "drift_detected", F.col("p_value") < P_VALUE_THRESHOLD
     )
 
 
-def jensen_shannon_table(stats: DataFrame) -> DataFrame:
-    return two_sided(stats).select("feature", F.col("js_distance").alias("distance")).withColumn(
+def jensen_shannon_table(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return two_sided(stats).select(*keys, "feature", F.col("js_distance").alias("distance")).withColumn(
         "drift_detected", F.col("distance") >= DISTANCE_THRESHOLD
     )
 
 
-def proportion_table(stats: DataFrame) -> DataFrame:
+def proportion_table(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Two-proportion z-test for features with at most two distinct values over both sides."""
     p1 = F.col("v_ref") / F.col("tot_ref")
     p2 = F.col("v_cur") / F.col("tot_cur")
@@ -188,90 +185,90 @@ def proportion_table(stats: DataFrame) -> DataFrame:
     se = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("tot_ref") + F.lit(1.0) / F.col("tot_cur")))
     degenerate = (pooled <= 0) | (pooled >= 1)
     z = F.when(~degenerate, (p1 - p2) / se)
-    small = two_sided(stats).where(F.col("k") <= 2).select("feature", z.alias("z"), degenerate.alias("_degenerate"))
+    small = two_sided(stats).where(F.col("k") <= 2).select(*keys, "feature", z.alias("z"), degenerate.alias("_degenerate"))
     return small.select(
+        *keys,
         "feature",
         F.abs("z").alias("abs_z"),
         F.when(F.col("_degenerate"), F.lit(1.0)).otherwise(normal_two_sided_udf(F.col("z"))).alias("p_value"),
     ).withColumn("drift_detected", F.col("p_value") < P_VALUE_THRESHOLD)
 
 
-def drift_table(long: DataFrame, reference_rows: int, numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """Pick a test per tracked feature and report score, threshold and verdict.
+def drift_table(
+    counts: DataFrame,
+    reference_rows: int,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    groups: DataFrame | None = None,
+) -> DataFrame:
+    """Pick a test per tracked feature, run it alone and report score, threshold and verdict.
 
     Reference of at most 1,000 rows: numeric with more than 5 distinct values
     -> ks; at most 2 -> z; else chisquare. Larger reference: numeric with more
-    than 5 -> wasserstein (normalized); else jensenshannon.
+    than 5 -> wasserstein (normalized); else jensenshannon. ``groups`` holds
+    the distinct keys of a table per key; ``counts`` then has the same columns.
     """
-    # one row per feature each; cached so every test's branch reads them once
-    stats = level_statistics(level_counts(long)).cache()
-    cdf = cdf_statistics(long).cache()
-    ks = ks_table(cdf).select("feature", F.col("p_value").alias("ks_p"))
-    ws = wasserstein_table(cdf, reference_spread(long)).select("feature", F.col("normalized").alias("ws"))
-    chi = chi_square_table(stats).select("feature", F.col("p_value").alias("chi_p"))
-    js = jensen_shannon_table(stats).select("feature", F.col("distance").alias("js"))
-    z = proportion_table(stats).select("feature", F.col("p_value").alias("z_p"))
-    kinds = long.sparkSession.createDataFrame(
-        [(f, "num") for f in numeric] + [(f, "cat") for f in categorical], "feature string, kind string"
-    )
-    j = (
-        kinds.join(stats.select("feature", "k"), "feature", "left")
-        .join(ks, "feature", "left")
-        .join(ws, "feature", "left")
-        .join(chi, "feature", "left")
-        .join(js, "feature", "left")
-        .join(z, "feature", "left")
-    )
+    keys = [] if groups is None else groups.columns
+    group = [*keys, "feature"]
+    features = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(kind).alias("kind")) for kind, names in (("num", numeric), ("cat", categorical)) for f in names])
+    tracked = (counts.sparkSession.range(1).select() if groups is None else groups).select(*keys, F.inline(features))
+    distinct = counts.groupBy(*group).agg(F.count(F.lit(1)).alias("k"))
     k = F.coalesce(F.col("k"), F.lit(0))
+    ordered = (F.col("kind") == "num") & (k > 5)
     small = reference_rows <= SMALL_REFERENCE_ROWS
+    test = F.when(ordered, "ks").when(k <= 2, "z").otherwise("chisquare") if small else F.when(ordered, "wasserstein").otherwise("jensenshannon")
+    chosen = tracked.join(distinct, group, "left").select(*group, "kind", test.alias("test"))
+
+    def tested_by(*tests: str) -> DataFrame:
+        return counts.join(chosen.where(F.col("test").isin(*tests)).select(*group), group, "left_semi")
+
+    def scores(table: DataFrame, score: str) -> DataFrame:
+        return table.select(*group, F.col(score).alias("score"), "drift_detected")
+
     if small:
-        test = F.when((F.col("kind") == "num") & (k > 5), "ks").when(k <= 2, "z").otherwise("chisquare")
+        found = scores(ks_table(cdf_statistics(tested_by("ks"), keys), keys), "p_value")
+        found = found.unionByName(scores(proportion_table(level_statistics(tested_by("z"), keys), keys), "p_value"))
+        found = found.unionByName(scores(chi_square_table(level_statistics(tested_by("chisquare"), keys), keys), "p_value"))
     else:
-        test = F.when((F.col("kind") == "num") & (k > 5), "wasserstein").otherwise("jensenshannon")
-    score = (
-        F.when(test == "ks", F.col("ks_p"))
-        .when(test == "z", F.col("z_p"))
-        .when(test == "chisquare", F.col("chi_p"))
-        .when(test == "wasserstein", F.col("ws"))
-        .otherwise(F.col("js"))
-    )
-    threshold = F.when(test.isin("ks", "z", "chisquare"), F.lit(P_VALUE_THRESHOLD)).otherwise(F.lit(DISTANCE_THRESHOLD))
-    detected = (
-        F.when(test == "ks", score <= threshold)
-        .when(test.isin("z", "chisquare"), score < threshold)
-        .otherwise(score >= threshold)
-    )
-    return j.select(
-        "feature",
+        by_value = tested_by("wasserstein")
+        found = scores(wasserstein_table(cdf_statistics(by_value, keys), reference_spread(by_value, keys), keys), "normalized")
+        found = found.unionByName(scores(jensen_shannon_table(level_statistics(tested_by("jensenshannon"), keys), keys), "distance"))
+    return chosen.join(found, group, "left").select(
+        *group,
         "kind",
-        test.alias("test"),
-        score.alias("score"),
-        threshold.alias("threshold"),
-        F.coalesce(detected, F.lit(False)).alias("drift_detected"),
+        "test",
+        "score",
+        F.lit(P_VALUE_THRESHOLD if small else DISTANCE_THRESHOLD).alias("threshold"),
+        F.coalesce("drift_detected", F.lit(False)).alias("drift_detected"),
     )
 
 
-def histograms(long: DataFrame, n_buckets: int = 10) -> DataFrame:
+def histograms(counts: DataFrame, n_buckets: int = 10) -> DataFrame:
     """Per feature, side and non-empty bucket: n_values and share of that side's values.
 
     Numeric: equal-width buckets over [min, max] of both sides together.
     Categorical: one bucket per level.
     """
-    bounds = long.where(F.col("kind") == "num").groupBy("feature").agg(F.min("num").alias("_min"), F.max("num").alias("_max"))
-    j = long.join(F.broadcast(bounds), "feature", "left")  # one row per tracked feature
-    width = (F.col("_max") - F.col("_min")) / n_buckets
-    idx = F.when(F.col("_max") > F.col("_min"), F.least(F.floor(n_buckets * (F.col("num") - F.col("_min")) / (F.col("_max") - F.col("_min"))), F.lit(n_buckets - 1))).otherwise(F.lit(0))
-    bucketed = j.select(
+    totals = counts.groupBy("feature").agg(
+        F.min("num").alias("_min"), F.max("num").alias("_max"), F.sum("n_ref").alias("_ref"), F.sum("n_cur").alias("_cur")
+    )
+    lo, hi, is_num = F.col("_min"), F.col("_max"), F.col("kind") == "num"
+    width = (hi - lo) / n_buckets
+    idx = F.when(hi > lo, F.least(F.floor(n_buckets * (F.col("num") - lo) / (hi - lo)), F.lit(n_buckets - 1))).otherwise(F.lit(0))
+    buckets = counts.join(totals, "feature").groupBy(
         "feature",
-        "side",
-        F.when(F.col("kind") == "num", idx.cast("string")).otherwise(F.col("level")).alias("bucket"),
-        F.when(F.col("kind") == "num", F.col("_min") + idx * width).alias("lower"),
-        F.when(F.col("kind") == "num", F.when(F.col("_max") > F.col("_min"), F.col("_min") + (idx + 1) * width).otherwise(F.col("_max"))).alias("upper"),
+        F.when(is_num, idx.cast("string")).otherwise(F.col("level")).alias("bucket"),
+        F.when(is_num, lo + idx * width).alias("lower"),
+        F.when(is_num, F.when(hi > lo, lo + (idx + 1) * width).otherwise(hi)).alias("upper"),
+        "_ref",
+        "_cur",
+    ).agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
+    sides = F.array(
+        *[F.struct(F.lit(side).alias("side"), F.col(n).alias("n_values"), (F.col(n) / F.nullif(F.col(total), F.lit(0))).alias("share"))
+          for side, n, total in ((REFERENCE, "n_ref", "_ref"), (CURRENT, "n_cur", "_cur"))]
     )
-    counts = bucketed.groupBy("feature", "side", "bucket", "lower", "upper").agg(F.count(F.lit(1)).alias("n_values"))
-    side_tot = long.groupBy("feature", "side").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.join(side_tot, ["feature", "side"]).select(
-        "feature", "side", "bucket", "lower", "upper", "n_values", (F.col("n_values") / F.col("_n")).alias("share")
+    return buckets.select("feature", "bucket", "lower", "upper", F.inline(sides)).where(F.col("n_values") > 0).select(
+        "feature", "side", "bucket", "lower", "upper", "n_values", "share"
     )
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormline.operators import drift as DR
@@ -29,7 +29,7 @@ from stormline.spec import NUMERIC_FEATURES
 class Sides:
     reference: DataFrame
     current: DataFrame
-    long: DataFrame
+    counts: DataFrame
     reference_rows: int
 
 
@@ -38,11 +38,11 @@ def sides(spark: SparkSession, tables_dir: str) -> Sides:
     current = valid_requests(spark, tables_dir)
 
     def build():
-        return DR.long_values(reference, current), reference.count()
+        return DR.value_counts(reference, current), reference.count()
 
     inputs = [table_path(tables_dir, t) for t in ("outage_events", "risk_requests", "model_registry")]
-    long, n_ref = shared_table(spark, "drift-long", inputs, build)
-    return Sides(reference, current, long, n_ref)
+    counts, n_ref = shared_table(spark, "drift-counts", inputs, build)
+    return Sides(reference, current, counts, n_ref)
 
 
 def drift_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,38 +71,81 @@ def stored_reference_drift(spark: SparkSession, tables_dir: str, cut_ts: str = "
 
 
 def ks_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DR.ks_table(DR.cdf_statistics(sides(spark, tables_dir).long))
+    return DR.ks_table(DR.cdf_statistics(sides(spark, tables_dir).counts))
 
 
 def wasserstein_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = sides(spark, tables_dir)
-    return DR.wasserstein_table(DR.cdf_statistics(s.long), DR.reference_spread(s.long))
+    counts = sides(spark, tables_dir).counts
+    return DR.wasserstein_table(DR.cdf_statistics(counts), DR.reference_spread(counts))
 
 
-def _categorical_levels(long: DataFrame) -> DataFrame:
-    return DR.level_statistics(DR.level_counts(long.where(F.col("kind") == "cat")))
+def _categorical_levels(counts: DataFrame) -> DataFrame:
+    return DR.level_statistics(counts.where(F.col("kind") == "cat"))
 
 
 def chi_square_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DR.chi_square_table(_categorical_levels(sides(spark, tables_dir).long))
+    return DR.chi_square_table(_categorical_levels(sides(spark, tables_dir).counts))
 
 
 def jensen_shannon_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DR.jensen_shannon_table(_categorical_levels(sides(spark, tables_dir).long))
+    return DR.jensen_shannon_table(_categorical_levels(sides(spark, tables_dir).counts))
 
 
 def proportion_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    long = sides(spark, tables_dir).long
-    return DR.proportion_table(DR.level_statistics(DR.level_counts(long)))
+    return DR.proportion_table(DR.level_statistics(sides(spark, tables_dir).counts))
 
 
 def drift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = sides(spark, tables_dir)
-    return DR.drift_table(s.long, s.reference_rows)
+    return DR.drift_table(s.counts, s.reference_rows)
+
+
+def _reference_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """How often each value occurs in the labelled events, and their number."""
+    reference = D.labelled_features(spark, tables_dir)
+    return shared_table(spark, "reference-counts", [table_path(tables_dir, "outage_events")], lambda: (DR.side_counts(reference), reference.count()))
+
+
+def daily_drift_report(
+    spark: SparkSession, tables_dir: str, days: list[date] | None = None, report_root: str | None = None, share: float = 0.30
+) -> DataFrame:
+    """Each day's requests against the training data: the drift table of the day and whether to retrain.
+
+    ``days`` limits a run to certain UTC days, as a nightly run names the day
+    before; by default every day with a valid request is reported. A day's rows
+    depend on its own requests alone. Every run adds its reports to the archive;
+    ``archived_daily_reports`` reads the newest one of each day. Only counts of
+    distinct values meet the reference, once per reported day.
+    """
+    requests = valid_requests(spark, tables_dir).withColumn("day", F.to_date("sent_ts"))
+    if days is not None:
+        requests = requests.where(F.col("day").isin(days))
+    found = sorted(r["day"] for r in requests.select("day").distinct().collect())
+    reference, reference_rows = _reference_counts(spark, tables_dir)
+    # typed, so that no day at all gives an empty report
+    reported = F.array(*map(F.lit, found)).cast("array<date>")
+    per_day = reference.withColumn("day", F.explode(reported))
+    counts = materialize(DR.pair_counts(per_day, DR.side_counts(requests, keys=["day"]), ["day"]), "daily-counts")
+    table = DR.drift_table(counts, reference_rows, groups=spark.range(1).select(F.explode(reported).alias("day")))
+    of_day = Window.partitionBy("day")  # one row per tracked feature
+    n_drifted = F.sum(F.col("drift_detected").cast("bigint")).over(of_day)
+    retrain = n_drifted / F.count(F.lit(1)).over(of_day) >= share
+    report = table.select("*", n_drifted.alias("n_drifted"), retrain.alias("should_retrain"))
+    root = report_root or os.path.join(ensure_checkpoint_dir(spark), "daily-drift-reports")
+    path = os.path.join(root, f"run_ts={datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}")
+    report.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def archived_daily_reports(spark: SparkSession, report_root: str) -> DataFrame:
+    """The newest report of every day in the archive."""
+    reports = spark.read.parquet(report_root)
+    newest = reports.groupBy("day").agg(F.max("run_ts").alias("run_ts"))
+    return reports.join(newest, ["day", "run_ts"], "left_semi")
 
 
 def drift_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DR.histograms(sides(spark, tables_dir).long)
+    return DR.histograms(sides(spark, tables_dir).counts)
 
 
 def summarize_drift(table: DataFrame) -> DataFrame:
@@ -164,15 +207,12 @@ def approx_ks_drift(spark: SparkSession, tables_dir: str, grid: int = 1000, accu
 
     from stormline.functions.stats import ks_pvalue
 
-    s = sides(spark, tables_dir)
     probs = [i / grid for i in range(grid + 1)]
-    q = (
-        s.long.where(F.col("kind") == "num")
-        .groupBy("feature", "side")
-        .agg(F.percentile_approx("num", probs, accuracy).alias("q"), F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    by = {(r["feature"], r["side"]): (list(r["q"]), r["n"]) for r in q}
+    by = {}
+    for side, rows in ((DR.REFERENCE, D.labelled_features(spark, tables_dir)), (DR.CURRENT, valid_requests(spark, tables_dir))):
+        values = DR.side_values(rows, categorical=()).groupBy("feature")
+        for r in values.agg(F.percentile_approx("num", probs, accuracy).alias("q"), F.count(F.lit(1)).alias("n")).collect():
+            by[r["feature"], side] = list(r["q"]), r["n"]
     rows = []
     for f in NUMERIC_FEATURES:
         if (f, DR.REFERENCE) not in by or (f, DR.CURRENT) not in by:

@@ -147,18 +147,19 @@ def target_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """High-impact rate of live events (once outcomes arrive) against the historical label."""
     reference = D.labelled_events(spark, tables_dir).select(F.col("high_impact").cast("string").alias("label"))
     current = live_labels(spark, tables_dir).select(F.col("high_impact").cast("string").alias("label"))
-    long = DR.long_values(reference, current, numeric=(), categorical=("label",))
-    stats = DR.level_statistics(DR.level_counts(long))
+    counts = DR.value_counts(reference, current, numeric=(), categorical=("label",))
+    stats = DR.level_statistics(counts)
     n_ref = reference.count()
     if n_ref <= DR.SMALL_REFERENCE_ROWS:
         test = DR.proportion_table(stats).select(F.lit("z").alias("test"), F.col("p_value").alias("score"), F.lit(DR.P_VALUE_THRESHOLD).alias("threshold"), "drift_detected")
     else:
         test = DR.jensen_shannon_table(stats).select(F.lit("jensenshannon").alias("test"), F.col("distance").alias("score"), F.lit(DR.DISTANCE_THRESHOLD).alias("threshold"), "drift_detected")
-    rates = long.groupBy().agg(
-        F.sum((F.col("side") == DR.REFERENCE).cast("int")).cast("bigint").alias("n_reference"),
-        F.sum((F.col("side") == DR.CURRENT).cast("int")).cast("bigint").alias("n_current"),
-        F.avg(F.when(F.col("side") == DR.REFERENCE, F.col("level").cast("double"))).alias("reference_rate"),
-        F.avg(F.when(F.col("side") == DR.CURRENT, F.col("level").cast("double"))).alias("current_rate"),
+    label = F.col("level").cast("double")
+    rates = counts.agg(
+        F.coalesce(F.sum("n_ref"), F.lit(0)).alias("n_reference"),
+        F.coalesce(F.sum("n_cur"), F.lit(0)).alias("n_current"),
+        (F.sum(label * F.col("n_ref")) / F.nullif(F.sum("n_ref"), F.lit(0))).alias("reference_rate"),
+        (F.sum(label * F.col("n_cur")) / F.nullif(F.sum("n_cur"), F.lit(0))).alias("current_rate"),
     )
     return M.side_by_side(test, rates)
 

@@ -6,38 +6,38 @@ from stormline.operators import drift as DR
 from stormline.plans.drift_queries import retrain_decision
 
 
-def _numeric_long(spark, ref, cur):
+def _numeric_counts(spark, ref, cur):
     rd = spark.createDataFrame([(v,) for v in ref], "x double")
     cd = spark.createDataFrame([(v,) for v in cur], "x double")
-    return DR.long_values(rd, cd, numeric=("x",), categorical=())
+    return DR.value_counts(rd, cd, numeric=("x",), categorical=())
 
 
-def _cat_long(spark, ref, cur):
+def _level_counts(spark, ref, cur):
     rd = spark.createDataFrame([(v,) for v in ref], "c string")
     cd = spark.createDataFrame([(v,) for v in cur], "c string")
-    return DR.long_values(rd, cd, numeric=(), categorical=("c",))
+    return DR.value_counts(rd, cd, numeric=(), categorical=("c",))
 
 
 def test_ks_and_wasserstein(spark):
-    long = _numeric_long(spark, [1.0, 2.0, 3.0, 4.0, None, float("nan")], [3.0, 4.0, 5.0, 6.0])
-    cdf = DR.cdf_statistics(long)
+    counts = _numeric_counts(spark, [1.0, 2.0, 3.0, 4.0, None, float("nan")], [3.0, 4.0, 5.0, 6.0])
+    cdf = DR.cdf_statistics(counts)
     ks = DR.ks_table(cdf).first()
     assert ks["statistic"] == pytest.approx(0.5)
-    ws = DR.wasserstein_table(cdf, DR.reference_spread(long)).first()
+    ws = DR.wasserstein_table(cdf, DR.reference_spread(counts)).first()
     assert ws["distance"] == pytest.approx(2.0) and ws["normalized"] == pytest.approx(1.788854, abs=1e-6)
 
 
 def test_level_tests(spark):
-    long = _cat_long(spark, ["a"] * 50 + ["b"] * 50, ["a"] * 70 + ["b"] * 30)
-    stats = DR.level_statistics(DR.level_counts(long))
+    counts = _level_counts(spark, ["a"] * 50 + ["b"] * 50, ["a"] * 70 + ["b"] * 30)
+    stats = DR.level_statistics(counts)
     assert DR.chi_square_table(stats).first()["statistic"] == pytest.approx(16.0)
     assert DR.proportion_table(stats).first()["abs_z"] == pytest.approx(2.886751, abs=1e-6)
     assert DR.jensen_shannon_table(stats).first()["distance"] == pytest.approx(0.144934, abs=1e-6)
 
 
 def test_new_level_gives_zero_p(spark):
-    long = _cat_long(spark, ["a"] * 5 + ["b"] * 5, ["a", "c"])
-    assert DR.chi_square_table(DR.level_statistics(DR.level_counts(long))).first()["p_value"] == 0.0
+    counts = _level_counts(spark, ["a"] * 5 + ["b"] * 5, ["a", "c"])
+    assert DR.chi_square_table(DR.level_statistics(counts)).first()["p_value"] == 0.0
 
 
 def test_mean_shift_statuses(spark):
@@ -53,7 +53,7 @@ def test_no_drift_from_itself(spark, small_dir):
     from stormline.plans.datasets import with_derived_features
 
     side = with_derived_features(events)
-    table = DR.drift_table(DR.long_values(side, side), side.count())
+    table = DR.drift_table(DR.value_counts(side, side), side.count())
     assert table.where("drift_detected").count() == 0
 
 
@@ -190,3 +190,36 @@ def test_drift_reports_pile_up(spark, tmp_path):
     for hour in (1, 2):
         archive_drift_table(table, str(tmp_path / "reports"), datetime(2025, 1, 1, hour))
     assert spark.read.json(str(tmp_path / "reports")).select("run_ts").distinct().count() == 2
+
+
+def test_daily_reports_equal_a_drift_table_of_each_day(spark, small_dir, tmp_path):
+    from stormline.plans import drift_queries as DQ
+    from stormline.plans.datasets import labelled_features
+    from stormline.plans.request_queries import valid_requests
+
+    reference = labelled_features(spark, small_dir)
+    requests = valid_requests(spark, small_dir).withColumn("day", F.to_date("sent_ts"))
+    days = [r["day"] for r in requests.select("day").distinct().orderBy("day").limit(2).collect()]
+    root = str(tmp_path / "reports")
+    columns = ["feature", "kind", "test", "score", "threshold", "drift_detected"]
+    for day in days:
+        report = {r["feature"]: r for r in DQ.daily_drift_report(spark, small_dir, [day], root).collect()}
+        alone = DR.drift_table(DR.value_counts(reference, requests.where(F.col("day") == day)), reference.count()).collect()
+        assert len(alone) == len(report) == 30
+        for row in alone:
+            got = report[row["feature"]]
+            assert [got[c] for c in columns if c != "score"] == [row[c] for c in columns if c != "score"]
+            assert got["score"] == (None if row["score"] is None else pytest.approx(row["score"], abs=1e-12))
+        drifted = sum(r["drift_detected"] for r in alone)
+        assert {(r["n_drifted"], r["should_retrain"]) for r in report.values()} == {(drifted, drifted >= 9)}
+    DQ.daily_drift_report(spark, small_dir, days[:1], root)  # the same day once more
+    assert DQ.archived_daily_reports(spark, root).groupBy("day").count().orderBy("day").collect() == [(day, 30) for day in days]
+
+
+def test_few_reference_rows_choose_the_tests_for_small_samples(spark):
+    reference = spark.createDataFrame([(float(k), "a" if k % 2 else "b", str(k % 4)) for k in range(40)], "x double, two string, four string")
+    current = spark.createDataFrame([(float(k + 30), "a", str(k % 3)) for k in range(40)], "x double, two string, four string")
+    table = DR.drift_table(DR.value_counts(reference, current, ["x"], ["two", "four"]), 40, ["x"], ["two", "four"])
+    got = {r["feature"]: r for r in table.collect()}
+    assert {f: r["test"] for f, r in got.items()} == {"x": "ks", "two": "z", "four": "chisquare"}
+    assert all(r["threshold"] == 0.05 and r["drift_detected"] for r in got.values())

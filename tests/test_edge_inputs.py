@@ -60,16 +60,16 @@ def test_one_category_has_not_drifted():
 
 
 def test_feature_without_current_values_keeps_its_test(spark):
-    rows = [("res_price", "num", drift.REFERENCE, str(k), float(k)) for k in range(20)] * 60
-    long = spark.createDataFrame(rows, "feature string, kind string, side string, level string, num double")
-    table = drift.drift_table(long, reference_rows=1200, numeric=["res_price"], categorical=[]).first()
+    prices = spark.createDataFrame([(float(k),) for k in range(20)] * 60, "res_price double")
+    counts = drift.value_counts(prices, prices.limit(0), ["res_price"], [])
+    table = drift.drift_table(counts, reference_rows=1200, numeric=["res_price"], categorical=[]).first()
     assert (table["test"], table["score"], table["drift_detected"]) == ("wasserstein", None, False)
 
 
 def test_histogram_bucket_is_exact_at_its_edge(spark):
     values = [0.0, 0.3, 1.0] + [k / 10 for k in range(10)]
-    long = spark.createDataFrame([("f", "num", drift.REFERENCE, str(v), v) for v in values], "feature string, kind string, side string, level string, num double")
-    counts = {r["bucket"]: r["n_values"] for r in drift.histograms(long).collect()}
+    column = spark.createDataFrame([(v,) for v in values], "f double")
+    counts = {r["bucket"]: r["n_values"] for r in drift.histograms(drift.value_counts(column, column.limit(0), ["f"], [])).collect()}
     expected = {}
     for v in values:
         bucket = str(min(int(10 * (v - 0.0) / 1.0), 9))
