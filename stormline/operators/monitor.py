@@ -42,13 +42,16 @@ def range_counts(requests: DataFrame, bounds: list[tuple[str, float, float]]) ->
     return long.withColumn("warn", F.col("n_out_of_range") > 0)
 
 
-def hourly_volume(requests: DataFrame, ts: str = "sent_ts", baseline_start: str = "2025-01-01", baseline_end: str = "2025-02-01") -> DataFrame:
+def hourly_counts(requests: DataFrame, ts: str = "sent_ts") -> DataFrame:
+    return requests.groupBy(F.date_trunc("hour", F.col(ts)).alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def hourly_volume(counts: DataFrame, baseline_start: str = "2025-01-01", baseline_end: str = "2025-02-01") -> DataFrame:
     """Requests per UTC hour from the first to the last hour, empty hours as 0, against a baseline.
 
     baseline: mean hourly count over every hour of [baseline_start,
     baseline_end). status: 'low' below 10% of it, 'high' above 500%, else 'ok'.
     """
-    counts = requests.groupBy(F.date_trunc("hour", F.col(ts)).alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
     span = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     filled = hours.join(counts, "hour_start", "left").select("hour_start", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_requests"))

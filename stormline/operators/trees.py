@@ -431,6 +431,40 @@ def _shapley_kernel(model: Ensemble):
     return features, trees
 
 
+def _batch_attributions(model: Ensemble):
+    """The model's split features, and a function from their values (rows x features, NaN if missing) to their attributions."""
+    import numpy as np
+
+    features, trees = _shapley_kernel(model)
+    tables = [(np.array([s[0] for s in splits], dtype=np.int64), np.array([s[1] for s in splits]), np.array([s[2] for s in splits]), np.array(cols, dtype=np.int64), np.array(matrix, dtype=np.float64), games) for splits, cols, matrix, games in trees]
+
+    def attribute(x):
+        shap = np.zeros(x.shape)
+        for feat_idx, thr, missing_left, cols, matrix, games in tables:
+            values = x[:, feat_idx]
+            left = np.where(np.isnan(values), missing_left, values <= thr)
+            if games is not None:
+                add_leaf_attributions(shap, left, games)
+                continue
+            pattern = (left.astype(np.int64) << np.arange(len(thr), dtype=np.int64)).sum(axis=1)
+            shap[:, cols] += matrix[pattern]
+        return shap
+
+    return features, attribute
+
+
+def _value_columns(features: list[str]) -> dict[str, Column]:
+    return {f"_fv{i}": feature_value(f) for i, f in enumerate(features)}
+
+
+def _value_matrix(batch, n_features: int):
+    """The value columns of an Arrow batch as rows x features."""
+    import numpy as np
+
+    columns = [batch.column(f"_fv{i}").to_numpy(zero_copy_only=False).astype(np.float64) for i in range(n_features)]
+    return np.column_stack(columns) if columns else np.zeros((batch.num_rows, 0))
+
+
 def with_shapley(
     df: DataFrame, model: Ensemble, name: str = "shap", keep: list[str] | None = None, with_values: bool = False
 ) -> DataFrame:
@@ -445,11 +479,10 @@ def with_shapley(
     import numpy as np
     import pyarrow as pa
 
-    features, trees = _shapley_kernel(model)
+    features, attributions = _batch_attributions(model)
     df = align_columns(df, model)
     keep = list(df.columns) if keep is None else list(keep)
-    value_cols = [f"_fv{i}" for i in range(len(features))]
-    staged = df.select(*keep, *[feature_value(f).alias(c) for f, c in zip(features, value_cols)])
+    staged = df.select(*keep, *[value.alias(c) for c, value in _value_columns(features).items()])
     out_fields = [staged.schema[c] for c in keep]
     from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
@@ -458,24 +491,14 @@ def with_shapley(
         entry_fields.append(StructField("value", DoubleType()))
     shap_type = ArrayType(StructType(entry_fields))
     out_schema = StructType(out_fields + [StructField(name, shap_type)])
-    tables = [(np.array([s[0] for s in splits], dtype=np.int64), np.array([s[1] for s in splits]), np.array([s[2] for s in splits]), np.array(cols, dtype=np.int64), np.array(matrix, dtype=np.float64), games) for splits, cols, matrix, games in trees]
     n_features = len(features)
     names = pa.array(features, type=pa.string())
 
     def attribute(batches):
         for batch in batches:
             n = batch.num_rows
-            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in value_cols]) if n_features else np.zeros((n, 0))
-            shap = np.zeros((n, n_features))
-            for feat_idx, thr, missing_left, cols, matrix, games in tables:
-                values = x[:, feat_idx]
-                left = np.where(np.isnan(values), missing_left, values <= thr)
-                if games is not None:
-                    add_leaf_attributions(shap, left, games)
-                    continue
-                pattern = (left.astype(np.int64) << np.arange(len(thr), dtype=np.int64)).sum(axis=1)
-                shap[:, cols] += matrix[pattern]
-            arrays = [names.take(pa.array(np.tile(np.arange(n_features), n))), pa.array(shap.reshape(-1))]
+            x = _value_matrix(batch, n_features)
+            arrays = [names.take(pa.array(np.tile(np.arange(n_features), n))), pa.array(attributions(x).reshape(-1))]
             field_names = ["feature", "shap_value"]
             if with_values:
                 flat_x = x.reshape(-1)
@@ -487,3 +510,22 @@ def with_shapley(
             yield pa.RecordBatch.from_arrays(cols_out, schema=pa.schema([pa.field(c, batch.schema.field(c).type) for c in keep] + [pa.field(name, lists.type)]))
 
     return staged.mapInArrow(attribute, out_schema)
+
+
+def mean_attributions(df: DataFrame, model: Ensemble) -> DataFrame:
+    """(feature, mean_abs_shap) over all rows: each Arrow batch leaves one row of sums per feature."""
+    import numpy as np
+    import pyarrow as pa
+
+    features, attributions = _batch_attributions(model)
+    staged = align_columns(df, model).select(*[value.alias(c) for c, value in _value_columns(features).items()])
+    fields = {"feature": pa.string(), "n": pa.int64(), "total": pa.float64()}
+
+    def add_up(batches):
+        for batch in batches:
+            sums = np.abs(attributions(_value_matrix(batch, len(features)))).sum(axis=0)
+            columns = [features, np.full(len(features), batch.num_rows), sums]
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, fields.values())], names=list(fields))
+
+    sums = staged.mapInArrow(add_up, "feature string, n long, total double")
+    return sums.groupBy("feature").agg((F.sum("total") / F.nullif(F.sum("n"), F.lit(0))).alias("mean_abs_shap"))

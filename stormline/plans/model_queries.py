@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stormline.operators import metrics as M
 from stormline.operators.ordered import exact_percentiles
 from stormline.operators.scoring import score_with
-from stormline.operators.trees import Ensemble, active_version, load_ensembles, margin_expr, with_shapley
+from stormline.operators.trees import Ensemble, active_version, load_ensembles, margin_expr, mean_attributions, with_shapley
 from stormline.plans import datasets as D
 from stormline.session import materialize, shared_table
 from stormline.sources.tables import read_table, table_path
@@ -215,18 +215,15 @@ def shapley_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attributions(spark, tables_dir).select("event_id", "feature", "shap_value", "base_value", "margin")
 
 
-def _mean_abs(attr: DataFrame) -> DataFrame:
-    return attr.groupBy("feature").agg(F.avg(F.abs("shap_value")).alias("mean_abs_shap"))
-
-
-def _ranked_importance(attr: DataFrame) -> DataFrame:
+def _ranked_importance(spark: SparkSession, tables_dir: str, models: Models) -> DataFrame:
+    means = mean_attributions(scored_events(spark, tables_dir, models), models.active_model)
     # One row per model feature: the ranking table is as small as the model.
     w = Window.partitionBy().orderBy(F.desc("mean_abs_shap"), F.asc("feature"))
-    return _mean_abs(attr).withColumn("rank", F.row_number().over(w))
+    return means.withColumn("rank", F.row_number().over(w))
 
 
 def global_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranked = _ranked_importance(attributions(spark, tables_dir))
+    ranked = _ranked_importance(spark, tables_dir, load_models(spark, tables_dir, only_active=True))
     return ranked.where(F.col("rank") <= 10).select(F.col("rank").cast("int"), "feature", "mean_abs_shap")
 
 
@@ -273,16 +270,12 @@ def explain_events_topk(spark: SparkSession, tables_dir: str, k: int = 8) -> Dat
 
 def attribution_summary(spark: SparkSession, tables_dir: str, n_top: int = 15) -> DataFrame:
     """Per top feature: mean |attribution|, its 5/50/95% quantiles and correlation with the feature value."""
-    models = load_models(spark, tables_dir)
-    model = models.active_model
-    scored = scored_events(spark, tables_dir, models)
-    attr = materialize(
-        with_shapley(scored, model, keep=["event_id"], with_values=True).select("event_id", F.inline("shap")),
-        "attributions-with-values",
-    )
-    w = Window.partitionBy().orderBy(F.desc("mean_abs_shap"), F.asc("feature"))
-    top = _mean_abs(attr).withColumn("r", F.row_number().over(w)).where(F.col("r") <= n_top).drop("r")
-    top_attr = attr.join(top.select("feature"), "feature", "left_semi")
+    models = load_models(spark, tables_dir, only_active=True)
+    top = materialize(_ranked_importance(spark, tables_dir, models).where(F.col("rank") <= n_top), "top-features")
+    names = [r["feature"] for r in top.select("feature").collect()]
+    # quantiles need the attributions in order: those of the top features are written, no others
+    shap = with_shapley(scored_events(spark, tables_dir, models), models.active_model, keep=[], with_values=True)
+    top_attr = materialize(shap.select(F.inline(F.filter("shap", lambda x: x["feature"].isin(names)))), "top-attributions")
     q = exact_percentiles(top_attr, ["feature"], "shap_value", [0.05, 0.5, 0.95])
     qs = q.groupBy("feature").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(n) for p, n in ((0.05, "p05"), (0.5, "p50"), (0.95, "p95"))]
@@ -309,7 +302,7 @@ def attribution_summary(spark: SparkSession, tables_dir: str, n_top: int = 15) -
 def proxy_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of mean |attribution| carried by socioeconomic proxy features."""
     models = load_models(spark, tables_dir)
-    ranked = _ranked_importance(attributions(spark, tables_dir, models))
+    ranked = _ranked_importance(spark, tables_dir, models)
     used = set(models.active_model.features())
     n_used = sum(1 for p in PROXY_FEATURES if p in used)
     is_proxy = F.col("feature").isin(*PROXY_FEATURES)

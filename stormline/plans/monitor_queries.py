@@ -43,7 +43,7 @@ def range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = distinct_requests(read_table(spark, tables_dir, "risk_requests").select("request_id", "sent_ts"))
-    return MO.hourly_volume(requests).select("hour_start", "n_requests", "baseline", "status")
+    return MO.hourly_volume(MO.hourly_counts(requests)).select("hour_start", "n_requests", "baseline", "status")
 
 
 def _training_score_baseline(spark: SparkSession, tables_dir: str) -> dict:

@@ -16,6 +16,7 @@ from stormline.session import work_dir
 from stormline.spec import NUMERIC_FEATURES
 from stormline.streaming import outcomes as OS
 from stormline.streaming import requests as RS
+from stormline.streaming import volume as VS
 
 
 def score_stream(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -38,12 +39,10 @@ def windowed_drift_stream(spark: SparkSession, tables_dir: str, out_root: str |
 
 
 def volume_anomaly_stream(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Hourly volume from the stream's per-batch counts, with empty hours filled."""
-    root = out_root or work_dir(spark, "request-stream")
-    RS.run_request_stream(spark, tables_dir, root)
-    counts = RS.hourly_counts(spark, root)
-    expanded = counts.select(F.explode(F.array_repeat(F.col("hour_start"), F.col("n").cast("int"))).alias("sent_ts"))
-    return MO.hourly_volume(expanded).select("hour_start", "n_requests", "baseline", "status")
+    """Hourly volume from the counts in the stream's state, with empty hours filled."""
+    root = out_root or work_dir(spark, "volume-stream")
+    VS.run_volume_stream(spark, tables_dir, root)
+    return MO.hourly_volume(VS.counted_hours(spark, root)).select("hour_start", "n_requests", "baseline", "status")
 
 
 def merge_outcomes_stream(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC instants, adaptive execution for runtime
-# re-planning (partition coalescing, skew-join splitting) and Arrow transfer.
+# re-planning (partition coalescing, skew-join splitting), Arrow transfer, and
+# stream state on disk instead of in executor memory.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

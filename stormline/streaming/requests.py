@@ -5,8 +5,8 @@ Each micro-batch:
    by earlier batches on the same send days (a partition-pruned lookup);
 2. types and validates the bodies; rejected requests go to ``quarantine``;
 3. scores valid requests with the models loaded once when the stream starts;
-4. appends per-day sums and counts of each numeric feature (``daily``) and
-   per-hour request counts (``hourly``), which the monitors add up.
+4. appends per-day sums and counts of each numeric feature (``daily``), which
+   the drift monitor adds up.
 All outputs are written per batch id, so restarts never lose or double rows.
 """
 
@@ -67,8 +67,6 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: I
             *[F.count(F.col(f)).alias(f"{f}__n") for f in NUMERIC_FEATURES],
         )
         write_batch(sums, paths.daily, batch_id)
-        hourly = checked.groupBy(F.date_trunc("hour", "sent_ts").alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
-        write_batch(hourly, paths.hourly, batch_id)
         checked.unpersist()
     finally:
         batch.unpersist()
@@ -103,7 +101,3 @@ def daily_means(spark: SparkSession, out_root: str) -> DataFrame:
         *[F.sum(f"{f}__sum").alias(f"{f}__sum") for f in NUMERIC_FEATURES], *[F.sum(f"{f}__n").alias(f"{f}__n") for f in NUMERIC_FEATURES]
     )
     return d.select("day", *[F.when(F.col(f"{f}__n") > 0, F.col(f"{f}__sum") / F.col(f"{f}__n")).alias(f) for f in NUMERIC_FEATURES])
-
-
-def hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(IntakePaths(out_root).hourly).groupBy("hour_start").agg(F.sum("n").alias("n"))

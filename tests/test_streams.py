@@ -77,10 +77,16 @@ def test_outcome_store_compaction(spark, small_dir):
     assert replayed.exceptAll(MQ.merge_outcomes(spark, small_dir)).count() == 0
 
 
-def test_volume_stream_equals_batch(spark, small_dir):
+def test_volume_stream_equals_batch_after_every_restart(spark, small_dir):
+    """New files, redelivered requests among them, arrive between two runs; a third run finds nothing new."""
     from stormline.plans import stream_queries as SQ
 
-    tables = _tables(spark, small_dir, 3)
-    streamed = SQ.volume_anomaly_stream(spark, tables, tempfile.mkdtemp(prefix="run-"))
-    batch = MQ.volume_anomaly(spark, small_dir)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    tables, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    first, second = spark.read.parquet(f"{small_dir}/risk_requests.parquet").randomSplit([0.6, 0.4], seed=5)
+    folder = os.path.join(tables, "risk_requests.parquet")
+    for rows in (first, second.unionByName(first.limit(50)), None):
+        if rows is not None:
+            rows.repartition(2).write.mode("append").parquet(folder)
+        streamed = SQ.volume_anomaly_stream(spark, tables, root)
+        batch = MQ.volume_anomaly(spark, tables)
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
