@@ -2,11 +2,12 @@
 
 A window ordered over a whole table, or partitioned only by a feature or class,
 puts every distinct value of that group in one task. Both helpers here instead
-split each group's values into order-preserving buckets (equal width on
-asinh(value), which spreads heavy tails), total each bucket, turn the bucket
-totals into offsets with a window over the small totals table, and finish with
-a window inside each bucket. Counting distinct values first collapses hot
-values (one value holding a third of the rows is a single row here).
+sort the distinct values into ranges whose borders Spark samples from the data,
+total each range, turn the range totals into offsets with a window over the
+small totals table, and finish with a window inside each range. Ranges hold
+about equally many values whatever their spread, and a small table ends up in
+one range. Counting distinct values first collapses hot values (one value
+holding a third of the rows is a single row here).
 """
 
 from __future__ import annotations
@@ -16,33 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
-
-# Largest number of distinct values per group that one task may order at once.
-# Groups up to this size take the direct path (one window, or Spark's exact
-# ``percentile``, whose buffer holds one entry per distinct value); a larger
-# group anywhere sends the whole computation down the bucketed path.
-DIRECT_LIMIT = 2_000_000
-
-
-def largest_group(counts: DataFrame, keys: Sequence[str]) -> int:
-    """Distinct values in the largest key group of a (keys, value) count table."""
-    if keys:
-        sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
-        row = sizes.agg(F.max("_k")).first()
-    else:
-        row = counts.agg(F.count(F.lit(1))).first()
-    return int(row[0] or 0)
-
-
-def running_totals(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    measures: Sequence[str],
-    n_buckets: int = DEFAULT_BUCKETS,
-    direct_limit: int | None = None,
-) -> DataFrame:
+from stormline.session import materialize
+
+
+def value_ranges(counts: DataFrame, keys: Sequence[str], value: str, n_ranges: int | None = None) -> DataFrame:
+    """Add ``_range``: ascending numbers of ranges of (keys, value), evenly filled.
+
+    The table is written, since a second sampling could move the borders. By
+    default ``spark.sql.shuffle.partitions`` limits the number of ranges and
+    adaptive execution merges small neighbours.
+    """
+    order = [F.col(c) for c in (*keys, value)]
+    ranged = counts.repartitionByRange(n_ranges, *order) if n_ranges else counts.repartitionByRange(*order)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()), "value-ranges")
+
+
+def running_totals(counts: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str], n_ranges: int | None = None) -> DataFrame:
     """Prefix sums of measures in ascending value order within each key group.
 
     ``counts`` holds one row per (keys, value) with non-NULL numeric measures.
@@ -50,59 +40,28 @@ def running_totals(
     smaller values) and ``m_total`` (the group's sum), plus ``next_value``
     (the group's next larger value, NULL for the largest).
     """
-    keys = list(keys)
-    direct_limit = DIRECT_LIMIT if direct_limit is None else direct_limit
-    if not keys:
-        grouped = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], value, measures, n_buckets, direct_limit)
-        return grouped.drop("_all")
-    if direct_limit and largest_group(counts, keys) <= direct_limit:
-        return _running_totals_direct(counts, keys, value, measures)
-    t = F.asinh(F.col(value).cast("double"))
-    bounds = counts.groupBy(*keys).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
-    with_bounds = join_on_keys(counts, bounds, keys)
-    scaled = (t - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(n_buckets)
-    bucketed = with_bounds.withColumn(
-        "_bucket",
-        F.when(F.col("_hi") > F.col("_lo"), F.least(F.floor(scaled), F.lit(n_buckets - 1))).otherwise(F.lit(0)).cast("int"),
-    ).drop("_lo", "_hi")
-
-    totals = bucketed.groupBy(*keys, "_bucket").agg(
-        *[F.sum(m).alias(f"_{m}_bucket") for m in measures],
-        F.min(value).alias("_bucket_min"),
+    ranged = value_ranges(counts, keys, value, n_ranges)
+    totals = ranged.groupBy(*keys, "_range").agg(
+        *[F.sum(m).alias(f"_{m}_range") for m in measures],
+        F.min(value).alias("_range_min"),
     )
-    by_key = Window.partitionBy(*keys)
-    ordered = by_key.orderBy("_bucket")
+    by_key = Window.partitionBy(*keys)  # one row per range
+    ordered = by_key.orderBy("_range")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
         *keys,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_{m}_bucket").over(before), F.lit(0)).alias(f"_{m}_offset") for m in measures],
-        *[F.sum(f"_{m}_bucket").over(by_key).alias(f"{m}_total") for m in measures],
-        F.lead("_bucket_min").over(ordered).alias("_next_bucket_min"),
+        "_range",
+        *[F.coalesce(F.sum(f"_{m}_range").over(before), F.lit(0)).alias(f"_{m}_offset") for m in measures],
+        *[F.sum(f"_{m}_range").over(by_key).alias(f"{m}_total") for m in measures],
+        F.lead("_range_min").over(ordered).alias("_next_range_min"),
     )
-
-    joined = join_on_keys(bucketed, totals, keys + ["_bucket"])
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
-    in_before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    out = joined.select(
+    in_range = Window.partitionBy(*keys, "_range").orderBy(value)
+    in_before = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    return join_on_keys(ranged, totals, [*keys, "_range"]).select(
         *counts.columns,
         *[(F.col(f"_{m}_offset") + F.coalesce(F.sum(m).over(in_before), F.lit(0))).alias(f"{m}_below") for m in measures],
         *[F.col(f"{m}_total") for m in measures],
-        F.coalesce(F.lead(value).over(in_bucket), F.col("_next_bucket_min")).alias("next_value"),
-    )
-    return out
-
-
-def _running_totals_direct(counts: DataFrame, keys: list[str], value: str, measures: Sequence[str]) -> DataFrame:
-    """One window per key group, for groups proven small by ``largest_group``."""
-    by_key = Window.partitionBy(*keys)
-    ordered = by_key.orderBy(value)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(
-        *counts.columns,
-        *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"{m}_below") for m in measures],
-        *[F.sum(m).over(by_key).alias(f"{m}_total") for m in measures],
-        F.lead(value).over(ordered).alias("next_value"),
+        F.coalesce(F.lead(value).over(in_range), F.col("_next_range_min")).alias("next_value"),
     )
 
 
@@ -123,14 +82,7 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: Column
     return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(measure.alias("n"))
 
 
-def exact_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    n_buckets: int = DEFAULT_BUCKETS,
-    direct_limit: int | None = None,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], n_ranges: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, per key group.
 
     For each probability q over the group's n non-NULL values sorted
@@ -139,20 +91,8 @@ def exact_percentiles(
     ``quantile`` and ``n_values``; groups with no value give no row.
     """
     keys = list(keys)
-    direct_limit = DIRECT_LIMIT if direct_limit is None else direct_limit
-    counts = value_counts(df, keys, value)
-    if direct_limit and largest_group(counts, keys) <= direct_limit:
-        # Small groups: Spark's exact percentile (linear interpolation), one pass.
-        exact = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-            F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("_q"),
-            F.count(F.lit(1)).alias("n_values"),
-        )
-        return exact.select(
-            *keys,
-            F.inline(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("_q").alias("quantile"))),
-            "n_values",
-        )
-    totals = running_totals(counts, keys, value, ["n"], n_buckets, 0)
+    numbers = df.select(*keys, F.col(value).cast("double").alias(value))
+    totals = running_totals(value_counts(numbers, keys, value), keys, value, ["n"], n_ranges)
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
 
     def rank_of(p: Column) -> Column:

@@ -43,12 +43,18 @@ def _brute_ap(labels, scores):
     return total
 
 
-@pytest.mark.parametrize("seed,direct", [(1, True), (2, False)])
-def test_grouped_matches_brute_force(spark, seed, direct, monkeypatch):
-    from stormline.operators import ordered
-
-    if not direct:
-        monkeypatch.setattr(ordered, "DIRECT_LIMIT", 0)
+@pytest.fixture(params=["true", "false"], ids=["one range", "several ranges"])
+def merged_partitions(spark, request):
+    """With partitions left unmerged, even a small table is ordered in several ranges."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_grouped_matches_brute_force(spark, seed, merged_partitions):
     import numpy as np
 
     rng = np.random.default_rng(seed)
