@@ -10,13 +10,16 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormline.operators import drift as DR
+from stormline.operators.scoring import score_with
 from stormline.operators.split import temporal_split
 from stormline.plans import datasets as D
+from stormline.plans.model_queries import load_models
 from stormline.plans.request_queries import valid_requests
 from stormline.plans.training import new_version
 from stormline.session import ensure_checkpoint_dir, materialize, shared_table, work_dir
@@ -144,6 +147,44 @@ def archived_daily_reports(spark: SparkSession, report_root: str) -> DataFrame:
     return reports.join(newest, ["day", "run_ts"], "left_semi")
 
 
+def version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each stored version's probabilities of the same requests differ from those of its training history.
+
+    Also counts the requests whose tier differs from the active version's. Each
+    version scores the rows in its own projection, so one model is compiled at a time.
+    """
+    models = load_models(spark, tables_dir)
+    # a request names a version of its own, which plays no part here
+    requests = score_with(valid_requests(spark, tables_dir).drop("model_version"), models.active_model)
+    requests = materialize(requests.withColumnRenamed("risk_tier", "active_tier").drop("margin", "probability", "prediction", "model_version"), "active-tiers")
+
+    def scores(rows: DataFrame, *columns: Column) -> DataFrame:
+        parts = [score_with(rows, m).select(F.col("model_version").alias("version"), "probability", *columns) for m in models.ensembles.values()]
+        return materialize(reduce(DataFrame.unionByName, parts), "version-scores")
+
+    history = scores(D.labelled_features(spark, tables_dir))
+    live = scores(requests, (F.col("risk_tier") != F.col("active_tier")).cast("bigint").alias("tier_changed"))
+    key = ["version"]
+    counts = materialize(DR.pair_counts(*[DR.side_counts(side, ["probability"], [], key) for side in (history, live)], key), "score-counts")
+    distance = DR.wasserstein_table(DR.cdf_statistics(counts, key), DR.reference_spread(counts, key), key).drop("feature")
+    means = live.groupBy(key).agg(F.count(F.lit(1)).alias("n_requests"), F.avg("probability").alias("current_mean"), F.sum("tier_changed").alias("n_tier_changed"))
+    versions = models.registry.select("version").join(means, key, "left")
+    return (
+        versions.join(history.groupBy(key).agg(F.avg("probability").alias("reference_mean")), key, "left")
+        .join(distance, key, "left")
+        .select(
+            "version",
+            F.coalesce("n_requests", F.lit(0)).alias("n_requests"),
+            "reference_mean",
+            "current_mean",
+            "distance",
+            "normalized",
+            F.coalesce("drift_detected", F.lit(False)).alias("drift_detected"),
+            F.coalesce("n_tier_changed", F.lit(0)).alias("n_tier_changed"),
+        )
+    )
+
+
 def drift_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DR.histograms(sides(spark, tables_dir).counts)
 

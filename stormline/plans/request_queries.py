@@ -12,6 +12,7 @@ from stormline.plans.datasets import with_derived_features
 from stormline.session import shared_table
 from stormline.sources.requests import REQUEST_KEYS, distinct_requests, typed_requests, with_validity
 from stormline.sources.tables import read_table, table_path
+from stormline.spec import LOW_TIER, RISK_TIERS
 
 
 def registry_versions(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -98,6 +99,32 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def region_risk_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live events, expected high-impact outages and the highest tier per reliability region and UTC day.
+
+    An event counts once a day, by its latest request of that day, in the region
+    which that request names; requests without a region form a group of their own.
+    """
+    tiers = [LOW_TIER, *[name for name, _ in reversed(RISK_TIERS)]]
+    live = scored_requests(spark, tables_dir).where(F.col("event_id").isNotNull())
+    latest = live.groupBy("event_id", F.to_date("sent_ts").alias("day")).agg(
+        F.max_by(F.struct("request_id", "probability", "risk_tier"), F.struct("sent_ts", "request_id")).alias("latest")
+    )
+    regions = valid_requests(spark, tables_dir).select("request_id", "nerc_region")
+    level = F.array_position(F.array(*map(F.lit, tiers)), F.col("risk_tier"))
+    return (
+        latest.select("day", "latest.*")
+        .join(regions, "request_id")
+        .groupBy("nerc_region", "day")
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.sum("probability").alias("expected_high_impact"),
+            F.count(F.when(F.col("risk_tier").isin("HIGH", "CRITICAL"), 1)).alias("n_high_or_critical"),
+            F.max_by("risk_tier", level).alias("highest_tier"),
+        )
+    )
+
+
 def explained_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid requests with probability, tier, version and their eight strongest attributed factors."""
     from stormline.operators.scoring import score_with
