@@ -223,3 +223,9 @@ def test_few_reference_rows_choose_the_tests_for_small_samples(spark):
     got = {r["feature"]: r for r in table.collect()}
     assert {f: r["test"] for f, r in got.items()} == {"x": "ks", "two": "z", "four": "chisquare"}
     assert all(r["threshold"] == 0.05 and r["drift_detected"] for r in got.values())
+
+
+def test_numbers_are_counted_without_their_text(spark):
+    side = spark.createDataFrame([(0.1, "a"), (0.1, "b"), (0.25, None)], "x double, c string")
+    counts = DR.value_counts(side, side.limit(0), ["x"], ["c"]).collect()
+    assert {(r["num"], r["level"], r["n_ref"], r["n_cur"]) for r in counts} == {(0.1, None, 2, 0), (0.25, None, 1, 0), (None, "a", 1, 0), (None, "b", 1, 0)}
