@@ -117,8 +117,7 @@ def daily_drift_report(
     ``days`` limits a run to certain UTC days, as a nightly run names the day
     before; by default every day with a valid request is reported. A day's rows
     depend on its own requests alone. Every run adds its reports to the archive;
-    ``archived_daily_reports`` reads the newest one of each day. Only counts of
-    distinct values meet the reference, once per reported day.
+    ``archived_daily_reports`` reads the newest one of each day.
     """
     requests = valid_requests(spark, tables_dir).withColumn("day", F.to_date("sent_ts"))
     if days is not None:
@@ -127,9 +126,8 @@ def daily_drift_report(
     reference, reference_rows = _reference_counts(spark, tables_dir)
     # typed, so that no day at all gives an empty report
     reported = F.array(*map(F.lit, found)).cast("array<date>")
-    per_day = reference.withColumn("day", F.explode(reported))
-    counts = materialize(DR.pair_counts(per_day, DR.side_counts(requests, keys=["day"]), ["day"]), "daily-counts")
-    table = DR.drift_table(counts, reference_rows, groups=spark.range(1).select(F.explode(reported).alias("day")))
+    counts = materialize(DR.side_counts(requests, keys=["day"]), "daily-counts")
+    table = DR.group_drift_table(reference, counts, reference_rows, spark.range(1).select(F.explode(reported).alias("day")))
     of_day = Window.partitionBy("day")  # one row per tracked feature
     n_drifted = F.sum(F.col("drift_detected").cast("bigint")).over(of_day)
     retrain = n_drifted / F.count(F.lit(1)).over(of_day) >= share

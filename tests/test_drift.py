@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,17 @@ def test_numbers_are_counted_without_their_text(spark):
     side = spark.createDataFrame([(0.1, "a"), (0.1, "b"), (0.25, None)], "x double, c string")
     counts = DR.value_counts(side, side.limit(0), ["x"], ["c"]).collect()
     assert {(r["num"], r["level"], r["n_ref"], r["n_cur"]) for r in counts} == {(0.1, None, 2, 0), (0.25, None, 1, 0), (None, "a", 1, 0), (None, "b", 1, 0)}
+
+
+def test_one_reference_serves_all_groups(spark):
+    """Distances of several groups equal the area between the two distribution functions, computed with numpy."""
+    rng = np.random.default_rng(3)
+    reference = rng.integers(0, 40, 500) / 4
+    groups = {1: rng.integers(-20, 60, 70) / 4, 2: rng.normal(5, 1, 33), 3: np.array([4.0]), 4: reference, 5: np.array([-9.0, 99.0])}
+    ref = DR.side_counts(spark.createDataFrame([(float(x),) for x in reference], "x double"), ["x"], [])
+    cur = spark.createDataFrame([(g, float(x)) for g, values in groups.items() for x in values], "day int, x double")
+    got = {r["day"]: r["distance"] for r in DR.group_distances(ref, DR.side_counts(cur, ["x"], [], ["day"]), ["day"]).collect()}
+    for g, values in groups.items():
+        grid = np.unique(np.concatenate([reference, values]))
+        below = [np.searchsorted(np.sort(side), grid[:-1], side="right") / len(side) for side in (reference, values)]
+        assert got[g] == pytest.approx(float(np.sum(np.abs(below[0] - below[1]) * np.diff(grid))), abs=1e-9)
