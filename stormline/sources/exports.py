@@ -123,9 +123,9 @@ def data_cells(cells: DataFrame) -> DataFrame:
 
 
 def _cell(name: str) -> Column:
-    """The data line's cell of output column ``name`` (NULL when the file lacks it)."""
+    """The data line's cell of output column ``name`` (NULL when the file lacks it or the line ends before it)."""
     pos = F.col(f"_pos_{name}")
-    return F.when(pos > 0, F.element_at(F.col("values"), pos))
+    return F.when(pos > 0, F.try_element_at(F.col("values"), pos))
 
 
 def column_profile(cells: DataFrame) -> DataFrame:

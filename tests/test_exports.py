@@ -87,3 +87,11 @@ def test_odd_lines_match_brute_force(spark, odd_dir):
     got_keys = Counter((str(r["obs"]) if r["obs"] is not None else None, r["nerc_region"], r["customers_affected"], r["outage_duration"], r["total_sales"]) for r in got)
     exp_keys = Counter((e[0].strip() if e[0] else None, e[1], e[2], e[3], e[4]) for e in expected)
     assert got_keys == exp_keys
+
+
+def test_rows_may_end_before_the_last_column(spark):
+    """A sheet row has no cells after its last value, so it can be shorter than the header."""
+    header = ["YEAR", "MONTH", "CUSTOMERS.AFFECTED", "RES.PRICE", "POPULATION"]
+    cells = spark.createDataFrame([("a.xlsx", 1, header), ("a.xlsx", 2, ["2011", "7", "500"]), ("a.xlsx", 3, ["2012", "8", "600", "9.5", "7"])], "file_name string, line_no int, cells array<string>")
+    rows = clean_export(cells).orderBy("year").collect()
+    assert [(r["year"], r["customers_affected"], r["res_price"], r["population"]) for r in rows] == [(2011, 500.0, None, None), (2012, 600.0, 9.5, 7.0)]
