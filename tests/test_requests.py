@@ -105,6 +105,8 @@ def test_made_up_bodies(spark):
         ("[1]", False),
         ('{"RES_PRICE": 5, "NOTES": "]}"}', True),
         (' {"RES_PRICE": 5} ', True),
+        ('{"RES_PRICE": 5, "NOTES": %s}' % ("1" * 1200), True),
+        ('{"RES_PRICE": 5, "NOTES": %s1%s}' % ("[" * 1200, "]" * 1200), True),
     ],
 )
 def test_only_json_objects_are_read(spark, body, valid):
