@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormline.operators import trees
 from stormline.operators.scoring import score_with
-from stormline.operators.trees import Ensemble, Node, load_ensembles, with_shapley
+from stormline.operators.trees import Ensemble, Node, add_leaf_attributions, leaf_tables, load_ensembles, with_shapley
 
 
 def _example_model():
@@ -175,3 +175,14 @@ def test_damaged_tree_is_read_leniently(spark):
         for f, v in expected.items():
             assert got[f] == pytest.approx(v, abs=1e-9)
         assert model.base_value() + sum(got.values()) == pytest.approx(scored[row["id"]]["margin"], abs=1e-9)
+
+
+def test_leaf_tables_hold_what_the_leaf_formula_gives():
+    """A large tree's rows look up each leaf's attributions by the features that lead them there."""
+    path = [(0, 0.5, [(0, True), (2, False)]), (3, 0.2, [(1, True)]), (1, 0.9, [(3, False)])]
+    games = [(1.5, path), (-2.0, path[:1])]
+    left = np.array([[bool(row >> k & 1) for k in range(4)] for row in range(16)])
+    looked_up, computed = np.zeros((16, 4)), np.zeros((16, 4))
+    add_leaf_attributions(looked_up, left, games, leaf_tables(games))
+    add_leaf_attributions(computed, left, games, [None, None])
+    assert np.array_equal(looked_up, computed) and looked_up[:, [0, 1, 3]].any(axis=0).all() and not looked_up[:, 2].any()
