@@ -23,16 +23,19 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     starts = np.concatenate(([0], np.cumsum(n_direct)))
     order = np.empty(n, np.int64)
     filled = heads[:-1].copy()
+    symbols_of = text.astype(np.uint16)  # symbols are below 512, and numpy sorts short integers by counting
 
     def induce(placed: np.ndarray) -> None:
         before = placed[placed > 0] - 1
         before = before[~small[before]]
-        first = text[before]
-        grouped = np.argsort(first, kind="stable")
-        symbols, at, counts = np.unique(first[grouped], return_index=True, return_counts=True)
-        for symbol, begin, count in zip(symbols.tolist(), at.tolist(), counts.tolist()):
-            order[filled[symbol] : filled[symbol] + count] = before[grouped[begin : begin + count]]
-            filled[symbol] += count
+        first = symbols_of[before]
+        before = before[np.argsort(first, kind="stable")]
+        counts = np.bincount(first)
+        symbols = np.flatnonzero(counts)
+        ends = np.cumsum(counts[symbols])
+        for symbol, begin, end in zip(symbols.tolist(), (ends - counts[symbols]).tolist(), ends.tolist()):
+            order[filled[symbol] : filled[symbol] + end - begin] = before[begin:end]
+            filled[symbol] += end - begin
 
     for symbol in np.flatnonzero(np.diff(heads)).tolist():
         done = heads[symbol]
@@ -48,11 +51,11 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 def _pack(text: np.ndarray, depth: int) -> np.ndarray:
     """Seven symbols (below 512) from each position on as one number; zeros follow the text."""
-    padded = np.concatenate((text, np.zeros(depth + 8, text.dtype))).astype(np.uint64)
-    packed = np.zeros(len(padded) - 7, np.uint64)
-    for k in range(7):
-        packed = packed << np.uint64(9) | padded[k : k + len(packed)]
-    return packed
+    one = np.concatenate((text, np.zeros(depth + 8, text.dtype))).astype(np.uint64)
+    n = len(one) - 7
+    two = one[:-1] << np.uint64(9) | one[1:]
+    four = two[:-2] << np.uint64(18) | two[2:]
+    return four[:n] << np.uint64(27) | two[4 : 4 + n] << np.uint64(9) | one[6 : 6 + n]
 
 
 def _sort_directly(text: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
