@@ -3,9 +3,11 @@ import math
 import re
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stormline.sources import requests as R
 from stormline.sources.requests import distinct_requests, typed_requests, with_validity
 from stormline.spec import NON_NEGATIVE_FIELDS, PERCENT_FIELDS, REQUEST_NUMERIC_FIELDS, REQUEST_TEXT_FIELDS
 
@@ -120,3 +122,27 @@ def test_tables_match_brute_force(spark, folder, request):
     d = request.getfixturevalue(folder)
     versions = list(pd.read_parquet(f"{d}/model_registry.parquet")["version"])
     _check(spark, spark.read.parquet(f"{d}/risk_requests.parquet"), versions)
+
+
+def test_plain_bodies_are_not_read_one_by_one(monkeypatch):
+    """Bodies of known fields in their expected types make up most of a log; only the others need the slow reader."""
+    # made up for the test
+    plain = ['{"RES_PRICE":12.5,"MONTH":3,"NERC_REGION":"RFC"}', '{"RES_PRICE": null, "POPULATION": 7}']
+    others = ['{"RES_PRICE":"12.5"}', '{"MONTH":3,"note":1}', "{}", "no json", None]
+    twice = '{"MONTH":1,"MONTH":2}'
+    read = []
+    one_by_one = R.json_object
+    monkeypatch.setattr(R, "json_object", lambda body: read.append(body) or one_by_one(body))
+
+    def typed(bodies):
+        keys = {c: [None] * len(bodies) for c in R.REQUEST_KEYS} | {"request_id": list(range(len(bodies)))}
+        batch = pa.RecordBatch.from_pydict(keys | {"body": pa.array(bodies, pa.string())})
+        return {row["request_id"]: row for part in R._typed_batches(iter([batch])) for row in part.to_pylist()}
+
+    rows = typed(plain + others)
+    assert read == others
+    assert [rows[0][c] for c in ("res_price", "month", "nerc_region", "type_codes")] == [12.5, "3", "RFC", []]
+    assert [rows[1][c] for c in ("res_price", "month", "population")] == [None, None, 7.0]
+    assert rows[2]["res_price"] == 12.5 and rows[3]["month"] == "3" and rows[5]["type_codes"] == ["body:malformed"]
+    # the last value of a field named twice counts, as in any other body
+    assert [typed([plain[0], twice])[i]["month"] for i in (0, 1)] == ["3", "2"]
